@@ -5,29 +5,51 @@
 under the session's shared work folder (``spark.checkpoint.dir``) and return
 what they stored; analytic jobs run Bronze -> Silver -> result as one lazy
 plan, so Catalyst prunes columns and pushes filters down to the trip scans.
+Every job reads the whole tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripflow.plans import gold as gold_plan
-from tripflow.plans.bronze import bronze_frame
-from tripflow.plans.silver import silver_frame
+from tripflow.operators.quality import report, silver_rule_checks
+from tripflow.operators.rules import valid_trips
+from tripflow.plans import analyses as A
+from tripflow.plans import checks as C
+from tripflow.plans import gold as G
+from tripflow.plans import profiles as P
+from tripflow.plans import reports as R
+from tripflow.plans.bronze import append_file, bronze_frame, ingest_bronze
+from tripflow.plans.silver import (
+    build_quarantine,
+    build_silver,
+    rejects_by_rule,
+    silver_frame,
+    unfiltered_silver_shape,
+)
 from tripflow.settings import DEFAULT, Settings
+from tripflow.sources import snapshot as S
 from tripflow.sources.layers import Lakehouse
-from tripflow.sources.raw import discovered_names
+from tripflow.sources.raw import discover, discovered_names
 from tripflow.sources.tables import SourceTables
 
+# ---------------------------------------------------------------- building blocks
+
 
 def sources(spark: SparkSession, folder: str) -> SourceTables:
     return SourceTables(spark, folder)
 
 
+def raw_frames_of(src: SourceTables, settings: Settings = DEFAULT) -> list[DataFrame]:
+    """Trip rows of the files a load discovers in the listing."""
+    return src.raw_frames(discovered_names(src.listing(), settings.raw_pattern))
+
+
 def bronze_of(src: SourceTables, settings: Settings = DEFAULT, ingested_at: str | None = None) -> DataFrame:
     """Bronze over the discovered raw files, as a lazy plan."""
-    files = discovered_names(src.listing(), settings.raw_pattern)
-    return bronze_frame(src.raw_frames(files), "source_file", ingested_at)
+    return bronze_frame(raw_frames_of(src, settings), "source_file", ingested_at)
 
 
 def silver_of(src: SourceTables, settings: Settings = DEFAULT) -> DataFrame:
@@ -35,13 +57,153 @@ def silver_of(src: SourceTables, settings: Settings = DEFAULT) -> DataFrame:
     return silver_frame(bronze_of(src, settings), src.zones(), settings)
 
 
+def built_lakehouse(spark: SparkSession, folder: str, settings: Settings = DEFAULT, gold: bool = True) -> Lakehouse:
+    """A fresh lakehouse with Bronze, Silver and (optionally) Gold stored from all raw rows."""
+    src = sources(spark, folder)
+    lake = Lakehouse.fresh(spark, settings.table_format)
+    ingest_bronze(lake, raw_frames_of(src, settings))
+    build_silver(lake, src.zones(), settings)
+    if gold:
+        G.build_gold(lake, settings)
+    return lake
+
+
 def _stored_gold(spark: SparkSession, folder: str, name: str, settings: Settings = DEFAULT) -> DataFrame:
     """Compute one Gold table from raw rows, store it, and return the stored table."""
     src = sources(spark, folder)
     lake = Lakehouse.fresh(spark, settings.table_format)
-    df = gold_plan.gold_frames(silver_of(src, settings), settings)[name]
-    gold_plan.write_gold(lake, name, df)
-    return gold_plan.read_gold(lake, name)
+    G.write_gold(lake, name, G.gold_frames(silver_of(src, settings), settings)[name])
+    return G.read_gold(lake, name)
+
+
+# ---------------------------------------------------------------- raw files and Bronze
+
+
+def raw_file_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Files a load takes from the raw folder's listing, numbered in name order."""
+    return discover(sources(spark, folder).listing(), DEFAULT.raw_pattern)
+
+
+def raw_trips_read(spark: SparkSession, folder: str, file_name: str = "yellow_tripdata_2024-12.parquet") -> DataFrame:
+    """One monthly raw file with its own columns and types, uncleaned."""
+    return sources(spark, folder).raw_file(file_name)
+
+
+def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Full Bronze load of every discovered raw file; returns the stored Bronze."""
+    src = sources(spark, folder)
+    lake = Lakehouse.fresh(spark)
+    ingest_bronze(lake, raw_frames_of(src))
+    return lake.read("bronze")
+
+
+def bronze_append_month(spark: SparkSession, folder: str, file_name: str = "yellow_tripdata_2025-01.parquet") -> DataFrame:
+    """Bronze of the 2024 files, then one new monthly file appended with schema widening."""
+    src = sources(spark, folder)
+    lake = Lakehouse.fresh(spark)
+    legacy = src.table("yellow_trips_legacy")
+    ingest_bronze(lake, [legacy])
+    new = [df.filter(F.col("source_file") == file_name) for df in src.raw_frames()]
+    holder = next((df for df in new if not df.select(F.lit(1)).isEmpty()), new[-1])
+    append_file(lake, holder)
+    return lake.read("bronze")
+
+
+def layer_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored layers exposed as views; returns each view's name and row count."""
+    lake = built_lakehouse(spark, folder)
+    tables = {"bronze": "bronze", "silver": "silver"}
+    tables.update({name: lake.gold_table(name) for name in G.GOLD_TABLES})
+    frames = lake.views(**tables)
+    counts = None
+    for view in frames:
+        c = spark.sql(f"SELECT '{view}' AS view_name, COUNT(*) AS row_count FROM {view}")
+        counts = c if counts is None else counts.unionByName(c)
+    return counts
+
+
+def layer_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace stored Silver twice (a changed schema, then the full table) and show the result.
+
+    The second replace proves data and schema are both replaced; a write that
+    fails part-way keeps the previous table (see the tests).
+    """
+    src = sources(spark, folder)
+    lake = Lakehouse.fresh(spark)
+    silver = silver_of(src)
+    lake.overwrite("silver", silver.select("congestion_era", "_source_file"))
+    lake.overwrite("silver", silver)
+    return lake.read("silver")
+
+
+def profile_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    src = sources(spark, folder)
+    return P.rows_per_raw_file(discover(src.listing(), DEFAULT.raw_pattern), src.raw_frames())
+
+
+def profile_raw_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    return P.raw_schemas(spark, P.file_schemas(sources(spark, folder).raw_frames()))
+
+
+def raw_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    return P.raw_schema_check(spark, P.file_schemas(sources(spark, folder).raw_frames()))
+
+
+def profile_rows_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    return P.rows_per_file(bronze_of(sources(spark, folder)))
+
+
+def profile_nulls_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    return P.nulls_per_file(bronze_of(sources(spark, folder)))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return P.column_profile(bronze_of(sources(spark, folder)))
+
+
+def file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return P.file_reconciliation(bronze_of(sources(spark, folder)))
+
+
+def late_rows_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return P.late_rows_by_file(bronze_of(sources(spark, folder)))
+
+
+def duplicate_trip_report(spark: SparkSession, folder: str) -> DataFrame:
+    return P.duplicate_trip_report(bronze_of(sources(spark, folder)))
+
+
+def zone_lookup_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return P.zone_lookup_quality(sources(spark, folder).zones())
+
+
+def unmatched_zone_report(spark: SparkSession, folder: str) -> DataFrame:
+    src = sources(spark, folder)
+    return P.unmatched_zone_report(valid_trips(bronze_of(src)), src.zones())
+
+
+# ---------------------------------------------------------------- Silver
+
+
+def silver_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze stored, Silver built from stored Bronze and stored; returns stored Silver."""
+    return built_lakehouse(spark, folder, gold=False).read("silver")
+
+
+def silver_rejects_by_rule(spark: SparkSession, folder: str) -> DataFrame:
+    return rejects_by_rule(bronze_of(sources(spark, folder)))
+
+
+def silver_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected Bronze rows with the rules they fail, written beside Silver."""
+    src = sources(spark, folder)
+    lake = Lakehouse.fresh(spark)
+    ingest_bronze(lake, raw_frames_of(src))
+    build_quarantine(lake)
+    return lake.read("silver_quarantine")
+
+
+# ---------------------------------------------------------------- Gold, snapshots and reports
 
 
 def gold_congestion_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +224,170 @@ def gold_revenue_by_borough(spark: SparkSession, folder: str) -> DataFrame:
 def gold_top_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty busiest directed zone-name routes."""
     return _stored_gold(spark, folder, "gold_top_routes")
+
+
+_COUNTS = T.StructType([T.StructField("table_name", T.StringType(), False), T.StructField("rows", T.LongType(), False)])
+
+
+def gold_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the four Gold tables from stored Silver; rows written per table."""
+    lake = built_lakehouse(spark, folder, gold=False)
+    counts = G.build_gold(lake)
+    return spark.createDataFrame(list(counts.items()), _COUNTS)
+
+
+def _exported(spark: SparkSession, folder: str) -> tuple[Lakehouse, dict[str, int]]:
+    lake = built_lakehouse(spark, folder)
+    counts = {name: S.export_table(spark, lake.read(lake.gold_table(name)), lake.snapshot_dir, name) for name in G.GOLD_TABLES}
+    return lake, counts
+
+
+def gold_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export each stored Gold table as one Parquet file; rows written per table."""
+    _, counts = _exported(spark, folder)
+    return spark.createDataFrame(list(counts.items()), _COUNTS)
+
+
+def gold_snapshot_read(spark: SparkSession, folder: str, table_name: str = "gold_congestion_impact") -> DataFrame:
+    """Read one exported snapshot file by table name."""
+    lake, _ = _exported(spark, folder)
+    return S.read_snapshot(spark, lake.snapshot_dir, table_name).orderBy(*G.gold_order(table_name))
+
+
+_DIFF = T.StructType(
+    [
+        T.StructField("table_name", T.StringType(), False),
+        T.StructField("rebuilt_only", T.LongType(), False),
+        T.StructField("snapshot_only", T.LongType(), False),
+        T.StructField("matches", T.BooleanType(), False),
+    ]
+)
+
+
+def gold_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild Gold from the raw files and compare it with the exported snapshot."""
+    lake, _ = _exported(spark, folder)
+    rebuilt = built_lakehouse(spark, folder)
+    rows = []
+    for name in G.GOLD_TABLES:
+        a, b = S.multiset_difference(rebuilt.read(rebuilt.gold_table(name)), S.read_snapshot(spark, lake.snapshot_dir, name))
+        rows.append((name, a, b, a == 0 and b == 0))
+    return spark.createDataFrame(rows, _DIFF)
+
+
+def report_era_change(spark: SparkSession, folder: str) -> DataFrame:
+    return R.era_change(gold_congestion_impact(spark, folder))
+
+
+def report_headline(spark: SparkSession, folder: str) -> DataFrame:
+    return R.headline(gold_congestion_impact(spark, folder))
+
+
+def report_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return R.route_labels(gold_top_routes(spark, folder))
+
+
+# ---------------------------------------------------------------- Silver profiles
+
+
+def profile_trips_by_era(spark: SparkSession, folder: str) -> DataFrame:
+    return P.trips_by_era(silver_of(sources(spark, folder)))
+
+
+def profile_top_boroughs(spark: SparkSession, folder: str) -> DataFrame:
+    return P.top_boroughs(silver_of(sources(spark, folder)))
+
+
+def profile_fee_by_era(spark: SparkSession, folder: str) -> DataFrame:
+    return P.fee_by_era(silver_of(sources(spark, folder)))
+
+
+def profile_overall(spark: SparkSession, folder: str) -> DataFrame:
+    return P.overall(silver_of(sources(spark, folder)))
+
+
+# ---------------------------------------------------------------- checks
+
+
+def checks_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    src = sources(spark, folder)
+    lake = Lakehouse.fresh(spark)
+    ingest_bronze(lake, raw_frames_of(src))
+    return report(spark, C.check_bronze(lake, src.listing()))
+
+
+def checks_silver(spark: SparkSession, folder: str) -> DataFrame:
+    lake = built_lakehouse(spark, folder, gold=False)
+    return report(spark, C.check_silver(lake))
+
+
+def checks_gold(spark: SparkSession, folder: str) -> DataFrame:
+    return report(spark, C.check_gold(built_lakehouse(spark, folder)))
+
+
+def checks_silver_dirty(spark: SparkSession, folder: str) -> DataFrame:
+    """The four Silver rule checks on unfiltered Bronze rows shaped like Silver."""
+    return report(spark, silver_rule_checks(unfiltered_silver_shape(bronze_of(sources(spark, folder)))))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    src = sources(spark, folder)
+    lake = built_lakehouse(spark, folder)
+    return report(spark, C.quality_report(lake, src.listing()))
+
+
+def gated_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    src = sources(spark, folder)
+    lake = Lakehouse.fresh(spark)
+    outcome = C.gated_refresh(lake, raw_frames_of(src), src.zones(), src.listing())
+    return outcome.report(spark)
+
+
+def violation_count(spark: SparkSession, folder: str, condition: str = "fare_amount <= 0 OR total_amount <= 0") -> DataFrame:
+    """Rows of stored Bronze, rows where the condition is TRUE, and whether there are none."""
+    src = sources(spark, folder)
+    lake = Lakehouse.fresh(spark)
+    ingest_bronze(lake, raw_frames_of(src))
+    return C.violation_report(lake.read("bronze"), condition)
+
+
+def layer_count_verification(spark: SparkSession, folder: str, expected: dict[str, int] | None = None) -> DataFrame:
+    return C.layer_count_verification(built_lakehouse(spark, folder, gold=False), expected)
+
+
+# ---------------------------------------------------------------- analyses
+
+
+def _silver_job(fn):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return fn(silver_of(sources(spark, folder)))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+duration_quantiles_by_era = _silver_job(A.duration_quantiles_by_era)
+duration_histogram_by_era = _silver_job(A.duration_histogram_by_era)
+approx_fare_quantiles_by_era = _silver_job(A.approx_fare_quantiles_by_era)
+approx_duration_quantiles_by_hour = _silver_job(A.approx_duration_quantiles_by_hour)
+approx_distinct_routes_by_era = _silver_job(A.approx_distinct_routes_by_era)
+borough_congestion_impact = _silver_job(A.borough_congestion_impact)
+monthly_congestion_impact = _silver_job(A.monthly_congestion_impact)
+daily_focus_trips = _silver_job(A.daily_focus_trips)
+fee_did_effect = _silver_job(A.fee_did_effect)
+zone_demand_change = _silver_job(A.zone_demand_change)
+speed_by_hour_era = _silver_job(A.speed_by_hour_era)
+demand_by_weekday_hour = _silver_job(A.demand_by_weekday_hour)
+borough_flows_by_era = _silver_job(A.borough_flows_by_era)
+payment_mix_by_era = _silver_job(A.payment_mix_by_era)
+tip_rate_by_borough_era = _silver_job(A.tip_rate_by_borough_era)
+fee_coverage_by_zone = _silver_job(A.fee_coverage_by_zone)
+revenue_by_month_borough = _silver_job(A.revenue_by_month_borough)
+top_routes_by_era = _silver_job(A.top_routes_by_era)
+counterfactual_demand_forecast = _silver_job(A.counterfactual_demand_forecast)
+
+
+def airport_pickups_by_era(spark: SparkSession, folder: str) -> DataFrame:
+    src = sources(spark, folder)
+    return A.airport_pickups_by_era(silver_of(src), src.zones())

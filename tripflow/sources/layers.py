@@ -56,8 +56,9 @@ class Lakehouse:
         if self.table_format == "parquet":
             reader = reader.option("mergeSchema", "true")
         df = reader.load(self.path(table))
-        # Lineage columns always come last, whatever order merged files give.
-        if any(c in df.columns for c in LINEAGE):
+        # In Bronze the lineage columns always come last, whatever order the
+        # schemas of appended files merge in.
+        if all(c in df.columns for c in LINEAGE):
             rest = [c for c in df.columns if c not in LINEAGE]
             df = df.select(*rest, *[c for c in LINEAGE if c in df.columns])
         return df
