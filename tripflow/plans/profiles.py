@@ -7,6 +7,7 @@ listings work on metadata, whose size is bounded by the number of files.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -136,28 +137,33 @@ def nulls_per_file(bronze: DataFrame, column: str = "cbd_congestion_fee") -> Dat
 
 
 def column_profile(bronze: DataFrame) -> DataFrame:
-    """Rows, non-NULL and exact distinct counts for every column, in one aggregation.
-
-    Spark normalises -0.0 to 0.0 (and every NaN to one NaN) when counting
-    distinct values; strings compare exactly.
+    """Rows, non-NULL and exact distinct counts for every column.
+
+    One branch per column, all in one job: each branch reads only its column,
+    groups by value (duplicates collapse map-side, so only distinct values
+    per task are shuffled) and counts the groups.  This avoids expanding every
+    row once per column, which a multi-column distinct aggregation would do.
+    Spark normalises -0.0 to 0.0 (and every NaN to one NaN) when grouping;
+    strings compare exactly.
     """
-    cols = bronze.columns
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(f"`{c}`")).alias(f"nn{i}"))
-        aggs.append(F.count_distinct(F.col(f"`{c}`")).alias(f"nd{i}"))
-    one = bronze.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.lit(i + 1).cast("long").alias("position"),
-            F.col("_rows").alias("rows"),
-            F.col(f"nn{i}").cast("long").alias("non_null"),
-            F.col(f"nd{i}").cast("long").alias("distinct_values"),
+    parts = []
+    for i, c in enumerate(bronze.columns):
+        v = F.col(f"`{c}`")
+        per_value = bronze.select(v.alias("v")).groupBy("v").agg(F.count(F.lit(1)).alias("k"))
+        parts.append(
+            per_value.agg(
+                F.coalesce(F.sum("k"), F.lit(0)).cast("long").alias("rows"),
+                F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("k"))), F.lit(0)).cast("long").alias("non_null"),
+                F.count("v").cast("long").alias("distinct_values"),
+            ).select(
+                F.lit(c).alias("column_name"),
+                F.lit(i + 1).cast("long").alias("position"),
+                "rows",
+                "non_null",
+                "distinct_values",
+            )
         )
-        for i, c in enumerate(cols)
-    ]
-    return one.select(F.inline(F.array(*entries)))
+    return reduce(DataFrame.unionByName, parts).orderBy("position")
 
 
 def file_reconciliation(bronze: DataFrame, max_removed_share: float = DEFAULT.max_removed_share) -> DataFrame:
