@@ -47,3 +47,23 @@ def month_start(ts: Column) -> Column:
 def fee_era(ts: Column, fee_start: str) -> Column:
     """'after' when ts is at or after fee_start, else 'before'."""
     return F.when(ts >= ntz(fee_start), F.lit("after")).otherwise(F.lit("before"))
+
+
+def utc_instant(ts: Column) -> Column:
+    """The instant whose UTC wall clock equals the zone-less value (for event-time watermarks).
+
+    Computed from calendar fields, so it does not depend on the session time zone.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    micros = (
+        days * F.lit(86_400_000_000)
+        + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("long") * F.lit(60_000_000)
+        + (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    )
+    return F.timestamp_micros(micros)
+
+
+def hour_start(ts: Column) -> Column:
+    """The zone-less value truncated to the hour, still timestamp_ntz."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

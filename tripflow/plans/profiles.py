@@ -166,20 +166,28 @@ def column_profile(bronze: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).orderBy("position")
 
 
-def file_reconciliation(bronze: DataFrame, max_removed_share: float = DEFAULT.max_removed_share) -> DataFrame:
-    """Per source file: Bronze rows, rows passing every Silver rule, removed share and a limit flag."""
+def reconciliation_from_counts(counts: DataFrame, max_removed_share: float = DEFAULT.max_removed_share) -> DataFrame:
+    """Removed share and limit flag from per-file (bronze_rows, kept_rows) counts.
+
+    The flag compares the unrounded share with the limit exactly, in integers.
+    """
     limit = Fraction(Decimal(str(max_removed_share)))
-    out = bronze.groupBy("_source_file").agg(
-        F.count(F.lit(1)).alias("bronze_rows"), F.count_if(kept_flag()).alias("kept_rows")
-    )
     removed = F.col("bronze_rows") - F.col("kept_rows")
-    return out.select(
+    return counts.select(
         "_source_file",
         "bronze_rows",
         "kept_rows",
         round_ratio(removed, F.col("bronze_rows"), 4).alias("removed_share"),
         (removed * F.lit(limit.denominator) > F.col("bronze_rows") * F.lit(limit.numerator)).alias("over_limit"),
-    ).orderBy("_source_file")
+    )
+
+
+def file_reconciliation(bronze: DataFrame, max_removed_share: float = DEFAULT.max_removed_share) -> DataFrame:
+    """Per source file: Bronze rows, rows passing every Silver rule, removed share and a limit flag."""
+    counts = bronze.groupBy("_source_file").agg(
+        F.count(F.lit(1)).alias("bronze_rows"), F.count_if(kept_flag()).alias("kept_rows")
+    )
+    return reconciliation_from_counts(counts, max_removed_share).orderBy("_source_file")
 
 
 def late_rows_by_file(bronze: DataFrame, fee_start: str = DEFAULT.fee_start) -> DataFrame:
