@@ -386,6 +386,7 @@ fee_coverage_by_zone = _silver_job(A.fee_coverage_by_zone)
 revenue_by_month_borough = _silver_job(A.revenue_by_month_borough)
 top_routes_by_era = _silver_job(A.top_routes_by_era)
 counterfactual_demand_forecast = _silver_job(A.counterfactual_demand_forecast)
+approx_top_routes = _silver_job(A.approx_top_routes)
 
 
 def airport_pickups_by_era(spark: SparkSession, folder: str) -> DataFrame:

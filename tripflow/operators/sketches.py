@@ -1,0 +1,82 @@
+"""Heavy hitters in bounded memory: mergeable Misra-Gries summaries.
+
+Each task keeps at most k counters.  Every Arrow batch is counted with
+pandas and added to the task's summary; when the summary grows past k keys,
+the (k+1)-th largest count is subtracted from all counters and those that
+fall to zero are dropped.  Summaries of all tasks are then summed per key
+(at most k keys per task cross the shuffle).  An estimate never exceeds the
+true count and falls short of it by at most N / (k + 1), where N is the
+number of rows, so with k = 2000 every estimate is within 0.05% of N.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _reduce(summary: pd.Series, k: int) -> pd.Series:
+    if len(summary) <= k:
+        return summary
+    cut = summary.nlargest(k + 1).iloc[-1]
+    summary = summary - cut
+    return summary[summary > 0]
+
+
+def misra_gries(df: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Per-key lower-bound counts (`_est`) per task, plus one row per task with its row count (`_n`)."""
+    fields = [df.schema[c] for c in keys]
+    out_schema = T.StructType(
+        [T.StructField(f.name, f.dataType, True) for f in fields]
+        + [
+            T.StructField("_est", T.LongType(), False),
+            T.StructField("_n", T.LongType(), False),
+            T.StructField("_total_row", T.BooleanType(), False),
+        ]
+    )
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = None
+        n = 0
+        for pdf in batches:
+            n += len(pdf)
+            counts = pdf.groupby(keys, dropna=False).size().astype("int64")
+            merged = counts if summary is None else summary.add(counts, fill_value=0).astype("int64")
+            summary = _reduce(merged, k)
+        if summary is not None and len(summary):
+            idx = summary.index.to_frame(index=False)
+            idx.columns = keys
+            idx["_est"] = summary.to_numpy(dtype="int64")
+            idx["_n"] = 0
+            idx["_total_row"] = False
+            yield idx
+        total = {c: [None] for c in keys}
+        total.update(_est=[0], _n=[n], _total_row=[True])
+        yield pd.DataFrame(total)
+
+    return df.select(*keys).mapInPandas(summarize, out_schema)
+
+
+def heavy_hitters(df: DataFrame, keys: list[str], min_share: float, error_share: float, est_col: str = "est") -> DataFrame:
+    """Keys whose estimated count is at least min_share of all rows, with the estimate.
+
+    The estimate undercounts by at most error_share of all rows, so every key
+    with at least (min_share + error_share) of the rows is reported and no key
+    with less than min_share of the rows is.
+    """
+    k = math.ceil(1 / error_share)
+    merged = (
+        misra_gries(df, keys, k)
+        .groupBy(*keys, "_total_row")
+        .agg(F.sum("_est").alias("_est"), F.sum("_n").alias("_n"))
+    )
+    # the merged summaries are bounded (k keys per task), so one window over them is cheap
+    with_total = merged.withColumn("_all", F.sum("_n").over(Window.partitionBy()))
+    return with_total.filter(~F.col("_total_row") & (F.col("_est") >= F.col("_all") * F.lit(min_share))).select(
+        *keys, F.col("_est").cast("long").alias(est_col)
+    )

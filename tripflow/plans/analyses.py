@@ -383,3 +383,19 @@ def counterfactual_demand_forecast(silver: DataFrame, focus_borough: str = DEFAU
         F.round(F.col("actual_trips") - forecast, 2).alias("difference"),
         F.round(F.try_divide((F.col("actual_trips") - forecast) * 100, forecast), 1).alias("pct_change"),
     ).orderBy("pickup_day_of_week", "pickup_hour")
+
+
+def approx_top_routes(silver: DataFrame, report_share: float = 0.0015, error_share: float = 0.0005) -> DataFrame:
+    """Heavy-hitter routes by location ids in one bounded-memory pass.
+
+    Routes with an estimated count of at least `report_share` of all trips are
+    reported; estimates undercount by at most `error_share` of all trips.  With
+    the defaults every route above 0.2% of trips appears, none below 0.1% does,
+    and each estimate is within 0.05% of trips of the true count.
+    """
+    from tripflow.operators.sketches import heavy_hitters
+
+    hits = heavy_hitters(
+        silver, ["pickup_location_id", "dropoff_location_id"], report_share, error_share, est_col="est_trips"
+    )
+    return hits.orderBy(F.col("est_trips").desc(), "pickup_location_id", "dropoff_location_id")
