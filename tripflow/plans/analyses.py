@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.functions import sqltext as sql
 from tripflow.functions.numeric import exact_mean, exact_sum, round_ratio, scaled_units, unrounded_mean
 from tripflow.functions.time import fee_era
 from tripflow.operators.aggregates import exact_lower_quantiles, top_k_per_group
@@ -399,3 +400,116 @@ def approx_top_routes(silver: DataFrame, report_share: float = 0.0015, error_sha
         silver, ["pickup_location_id", "dropoff_location_id"], report_share, error_share, est_col="est_trips"
     )
     return hits.orderBy(F.col("est_trips").desc(), "pickup_location_id", "dropoff_location_id")
+
+
+# ---------------------------------------------------------------- reference SQL
+def _silver_sql(select: str) -> str:
+    from tripflow.plans.silver import with_silver
+
+    return with_silver(select)
+
+
+_FOCUS = "pickup_borough = 'Manhattan'"
+
+DURATION_QUANTILES_SQL = _silver_sql(f"""
+SELECT congestion_era, MAX(n) AS trips,
+       MIN(trip_duration_min) FILTER (WHERE cum * 2 >= n) AS p50_minutes,
+       MIN(trip_duration_min) FILTER (WHERE cum * 10 >= n * 9) AS p90_minutes
+FROM (
+    SELECT congestion_era, trip_duration_min,
+           SUM(c) OVER (PARTITION BY congestion_era ORDER BY trip_duration_min) AS cum,
+           SUM(c) OVER (PARTITION BY congestion_era) AS n
+    FROM (SELECT congestion_era, trip_duration_min, COUNT(*) AS c FROM silver WHERE {_FOCUS} GROUP BY 1, 2)
+)
+GROUP BY 1 ORDER BY 1""")
+
+DURATION_HISTOGRAM_SQL = _silver_sql(f"""
+SELECT congestion_era, bin_start, trips, {sql.ratio('trips', 'SUM(trips) OVER (PARTITION BY congestion_era)', 4)} AS share
+FROM (
+    SELECT congestion_era,
+           CAST(CASE WHEN trip_duration_min <= 60 THEN (trip_duration_min - 1) // 5 * 5 + 1 ELSE 61 END AS BIGINT) AS bin_start,
+           COUNT(*) AS trips
+    FROM silver GROUP BY 1, 2
+) ORDER BY 1, 2""")
+
+BOROUGH_IMPACT_SQL = _silver_sql(f"""
+SELECT pickup_borough, congestion_era, COUNT(*) AS trips,
+       {sql.mean('fare_amount', 2)} AS avg_fare, {sql.mean('trip_distance', 2)} AS avg_distance,
+       {sql.mean('trip_duration_min', 1, 0)} AS avg_duration_min, {sql.mean('cbd_congestion_fee', 3)} AS avg_congestion_fee
+FROM silver WHERE pickup_borough IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2""")
+
+MONTHLY_IMPACT_SQL = _silver_sql(f"""
+SELECT pickup_month,
+       CASE WHEN pickup_month >= TIMESTAMP '2025-01-01' THEN 'after' ELSE 'before' END AS congestion_era,
+       COUNT(*) AS trips, {sql.mean('fare_amount', 2)} AS avg_fare,
+       {sql.mean('trip_duration_min', 1, 0)} AS avg_duration_min, {sql.mean('cbd_congestion_fee', 3)} AS avg_congestion_fee
+FROM silver WHERE {_FOCUS} GROUP BY 1 ORDER BY 1""")
+
+DAILY_FOCUS_SQL = _silver_sql(f"""
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date,
+       CASE WHEN CAST(pickup_datetime AS DATE) >= DATE '2025-01-01' THEN 'after' ELSE 'before' END AS congestion_era,
+       COUNT(*) AS trips, {sql.mean('fare_amount', 2)} AS avg_fare, {sql.mean('cbd_congestion_fee', 3)} AS avg_congestion_fee
+FROM silver WHERE {_FOCUS} GROUP BY 1 ORDER BY 1""")
+
+ZONE_DEMAND_SQL = _silver_sql(f"""
+SELECT pickup_zone,
+       CASE WHEN MIN(pickup_borough) = MAX(pickup_borough) AND COUNT(pickup_borough) = COUNT(*) THEN MIN(pickup_borough) END
+           AS pickup_borough,
+       COUNT(*) FILTER (WHERE congestion_era = 'before') AS trips_before,
+       COUNT(*) FILTER (WHERE congestion_era = 'after') AS trips_after,
+       {sql.ratio("COUNT(*) FILTER (WHERE congestion_era = 'after') - COUNT(*) FILTER (WHERE congestion_era = 'before')",
+                  "COUNT(*) FILTER (WHERE congestion_era = 'before')", 1, 2)} AS pct_change
+FROM silver WHERE pickup_zone IS NOT NULL GROUP BY 1 ORDER BY 1""")
+
+SPEED_SQL = _silver_sql(f"""
+SELECT pickup_hour, congestion_era, COUNT(*) AS trips, {sql.total('trip_distance')} AS miles,
+       SUM(trip_duration_min)::BIGINT AS minutes,
+       {sql.ratio(f"SUM({sql.units('trip_distance')}) * 60", 'SUM(trip_duration_min)', 2, -2)} AS avg_speed_mph
+FROM silver WHERE {_FOCUS} GROUP BY 1, 2 ORDER BY 1, 2""")
+
+WEEKDAY_HOUR_SQL = _silver_sql(f"""
+SELECT pickup_day_of_week, pickup_hour, congestion_era, COUNT(*) AS trips, {sql.mean('fare_amount', 2)} AS avg_fare
+FROM silver GROUP BY 1, 2, 3 ORDER BY 1, 2, 3""")
+
+BOROUGH_FLOWS_SQL = _silver_sql(f"""
+SELECT pickup_borough, dropoff_borough, congestion_era, COUNT(*) AS trips,
+       {sql.mean('trip_duration_min', 1, 0)} AS avg_duration_min
+FROM silver GROUP BY 1, 2, 3""")
+
+PAYMENT_MIX_SQL = _silver_sql(f"""
+SELECT congestion_era, payment_type, trips,
+       {sql.ratio('trips', 'SUM(trips) OVER (PARTITION BY congestion_era)', 4)} AS share, avg_tip
+FROM (SELECT congestion_era, payment_type, COUNT(*) AS trips, {sql.mean('tip_amount', 2)} AS avg_tip
+      FROM silver GROUP BY 1, 2)""")
+
+TIP_RATE_SQL = _silver_sql(f"""
+SELECT pickup_borough, congestion_era, COUNT(*) AS card_trips,
+       {sql.ratio(f"SUM({sql.units('tip_amount')})", f"SUM({sql.units('fare_amount')})", 4)} AS tip_rate
+FROM silver WHERE payment_type = 1 AND pickup_borough IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2""")
+
+AIRPORT_PICKUPS_SQL = _silver_sql(f"""
+SELECT pickup_location_id, congestion_era, MAX(pickup_zone) AS pickup_zone, COUNT(*) AS trips,
+       {sql.mean('fare_amount', 2)} AS avg_fare, {sql.mean('trip_duration_min', 1, 0)} AS avg_duration_min
+FROM silver
+WHERE pickup_location_id IN (SELECT LocationID FROM taxi_zones WHERE service_zone = 'Airports')
+GROUP BY 1, 2 ORDER BY 1, 2""")
+
+FEE_COVERAGE_SQL = _silver_sql(f"""
+SELECT pickup_location_id, MAX(pickup_zone) AS pickup_zone, COUNT(*) AS trips,
+       COUNT(*) FILTER (WHERE cbd_congestion_fee > 0) AS fee_trips,
+       {sql.ratio('COUNT(*) FILTER (WHERE cbd_congestion_fee > 0)', 'COUNT(*)', 4)} AS fee_share,
+       {sql.total('cbd_congestion_fee')} AS fee_revenue
+FROM silver WHERE congestion_era = 'after' GROUP BY 1 ORDER BY 1""")
+
+REVENUE_MONTH_BOROUGH_SQL = _silver_sql(f"""
+SELECT pickup_month, pickup_borough, COUNT(*) AS trips,
+       {sql.total('total_amount')} AS total_revenue, {sql.total('cbd_congestion_fee')} AS fee_revenue
+FROM silver WHERE pickup_borough IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2""")
+
+TOP_ROUTES_BY_ERA_SQL = _silver_sql(f"""
+SELECT congestion_era, route_rank, pickup_zone, dropoff_zone, trips, avg_fare
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY congestion_era ORDER BY trips DESC, pickup_zone, dropoff_zone) AS route_rank
+    FROM (SELECT congestion_era, pickup_zone, dropoff_zone, COUNT(*) AS trips, {sql.mean('fare_amount', 2)} AS avg_fare
+          FROM silver WHERE pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL GROUP BY 1, 2, 3)
+) WHERE route_rank <= 10 ORDER BY 1, 2""")

@@ -96,3 +96,8 @@ bronze AS (
            source_file AS _source_file
     FROM yellow_trips
 )"""
+
+
+def with_bronze(select: str) -> str:
+    """Reference SQL: `select` over the CTE `bronze`."""
+    return f"WITH {BRONZE_SQL}\n{select}"

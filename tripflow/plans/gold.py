@@ -121,10 +121,9 @@ def build_gold(lake: Lakehouse, settings: Settings = DEFAULT) -> dict[str, int]:
 
 # Reference SQL for each Gold table, over the source tables.
 def _silver_with(select: str) -> str:
-    from tripflow.plans.bronze import BRONZE_SQL
-    from tripflow.plans.silver import SILVER_SQL
+    from tripflow.plans.silver import with_silver
 
-    return f"WITH {BRONZE_SQL},\n{SILVER_SQL}\n{select}"
+    return with_silver(select)
 
 
 CONGESTION_IMPACT_SQL = _silver_with(f"""

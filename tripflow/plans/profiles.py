@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripflow.functions import sqltext as sql
 from tripflow.functions.numeric import exact_mean, round_ratio
 from tripflow.functions.time import fee_era
 from tripflow.operators.enrich import bounded_broadcast
@@ -307,3 +308,94 @@ def unmatched_zone_report(valid_trips: DataFrame, zones: DataFrame) -> DataFrame
             )
         )
     return parts[0].unionByName(parts[1]).orderBy("role", "location_id")
+
+
+# ---------------------------------------------------------------- reference SQL
+def _bronze_sql(select: str) -> str:
+    from tripflow.plans.bronze import with_bronze
+
+    return with_bronze(select)
+
+
+def _silver_sql(select: str) -> str:
+    from tripflow.plans.silver import with_silver
+
+    return with_silver(select)
+
+
+_KEPT_SQL = """(fare_amount > 0 AND total_amount > 0 AND trip_distance > 0 AND trip_distance < 100
+    AND passenger_count BETWEEN 1 AND 6 AND tpep_dropoff_datetime > tpep_pickup_datetime
+    AND date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) BETWEEN 1 AND 1440) IS TRUE"""
+
+ROWS_PER_FILE_SQL = _bronze_sql("SELECT _source_file, COUNT(*) AS n FROM bronze GROUP BY 1 ORDER BY 1")
+
+NULLS_PER_FILE_SQL = _bronze_sql("""
+SELECT _source_file, COUNT(cbd_congestion_fee) AS has_value,
+       COUNT(*) FILTER (WHERE cbd_congestion_fee IS NULL) AS is_null
+FROM bronze GROUP BY 1 ORDER BY 1""")
+
+FILE_RECONCILIATION_SQL = _bronze_sql(f"""
+SELECT _source_file, bronze_rows, kept_rows,
+       {sql.ratio('bronze_rows - kept_rows', 'bronze_rows', 4)} AS removed_share,
+       (bronze_rows - kept_rows) * 10 > bronze_rows * 3 AS over_limit
+FROM (SELECT _source_file, COUNT(*) AS bronze_rows, COUNT(*) FILTER (WHERE {_KEPT_SQL}) AS kept_rows
+      FROM bronze GROUP BY 1) ORDER BY 1""")
+
+LATE_ROWS_SQL = _bronze_sql("""
+SELECT _source_file, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE tpep_pickup_datetime < s) AS before_month,
+       COUNT(*) FILTER (WHERE tpep_pickup_datetime >= s AND tpep_pickup_datetime < s + INTERVAL 1 MONTH) AS in_month,
+       COUNT(*) FILTER (WHERE tpep_pickup_datetime >= s + INTERVAL 1 MONTH) AS after_month,
+       COUNT(*) FILTER (WHERE (tpep_pickup_datetime >= TIMESTAMP '2025-01-01') <> (s >= TIMESTAMP '2025-01-01')) AS era_differs
+FROM (SELECT *, CAST(regexp_extract(_source_file, '(\\d{4}-\\d{2})\\.parquet$', 1) || '-01' AS TIMESTAMP) AS s FROM bronze)
+GROUP BY 1 ORDER BY 1""")
+
+DUPLICATE_TRIPS_SQL = _bronze_sql("""
+SELECT _source_file, SUM(c)::BIGINT AS rows, COUNT(*) AS distinct_rows, (SUM(c) - COUNT(*))::BIGINT AS extra_copies,
+       COUNT(*) FILTER (WHERE c > 1) AS repeated_groups
+FROM (SELECT *, COUNT(*) AS c FROM bronze GROUP BY ALL)
+GROUP BY 1 ORDER BY 1""")
+
+TRIPS_BY_ERA_SQL = _silver_sql("SELECT congestion_era, COUNT(*) AS trips FROM silver GROUP BY 1 ORDER BY 1")
+
+TOP_BOROUGHS_SQL = _silver_sql(
+    "SELECT pickup_borough, COUNT(*) AS n FROM silver GROUP BY 1 ORDER BY n DESC, pickup_borough ASC NULLS LAST LIMIT 5"
+)
+
+FEE_BY_ERA_SQL = _silver_sql(
+    f"SELECT congestion_era, {sql.mean('cbd_congestion_fee', 3)} AS avg_fee FROM silver GROUP BY 1 ORDER BY 1"
+)
+
+OVERALL_SQL = _silver_sql(
+    f"SELECT {sql.mean('fare_amount', 2)} AS avg_fare, {sql.mean('trip_distance', 2)} AS avg_distance FROM silver"
+)
+
+REJECTS_BY_RULE_SQL = _bronze_sql("""
+SELECT rule, COUNT(*) FILTER (WHERE failed) AS failed_rows, COUNT(*) FILTER (WHERE failed AND n_failed = 1) AS sole_failed_rows
+FROM (
+    SELECT *, SUM(failed::INT) OVER (PARTITION BY rid) AS n_failed
+    FROM (
+        SELECT rid, UNNEST([
+            {'rule': 'fare_positive', 'failed': (fare_amount > 0) IS NOT TRUE},
+            {'rule': 'total_positive', 'failed': (total_amount > 0) IS NOT TRUE},
+            {'rule': 'distance_positive', 'failed': (trip_distance > 0) IS NOT TRUE},
+            {'rule': 'distance_below_100', 'failed': (trip_distance < 100) IS NOT TRUE},
+            {'rule': 'passengers_1_to_6', 'failed': (passenger_count BETWEEN 1 AND 6) IS NOT TRUE},
+            {'rule': 'dropoff_after_pickup', 'failed': (tpep_dropoff_datetime > tpep_pickup_datetime) IS NOT TRUE},
+            {'rule': 'duration_1_to_1440', 'failed':
+                (date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) BETWEEN 1 AND 1440) IS NOT TRUE}
+        ], max_depth := 2)
+        FROM (SELECT *, row_number() OVER () AS rid FROM bronze)
+    )
+)
+GROUP BY rule""")
+
+UNMATCHED_ZONES_SQL = _silver_sql(f"""
+SELECT role, location_id, trips, {sql.ratio('trips', 'total', 6)} AS share
+FROM (
+    SELECT 'pickup' AS role, pickup_location_id AS location_id, COUNT(*) AS trips FROM silver_valid GROUP BY 2
+    UNION ALL
+    SELECT 'dropoff', dropoff_location_id, COUNT(*) FROM silver_valid GROUP BY 2
+) u, (SELECT COUNT(*) AS total FROM silver_valid) t
+WHERE location_id NOT IN (SELECT LocationID FROM taxi_zones WHERE LocationID IS NOT NULL)
+ORDER BY 1, 2""")

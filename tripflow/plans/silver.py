@@ -106,3 +106,10 @@ silver AS (
     LEFT JOIN taxi_zones pu ON v.pickup_location_id = pu.LocationID
     LEFT JOIN taxi_zones dz ON v.dropoff_location_id = dz.LocationID
 )"""
+
+
+def with_silver(select: str) -> str:
+    """Reference SQL: `select` over the CTEs `bronze`, `silver_valid` and `silver`."""
+    from tripflow.plans.bronze import BRONZE_SQL
+
+    return f"WITH {BRONZE_SQL},\n{SILVER_SQL}\n{select}"
