@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.operators.quality import report, silver_rule_checks
-from tripflow.operators.rules import valid_trips
+from tripflow.operators.rules import standardise, valid_trips
 from tripflow.plans import analyses as A
 from tripflow.plans import checks as C
 from tripflow.plans import gold as G
@@ -190,6 +190,28 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     return built_lakehouse(spark, folder, gold=False).read("silver")
 
 
+def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid Bronze rows, renamed, with the fee defaulted and the metered minutes (no calendar or zones)."""
+    src = sources(spark, folder)
+    clean = standardise(valid_trips(bronze_of(src)), DEFAULT.fee_start)
+    return clean.select(*clean.columns[: clean.columns.index("trip_duration_min") + 1])
+
+
+def silver_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup time of each valid trip with its hour, weekday, month start and fee era."""
+    src = sources(spark, folder)
+    return standardise(valid_trips(bronze_of(src)), DEFAULT.fee_start).select(
+        "pickup_datetime", "pickup_hour", "pickup_day_of_week", "pickup_month", "congestion_era"
+    )
+
+
+def silver_zone_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup and dropoff ids of each valid trip with the zone and borough names of both roles."""
+    return silver_of(sources(spark, folder)).select(
+        "pickup_location_id", "dropoff_location_id", "pickup_zone", "pickup_borough", "dropoff_zone", "dropoff_borough"
+    )
+
+
 def silver_rejects_by_rule(spark: SparkSession, folder: str) -> DataFrame:
     return rejects_by_rule(bronze_of(sources(spark, folder)))
 

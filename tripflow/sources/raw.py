@@ -65,8 +65,11 @@ def discover(listing: DataFrame, pattern: str) -> DataFrame:
 
 
 def discovered_names(listing: DataFrame, pattern: str) -> list[str]:
-    """Names of the discovered files, in load order (a bounded metadata list)."""
-    return [r.file_name for r in discover(listing, pattern).select("file_name").collect()]
+    """Names of the discovered files, in load order (a bounded metadata list, one small job)."""
+    names = sorted(r[0] for r in listing.filter(F.col("file_name").rlike(glob_regex(pattern))).select("file_name").collect())
+    if not names:
+        raise FileNotFoundError(f"no raw file matches {pattern!r}")
+    return names
 
 
 def read_raw_files(spark: SparkSession, folder: str, names: list[str], file_column: str = "source_file") -> list[DataFrame]:
