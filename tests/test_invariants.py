@@ -73,3 +73,11 @@ def test_column_profile_counts(spark, folder):
     for c in ("fare_amount", "pickup_borough" if "pickup_borough" in bronze.columns else "_source_file"):
         want = bronze.agg(F.count(c), F.count_distinct(c)).first()
         assert (prof[c].non_null, prof[c].distinct_values) == (want[0], want[1])
+
+
+def test_gold_from_cube_equals_gold_from_silver(spark, folder):
+    silver = E.silver_of(E.sources(spark, folder))
+    direct = G.gold_frames(silver)
+    from_cube = G.gold_frames_from_cube(G.gold_cube(silver))
+    for name in G.GOLD_TABLES:
+        assert direct[name].collect() == from_cube[name].collect(), name

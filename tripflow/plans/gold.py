@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import sqltext as sql
-from tripflow.functions.numeric import exact_mean, exact_sum
+from tripflow.functions.numeric import exact_mean, exact_sum, round_ratio, scaled_units
 from tripflow.operators.aggregates import top_k
 from tripflow.settings import DEFAULT, Settings
 from tripflow.sources.layers import Lakehouse
@@ -113,10 +113,91 @@ def read_gold(lake: Lakehouse, name: str) -> DataFrame:
     return lake.read(lake.gold_table(name)).orderBy(*gold_order(name))
 
 
+# Measures kept in the Gold cube: (column, decimals of the input values).
+CUBE_MEASURES = (
+    ("fare_amount", 2),
+    ("tip_amount", 2),
+    ("trip_distance", 2),
+    ("trip_duration_min", 0),
+    ("cbd_congestion_fee", 2),
+    ("total_amount", 2),
+)
+CUBE_KEYS = ("pickup_borough", "pickup_zone", "dropoff_zone", "pickup_hour", "congestion_era")
+
+
+def gold_cube(silver: DataFrame) -> DataFrame:
+    """Silver summed once per (pickup borough, pickup zone, dropoff zone, hour, era).
+
+    Each measure keeps an exact integer sum of units and a count of non-NULL
+    values, so every Gold mean and total can be derived from the cube exactly.
+    Its size is bounded by zones x zones x 24 x 2, whatever the number of
+    trips, and it is combined map-side before the shuffle.
+    """
+    aggs = [F.count(F.lit(1)).alias("trips")]
+    for col, scale in CUBE_MEASURES:
+        units = scaled_units(F.col(col), scale)
+        aggs += [F.sum(units).alias(f"{col}__sum"), F.count(units).alias(f"{col}__n")]
+    return silver.groupBy(*CUBE_KEYS).agg(*aggs)
+
+
+def _cube_mean(col: str, digits: int) -> Column:
+    scale = dict(CUBE_MEASURES)[col]
+    return round_ratio(F.sum(f"{col}__sum"), F.sum(f"{col}__n"), digits, shift=-scale)
+
+
+def gold_frames_from_cube(cube: DataFrame, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
+    """The four Gold tables from the cube; equal to ``gold_frames`` over the same Silver."""
+    trips = F.sum("trips").cast("long").alias("trips")
+    impact = (
+        cube.filter(F.col("pickup_borough") == F.lit(settings.focus_borough))
+        .groupBy("congestion_era")
+        .agg(
+            trips,
+            _cube_mean("fare_amount", 2).alias("avg_fare"),
+            _cube_mean("tip_amount", 2).alias("avg_tip"),
+            _cube_mean("trip_distance", 2).alias("avg_distance"),
+            _cube_mean("trip_duration_min", 1).alias("avg_duration_min"),
+            _cube_mean("cbd_congestion_fee", 3).alias("avg_congestion_fee"),
+        )
+        .orderBy(*gold_order("gold_congestion_impact"))
+    )
+    demand = (
+        cube.groupBy("pickup_hour", "congestion_era")
+        .agg(trips, _cube_mean("fare_amount", 2).alias("avg_fare"))
+        .orderBy(*gold_order("gold_demand_by_hour"))
+    )
+    revenue = (
+        cube.filter(F.col("pickup_borough").isNotNull())
+        .groupBy("pickup_borough", "congestion_era")
+        .agg(
+            trips,
+            (F.sum("total_amount__sum").cast("double") / F.lit(100.0)).alias("total_revenue"),
+            _cube_mean("total_amount", 2).alias("avg_revenue_per_trip"),
+        )
+        .orderBy(*gold_order("gold_revenue_by_borough"))
+    )
+    routes = (
+        cube.filter(F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull())
+        .groupBy("pickup_zone", "dropoff_zone")
+        .agg(trips, _cube_mean("fare_amount", 2).alias("avg_fare"))
+    )
+    return {
+        "gold_congestion_impact": impact,
+        "gold_demand_by_hour": demand,
+        "gold_revenue_by_borough": revenue,
+        "gold_top_routes": top_k(routes, settings.top_routes, gold_order("gold_top_routes")),
+    }
+
+
 def build_gold(lake: Lakehouse, settings: Settings = DEFAULT) -> dict[str, int]:
-    """Write the four Gold tables from stored Silver; returns rows per table."""
-    silver = lake.read("silver")
-    return {name: write_gold(lake, name, df) for name, df in gold_frames(silver, settings).items()}
+    """Write the four Gold tables from stored Silver in one pass; returns rows per table.
+
+    Silver is read once into the Gold cube, which is stored beside Gold (this
+    also cuts the lineage); the four tables are then derived from the cube.
+    """
+    lake.overwrite("gold_cube", gold_cube(lake.read("silver")))
+    cube = lake.read("gold_cube")
+    return {name: write_gold(lake, name, df) for name, df in gold_frames_from_cube(cube, settings).items()}
 
 
 # Reference SQL for each Gold table, over the source tables.
