@@ -50,10 +50,17 @@ class Lakehouse:
         return fs.exists(self.spark, self.path(table))
 
     # ------------------------------------------------------------------ reads
+    # Tables whose schema may widen by appends; their files' schemas are merged on read.
+    EVOLVING = frozenset({"bronze"})
+
     def read(self, table: str) -> DataFrame:
-        """Current contents of a stored table (all files, schemas merged)."""
+        """Current contents of a stored table.
+
+        Only tables that grow by appends with new columns need their file
+        schemas merged (a footer-reading job); the others take one footer.
+        """
         reader = self.spark.read.format(self.table_format)
-        if self.table_format == "parquet":
+        if self.table_format == "parquet" and table in self.EVOLVING:
             reader = reader.option("mergeSchema", "true")
         df = reader.load(self.path(table))
         # In Bronze the lineage columns always come last, whatever order the
