@@ -1,4 +1,4 @@
-"""Each job against its reference SQL (DuckDB over the same source tables), at sf0.01."""
+"""Each job against its check SQL (DuckDB over the same source tables), at sf0.01."""
 
 import datetime as dt
 import os
@@ -67,7 +67,7 @@ def _key(row):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, tables, name):
+def test_matches_check_sql(spark, tables, name):
     folder, con = tables
     job, query = CASES[name]
     df = job(spark, folder)

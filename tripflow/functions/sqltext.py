@@ -1,6 +1,6 @@
-"""SQL text builders for reference queries written in portable SQL (DuckDB dialect).
+"""SQL text builders for check queries written in portable SQL (DuckDB dialect).
 
-The reference queries state each table's meaning independently of the
+The check queries state each table's meaning independently of the
 DataFrame code; tests run them over the same source tables and compare.
 Means use the same exact integer arithmetic as ``tripflow.functions.numeric``:
 values are scaled to integer units, summed, and the quotient is rounded half

@@ -402,7 +402,7 @@ def approx_top_routes(silver: DataFrame, report_share: float = 0.0015, error_sha
     return hits.orderBy(F.col("est_trips").desc(), "pickup_location_id", "dropoff_location_id")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 def _silver_sql(select: str) -> str:
     from tripflow.plans.silver import with_silver
 

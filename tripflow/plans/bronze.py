@@ -77,7 +77,7 @@ def append_file(lake: Lakehouse, frame: DataFrame, file_column: str = "source_fi
     return lake.append(BRONZE, rows)
 
 
-# Reference SQL: Bronze as the merge of both trip tables (all rows, lineage
+# Check SQL: Bronze as the merge of both trip tables (all rows, lineage
 # column renamed, the load time left out).  Columns in Bronze order.
 BRONZE_COLUMNS_SQL = """
     VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
@@ -99,5 +99,5 @@ bronze AS (
 
 
 def with_bronze(select: str) -> str:
-    """Reference SQL: `select` over the CTE `bronze`."""
+    """Check SQL: `select` over the CTE `bronze`."""
     return f"WITH {BRONZE_SQL}\n{select}"

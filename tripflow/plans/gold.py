@@ -200,7 +200,7 @@ def build_gold(lake: Lakehouse, settings: Settings = DEFAULT) -> dict[str, int]:
     return {name: write_gold(lake, name, df) for name, df in gold_frames_from_cube(cube, settings).items()}
 
 
-# Reference SQL for each Gold table, over the source tables.
+# Check SQL for each Gold table, over the source tables.
 def _silver_with(select: str) -> str:
     from tripflow.plans.silver import with_silver
 

@@ -310,7 +310,7 @@ def unmatched_zone_report(valid_trips: DataFrame, zones: DataFrame) -> DataFrame
     return parts[0].unionByName(parts[1]).orderBy("role", "location_id")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 def _bronze_sql(select: str) -> str:
     from tripflow.plans.bronze import with_bronze
 
