@@ -81,3 +81,22 @@ def test_gold_from_cube_equals_gold_from_silver(spark, folder):
     from_cube = G.gold_frames_from_cube(G.gold_cube(silver))
     for name in G.GOLD_TABLES:
         assert direct[name].collect() == from_cube[name].collect(), name
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, folder):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for tz in ("UTC", "America/New_York", "Pacific/Chatham"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            silver = E.silver_of(E.sources(spark, folder))
+            results.append(
+                (
+                    A.demand_by_weekday_hour(silver).collect(),
+                    A.duration_quantiles_by_era(silver).collect(),
+                    A.monthly_congestion_impact(silver).collect(),
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert results[0] == results[1] == results[2]
