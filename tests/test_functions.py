@@ -24,6 +24,8 @@ def _ntz(spark, pairs):
         ("2025-01-10 08:00:00", "2025-01-11 08:00:59", 1440),
         ("2025-01-10 08:00:59", "2025-01-11 08:01:00", 1441),
         ("2025-01-10 08:30:00", "2025-01-10 08:25:00", -5),
+        ("1969-12-31 23:59:59.5", "1970-01-01 00:00:00.25", 1),
+        ("1969-12-31 23:58:30", "1969-12-31 23:59:59.9", 1),
     ],
 )
 def test_minute_boundaries(spark, start, end, minutes):
@@ -89,3 +91,9 @@ def test_round_ratio_and_driver_rounding_agree(spark):
     got = [r[0] for r in df.select(round_ratio(F.col("n"), F.col("d"), 2)).collect()]
     assert got == [0.13, -0.13, None]
     assert round_half_away(0.125, 2) == 0.13 and round_half_away(-0.125, 2) == -0.13
+
+
+def test_calendar_features_before_1970(spark):
+    df = _ntz(spark, [("1969-12-31 23:59:59.5", "1969-12-28 05:00:00")])
+    r = df.select(pickup_hour(F.col("a")), day_name(F.col("a")), pickup_hour(F.col("b")), day_name(F.col("b"))).first()
+    assert tuple(r) == (23, "Wednesday", 5, "Sunday")

@@ -16,27 +16,53 @@ def ntz(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def minute_boundaries(start: Column, end: Column) -> Column:
-    """Minute boundaries crossed from start to end, as a long.
+# Weekday names in the order of Spark's dayofweek (1 = Sunday).
+WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
-    Both times are truncated to the minute before subtracting, so
-    08:00:59 -> 08:01:01 is 1 and 08:00:01 -> 08:00:59 is 0.  Computed from
-    calendar days, hours and minutes so that no zone conversion is involved.
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def _epoch_seconds(ts: Column) -> Column:
+    """Whole seconds since 1970-01-01 of a zone-less value, with no zone applied.
+
+    ``unix_timestamp`` of a timestamp_ntz is plain arithmetic on the stored
+    wall-clock value; it rounds towards zero, so it is a floor only from 1970 on.
     """
+    return F.unix_timestamp(ts)
+
+
+def _calendar_minute_boundaries(start: Column, end: Column) -> Column:
     days = F.datediff(F.to_date(end), F.to_date(start)).cast("long")
     hours = (F.hour(end) - F.hour(start)).cast("long")
     minutes = (F.minute(end) - F.minute(start)).cast("long")
     return days * 1440 + hours * 60 + minutes
 
 
+def minute_boundaries(start: Column, end: Column) -> Column:
+    """Minute boundaries crossed from start to end, as a long.
+
+    Both times are truncated to the minute before subtracting, so
+    08:00:59 -> 08:01:01 is 1 and 08:00:01 -> 08:00:59 is 0.  No zone
+    conversion is involved: whole minutes of the wall-clock values are
+    compared.  Values before 1970 take an equivalent calendar-field path.
+    """
+    fast = F.floor(_epoch_seconds(end) / 60) - F.floor(_epoch_seconds(start) / 60)
+    modern = (start >= ntz(_EPOCH)) & (end >= ntz(_EPOCH))
+    return F.when(modern, fast).otherwise(_calendar_minute_boundaries(start, end))
+
+
 def pickup_hour(ts: Column) -> Column:
     """Hour of day 0-23 as a long."""
-    return F.hour(ts).cast("long")
+    fast = F.floor(F.pmod(_epoch_seconds(ts), F.lit(86400)) / 3600)
+    return F.when(ts >= ntz(_EPOCH), fast).otherwise(F.hour(ts).cast("long"))
 
 
 def day_name(ts: Column) -> Column:
-    """Full English weekday name, e.g. 'Sunday'."""
-    return F.date_format(ts, "EEEE")
+    """Full English weekday name, e.g. 'Sunday' (1970-01-01 was a Thursday)."""
+    days = F.floor(_epoch_seconds(ts) / 86400)
+    index = (F.pmod(days + 4, F.lit(7)) + 1).cast("int")
+    fast = F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), index)
+    return F.when(ts >= ntz(_EPOCH), fast).otherwise(F.date_format(ts, "EEEE"))
 
 
 def month_start(ts: Column) -> Column:
