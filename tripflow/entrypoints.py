@@ -137,47 +137,58 @@ def layer_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip rows of each discovered raw file, 0 for a file without trips."""
     src = sources(spark, folder)
     return P.rows_per_raw_file(discover(src.listing(), DEFAULT.raw_pattern), src.raw_frames())
 
 
 def profile_raw_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw file's columns and types, flagging columns that differ between files."""
     return P.raw_schemas(spark, P.file_schemas(sources(spark, folder).raw_frames()))
 
 
 def raw_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw file: missing required columns, columns whose type changes, and whether it can be merged."""
     return P.raw_schema_check(spark, P.file_schemas(sources(spark, folder).raw_frames()))
 
 
 def profile_rows_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows per source file."""
     return P.rows_per_file(bronze_of(sources(spark, folder)))
 
 
 def profile_nulls_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source file, Bronze rows with and without the fee value."""
     return P.nulls_per_file(bronze_of(sources(spark, folder)))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, non-NULL and exact distinct counts of every Bronze column."""
     return P.column_profile(bronze_of(sources(spark, folder)))
 
 
 def file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source file, Bronze rows, rows passing every Silver rule, and the removed share."""
     return P.file_reconciliation(bronze_of(sources(spark, folder)))
 
 
 def late_rows_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source file, pickups before, in and after the file's month, and rows whose era differs from it."""
     return P.late_rows_by_file(bronze_of(sources(spark, folder)))
 
 
 def duplicate_trip_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source file, rows published more than once."""
     return P.duplicate_trip_report(bronze_of(sources(spark, folder)))
 
 
 def zone_lookup_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per zone id, problems of the lookup that change joins."""
     return P.zone_lookup_quality(sources(spark, folder).zones())
 
 
 def unmatched_zone_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Location ids used by valid trips that the lookup lacks, per role."""
     src = sources(spark, folder)
     return P.unmatched_zone_report(valid_trips(bronze_of(src)), src.zones())
 
@@ -213,6 +224,7 @@ def silver_zone_enrich(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_rejects_by_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows failing each validity rule, alone and together with others."""
     return rejects_by_rule(bronze_of(sources(spark, folder)))
 
 
@@ -298,14 +310,17 @@ def gold_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_era_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentage change of trips, mean fare and mean duration from before to after the fee start."""
     return R.era_change(gold_congestion_impact(spark, folder))
 
 
 def report_headline(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline measures of both eras in long form."""
     return R.headline(gold_congestion_impact(spark, folder))
 
 
 def report_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The top routes with the labels a dashboard shows."""
     return R.route_labels(gold_top_routes(spark, folder))
 
 
@@ -313,18 +328,22 @@ def report_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_trips_by_era(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid trips per fee era."""
     return P.trips_by_era(silver_of(sources(spark, folder)))
 
 
 def profile_top_boroughs(spark: SparkSession, folder: str) -> DataFrame:
+    """The five pickup boroughs with most valid trips, unmatched as a group."""
     return P.top_boroughs(silver_of(sources(spark, folder)))
 
 
 def profile_fee_by_era(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean fee per valid trip in each era."""
     return P.fee_by_era(silver_of(sources(spark, folder)))
 
 
 def profile_overall(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean fare and distance of all valid trips."""
     return P.overall(silver_of(sources(spark, folder)))
 
 
@@ -332,6 +351,7 @@ def profile_overall(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checks_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """The two Bronze checks on a freshly stored Bronze."""
     src = sources(spark, folder)
     lake = Lakehouse.fresh(spark)
     ingest_bronze(lake, raw_frames_of(src))
@@ -339,11 +359,13 @@ def checks_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checks_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """The six Silver checks on freshly stored Silver and Bronze."""
     lake = built_lakehouse(spark, folder, gold=False)
     return report(spark, C.check_silver(lake))
 
 
 def checks_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """The two Gold checks on freshly stored Gold and Silver."""
     return report(spark, C.check_gold(built_lakehouse(spark, folder)))
 
 
@@ -353,18 +375,33 @@ def checks_silver_dirty(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All ten checks on freshly stored Bronze, Silver and Gold; blocks nothing."""
     src = sources(spark, folder)
     lake = built_lakehouse(spark, folder)
     return report(spark, C.quality_report(lake, src.listing()))
 
 
 def gated_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze, Silver and Gold written in order, each checked, stopping on a blocking failure."""
     src = sources(spark, folder)
     lake = Lakehouse.fresh(spark)
     outcome = C.gated_refresh(lake, raw_frames_of(src), src.zones(), src.listing())
     return outcome.report(spark)
 
 
+def gated_refresh_blocked(spark: SparkSession, folder: str, max_removed_share: float = 0.05) -> DataFrame:
+    """The gated refresh under a strict removed-share limit: Silver's reconciliation check blocks.
+
+    Shows the gate at work on real data: Bronze and Silver are written and
+    checked, the run stops after Silver, and no Gold table is written.
+    """
+    src = sources(spark, folder)
+    lake = Lakehouse.fresh(spark)
+    settings = Settings(max_removed_share=max_removed_share)
+    outcome = C.gated_refresh(lake, raw_frames_of(src, settings), src.zones(), src.listing(), settings)
+    return outcome.report(spark)
+
+
 def violation_count(spark: SparkSession, folder: str, condition: str = "fare_amount <= 0 OR total_amount <= 0") -> DataFrame:
     """Rows of stored Bronze, rows where the condition is TRUE, and whether there are none."""
     src = sources(spark, folder)
@@ -374,6 +411,7 @@ def violation_count(spark: SparkSession, folder: str, condition: str = "fare_amo
 
 
 def layer_count_verification(spark: SparkSession, folder: str, expected: dict[str, int] | None = None) -> DataFrame:
+    """Stored Bronze and Silver row counts against expected counts."""
     return C.layer_count_verification(built_lakehouse(spark, folder, gold=False), expected)
 
 
@@ -412,5 +450,6 @@ approx_top_routes = _silver_job(A.approx_top_routes)
 
 
 def airport_pickups_by_era(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid trips from airport zones per zone id and era."""
     src = sources(spark, folder)
     return A.airport_pickups_by_era(silver_of(src), src.zones())
