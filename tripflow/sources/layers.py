@@ -1,7 +1,10 @@
 """Stored layer tables: read, replace and append, under one lakehouse folder.
 
-Layout: ``<root>/bronze``, ``<root>/silver``, ``<root>/silver_quarantine``,
+Layout: ``<root>/bronze`` (one partition folder per source file,
+``_source_file=<name>``), ``<root>/silver``, ``<root>/silver_quarantine``,
 ``<root>/gold/<table>`` and ``<root>/gold_snapshot/<table>.parquet``.
+Partitioning Bronze by source file lets per-file reads skip the other
+months, and lets a file-by-file stream publish each file as one folder.
 
 Replacing a table writes the new data to a sibling staging folder first and
 swaps it in only after the write succeeded, so a failed write leaves the old
@@ -52,6 +55,8 @@ class Lakehouse:
     # ------------------------------------------------------------------ reads
     # Tables whose schema may widen by appends; their files' schemas are merged on read.
     EVOLVING = frozenset({"bronze"})
+    # Partition columns of tables stored in partition folders (<column>=<value>).
+    PARTITIONED = {"bronze": ("_source_file",)}
 
     def read(self, table: str) -> DataFrame:
         """Current contents of a stored table.
@@ -63,6 +68,9 @@ class Lakehouse:
         if self.table_format == "parquet" and table in self.EVOLVING:
             reader = reader.option("mergeSchema", "true")
         df = reader.load(self.path(table))
+        for col in self.PARTITIONED.get(table, ()):
+            # partition values are texts, whatever their digits look like
+            df = df.withColumn(col, F.col(col).cast("string"))
         # In Bronze the lineage columns always come last, whatever order the
         # schemas of appended files merge in.
         if all(c in df.columns for c in LINEAGE):
@@ -94,8 +102,11 @@ class Lakehouse:
         out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if single_file:
             out = out.coalesce(1)
+        writer = out.write.format(self.table_format).mode("errorifexists")
+        if self.PARTITIONED.get(table):
+            writer = writer.partitionBy(*self.PARTITIONED[table])
         try:
-            out.write.format(self.table_format).mode("errorifexists").save(staging)
+            writer.save(staging)
         except Exception:
             fs.delete_own(self.spark, staging)
             raise
@@ -112,7 +123,10 @@ class Lakehouse:
         tag = uuid.uuid4().hex[:12]
         obs = Observation(f"rows_{tag}")
         out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        out.write.format(self.table_format).mode("append").save(self.path(table))
+        writer = out.write.format(self.table_format).mode("append")
+        if self.PARTITIONED.get(table):
+            writer = writer.partitionBy(*self.PARTITIONED[table])
+        writer.save(self.path(table))
         return int(obs.get["rows"])
 
     def count(self, table: str) -> int:

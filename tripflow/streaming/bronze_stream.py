@@ -4,7 +4,8 @@ Arrivals are a stream of file paths (a ``binaryFile`` source that never reads
 file contents).  Each micro-batch reads its arrived files with their own
 Parquet schemas - files differ in columns, types and letter case - conforms
 them to the Bronze schema declared up front, and publishes each file as the
-folder ``<bronze>/<file name>/``.  A file is written to a staging folder and
+Bronze partition folder ``<bronze>/_source_file=<file name>/`` - the layout a
+batch load writes too.  A file is written to a staging folder and
 renamed into place only when complete, and a file whose folder already
 exists is skipped, so a replayed batch or a restart never loads a file twice
 and never loses one.  ``_ingested_at`` is one value per micro-batch.
@@ -75,20 +76,31 @@ def file_arrivals(spark: SparkSession, landing_dir: str, pattern: str, files_per
 
 
 def conformed_file(spark: SparkSession, path: str, ingested_at: str) -> DataFrame:
-    """One raw file, read with its own schema, in the declared Bronze shape."""
+    """One raw file, read with its own schema, in the declared Bronze shape (without the file column)."""
     raw = spark.read.parquet(path)
-    return conform(raw, BRONZE_RAW_FIELDS).select(
-        "*", ntz(ingested_at).alias("_ingested_at"), F.col("_metadata.file_name").alias("_source_file")
-    )
+    return conform(raw, BRONZE_RAW_FIELDS).select("*", ntz(ingested_at).alias("_ingested_at"))
+
+
+# Characters that are %-escaped in partition folder names, as Spark writes them.
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(1, 32)}
+
+
+def partition_folder(column: str, value: str) -> str:
+    """The folder name Spark uses for one partition value."""
+    return column + "=" + "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in value)
 
 
 def publish_file(spark: SparkSession, bronze_dir: str, path: str, ingested_at: str) -> bool:
-    """Load one arrived file into Bronze unless it is already there; True when loaded now."""
+    """Load one arrived file into Bronze unless it is already there; True when loaded now.
+
+    The file becomes the Bronze partition ``_source_file=<name>``, the same
+    layout a batch load writes.
+    """
     name = path.rstrip("/").rsplit("/", 1)[-1]
-    target = f"{bronze_dir}/{name}"
+    target = f"{bronze_dir}/{partition_folder('_source_file', name)}"
     if fs.exists(spark, target):
         return False
-    staging = f"{bronze_dir}/_staging-{name}-{uuid.uuid4().hex[:12]}"
+    staging = f"{bronze_dir}/_staging-{uuid.uuid4().hex[:12]}"
     conformed_file(spark, path, ingested_at).write.mode("errorifexists").parquet(staging)
     fs.rename(spark, staging, target)
     return True
@@ -121,9 +133,9 @@ def start_bronze_stream(
 
 def read_stream_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Batch read of the stream-built Bronze (all published files)."""
-    return spark.read.schema(BRONZE_SCHEMA).parquet(f"{bronze_dir}/*")
+    return spark.read.schema(BRONZE_SCHEMA).parquet(bronze_dir)
 
 
 def bronze_as_stream(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Stream of the rows of files published to the stream-built Bronze."""
-    return spark.readStream.schema(BRONZE_SCHEMA).parquet(f"{bronze_dir}/*")
+    """Stream of the rows of files published to Bronze, whether by a stream or a batch load."""
+    return spark.readStream.schema(BRONZE_SCHEMA).parquet(bronze_dir)
