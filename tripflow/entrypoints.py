@@ -288,6 +288,27 @@ def gold_snapshot_read(spark: SparkSession, folder: str, table_name: str = "gold
     return S.read_snapshot(spark, lake.snapshot_dir, table_name).orderBy(*G.gold_order(table_name))
 
 
+_ROUNDTRIP = T.StructType(
+    [
+        T.StructField("table_name", T.StringType(), False),
+        T.StructField("rows_written", T.LongType(), False),
+        T.StructField("rows_read", T.LongType(), False),
+        T.StructField("same_rows", T.BooleanType(), False),
+    ]
+)
+
+
+def gold_snapshot_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export each stored Gold table and read the file back: rows written, rows read, same multiset."""
+    lake, counts = _exported(spark, folder)
+    rows = []
+    for name in G.GOLD_TABLES:
+        back = S.read_snapshot(spark, lake.snapshot_dir, name)
+        a, b = S.multiset_difference(lake.read(lake.gold_table(name)), back)
+        rows.append((name, counts[name], back.count(), a == 0 and b == 0))
+    return spark.createDataFrame(rows, _ROUNDTRIP)
+
+
 _DIFF = T.StructType(
     [
         T.StructField("table_name", T.StringType(), False),
