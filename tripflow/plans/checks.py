@@ -45,8 +45,20 @@ def check_gold(lake: Lakehouse) -> list[CheckResult]:
 
 
 def quality_report(lake: Lakehouse, listing: DataFrame, settings: Settings = DEFAULT) -> list[CheckResult]:
-    """All ten checks on the stored layers, Bronze then Silver then Gold.  Blocks nothing."""
-    return check_bronze(lake, listing) + check_silver(lake, settings) + check_gold(lake)
+    """All ten checks on the stored layers, Bronze then Silver then Gold.  Blocks nothing.
+
+    The three layers' measurements are independent, so they run together.
+    """
+    from tripflow.plans.parallel import run_together
+
+    parts = run_together(
+        {
+            "bronze": lambda: check_bronze(lake, listing),
+            "silver": lambda: check_silver(lake, settings),
+            "gold": lambda: check_gold(lake),
+        }
+    )
+    return parts["bronze"] + parts["silver"] + parts["gold"]
 
 
 GATED_SCHEMA = T.StructType(REPORT_SCHEMA.fields + [T.StructField("layer_rows", T.LongType(), False)])

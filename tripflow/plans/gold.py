@@ -195,9 +195,12 @@ def build_gold(lake: Lakehouse, settings: Settings = DEFAULT) -> dict[str, int]:
     Silver is read once into the Gold cube, which is stored beside Gold (this
     also cuts the lineage); the four tables are then derived from the cube.
     """
+    from tripflow.plans.parallel import run_together
+
     lake.overwrite("gold_cube", gold_cube(lake.read("silver")))
     cube = lake.read("gold_cube")
-    return {name: write_gold(lake, name, df) for name, df in gold_frames_from_cube(cube, settings).items()}
+    frames = gold_frames_from_cube(cube, settings)
+    return run_together({name: (lambda n=name, df=df: write_gold(lake, n, df)) for name, df in frames.items()})
 
 
 # Check SQL for each Gold table, over the source tables.
