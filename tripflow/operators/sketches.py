@@ -20,14 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _reduce(summary: pd.Series, k: int) -> pd.Series:
-    if len(summary) <= k:
-        return summary
-    cut = summary.nlargest(k + 1).iloc[-1]
-    summary = summary - cut
-    return summary[summary > 0]
-
-
 def misra_gries(df: DataFrame, keys: list[str], k: int) -> DataFrame:
     """Per-key lower-bound counts (`_est`) per task, plus one row per task with its row count (`_n`)."""
     fields = [df.schema[c] for c in keys]
@@ -40,6 +32,8 @@ def misra_gries(df: DataFrame, keys: list[str], k: int) -> DataFrame:
         ]
     )
 
+    # Runs in the Python workers; it refers to nothing but pandas and its own
+    # arguments, so the workers need no copy of this package.
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = None
         n = 0
@@ -47,7 +41,11 @@ def misra_gries(df: DataFrame, keys: list[str], k: int) -> DataFrame:
             n += len(pdf)
             counts = pdf.groupby(keys, dropna=False).size().astype("int64")
             merged = counts if summary is None else summary.add(counts, fill_value=0).astype("int64")
-            summary = _reduce(merged, k)
+            if len(merged) > k:
+                cut = merged.nlargest(k + 1).iloc[-1]
+                merged = merged - cut
+                merged = merged[merged > 0]
+            summary = merged
         if summary is not None and len(summary):
             idx = summary.index.to_frame(index=False)
             idx.columns = keys
