@@ -38,3 +38,32 @@ def test_files_load_once_across_restarts_and_replays(spark, scratch):
     silver_dir = os.path.join(scratch, "silver")
     S.start_silver_stream(B.bronze_as_stream(spark, bronze_dir), zones, silver_dir, os.path.join(scratch, "ck-silver")).awaitTermination()
     assert _same(spark.read.parquet(silver_dir), silver_frame(streamed, zones))
+
+
+def test_hourly_windows_close_after_the_allowance_and_drop_later_rows(spark, scratch):
+    from datetime import datetime
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyspark.sql import types as T
+
+    src = os.path.join(scratch, "pickups")
+    os.makedirs(src)
+    # made-up pickups: the third file brings a row far behind the watermark (07:00); 11:30 is within it
+    waves = [
+        [datetime(2025, 1, 6, 10, 5), datetime(2025, 1, 6, 10, 40), datetime(2025, 1, 6, 11, 10), datetime(2025, 1, 6, 12, 20)],
+        [datetime(2025, 1, 6, 11, 30), datetime(2025, 1, 6, 15, 0)],
+        [datetime(2025, 1, 6, 7, 0), datetime(2025, 1, 6, 16, 10)],
+        [datetime(2025, 1, 6, 19, 0)],
+    ]
+    for i, wave in enumerate(waves):
+        path = os.path.join(src, f"part-{i}.parquet")
+        pq.write_table(pa.table({"pickup_datetime": pa.array(wave, pa.timestamp("us"))}), path)
+        os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))  # arrival order
+    schema = T.StructType([T.StructField("pickup_datetime", T.TimestampNTZType())])
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    out = os.path.join(scratch, "windows")
+    S.start_pickups_per_hour(rows, out, os.path.join(scratch, "ck-windows"), lateness="2 hours").awaitTermination()
+    got = {(r.window_start.hour, r.trips) for r in spark.read.parquet(out).collect()}
+    assert (10, 2) in got and (11, 2) in got and (12, 1) in got
+    assert all(h != 7 for h, _ in got)

@@ -100,8 +100,12 @@ def start_pickups_per_hour(
 ) -> StreamingQuery:
     """Trips per one-hour pickup window, each window emitted once the watermark passes it.
 
-    The watermark trails the latest pickup seen by `lateness`; rows for a
-    window that has already closed are dropped, as late data must be.
+    The watermark trails the latest pickup seen by `lateness`.  A window is
+    written once the watermark passes its end and is never reopened: a row
+    behind the watermark of the previous micro-batch is dropped.  (Spark
+    applies the drop one micro-batch after the watermark moves, so a row only
+    slightly behind the newest watermark may still count in a window that is
+    still open.)
     """
     events = silver_rows.select(
         utc_instant(F.col("pickup_datetime")).alias("_event"), hour_start(F.col("pickup_datetime")).alias("window_start")
