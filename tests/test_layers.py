@@ -97,3 +97,16 @@ def test_snapshot_round_trip(spark, scratch):
     assert back.schema == df.schema
     assert S.multiset_difference(df, back) == (0, 0)
     assert S.multiset_difference(df.limit(2), back) == (0, 1)
+
+
+def test_replacing_own_version_leaves_no_backup(spark, scratch):
+    root = os.path.join(scratch, "lake")
+    first = Lakehouse(spark, root)
+    first.overwrite("t", spark.range(3))
+    for n in (4, 5, 6):  # same run: earlier versions are its own
+        first.overwrite("t", spark.range(n))
+    assert sorted(os.listdir(root)) == ["t"]
+    second = Lakehouse(spark, root)  # a later run keeps what it did not write
+    second.overwrite("t", spark.range(7))
+    assert len([n for n in os.listdir(root) if n.startswith("t.replaced-")]) == 1
+    assert second.count("t") == 7

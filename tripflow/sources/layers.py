@@ -9,8 +9,9 @@ months, and lets a file-by-file stream publish each file as one folder.
 Replacing a table writes the new data to a sibling staging folder first and
 swaps it in only after the write succeeded, so a failed write leaves the old
 table readable.  The replaced version is moved aside to
-``<table>.replaced-<id>`` and kept; retention of old versions is left to the
-operator.  (Parquet has no transaction log: readers running during the swap
+``<table>.replaced-<id>``; a version this run wrote itself (such as the
+previous micro-batch's result of a stream) is then removed, any older one is
+kept and its retention left to the operator.  (Parquet has no transaction log: readers running during the swap
 may see a missing table for a moment, and the swap is not atomic on object
 stores.  Pass a transactional ``table_format`` where that matters.)
 """
@@ -32,6 +33,8 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.table_format = table_format
+        # tables whose current version this object wrote (in this run)
+        self._written_here: set[str] = set()
 
     @classmethod
     def fresh(cls, spark: SparkSession, table_format: str = "parquet") -> Lakehouse:
@@ -111,11 +114,18 @@ class Lakehouse:
             fs.delete_own(self.spark, staging)
             raise
         rows = int(obs.get["rows"])
-        if fs.exists(self.spark, target):
-            fs.rename(self.spark, target, f"{target}.replaced-{tag}")
+        replaced = f"{target}.replaced-{tag}"
+        had_old = fs.exists(self.spark, target)
+        if had_old:
+            fs.rename(self.spark, target, replaced)
         else:
             fs.mkdirs(self.spark, target.rsplit("/", 1)[0])
         fs.rename(self.spark, staging, target)
+        if had_old and target in self._written_here:
+            # the replaced version was written by this run itself (e.g. the
+            # previous micro-batch of a stream), so it need not be kept
+            fs.delete_own(self.spark, replaced)
+        self._written_here.add(target)
         return rows
 
     def append(self, table: str, df: DataFrame) -> int:
