@@ -130,3 +130,12 @@ def test_top_routes_ties_do_not_depend_on_partitioning(spark, zones):
     b = G.top_routes(silver.repartition(3), 2).collect()
     # A->B and B->A each count twice (id 2 is listed twice), A->A once; the tie breaks by pickup zone
     assert a == b and [(r.pickup_zone, r.dropoff_zone, r.trips) for r in a] == [("A", "B", 2), ("B", "A", 2)]
+
+
+def test_scalar_and_violation_count(spark, zones):
+    from tripflow.operators.quality import scalar, violation_count
+
+    silver = _silver(spark, zones, [_trip(), _trip(fare_amount=30.0, total_amount=35.0)])
+    assert scalar(spark, "SELECT MAX(fare_amount) FROM {t}", t=silver) == 30.0
+    assert scalar(spark, "SELECT fare_amount FROM {t} WHERE fare_amount > 100", t=silver) is None
+    assert violation_count(silver, "fare_amount > 20 OR tip_amount IS NULL") == (2, 1)

@@ -68,6 +68,16 @@ def _limit(x: float) -> Fraction:
 
 
 # ---------------------------------------------------------------- measurements
+def scalar(spark: SparkSession, query: str, **tables: DataFrame):
+    """The first value of a SQL query over named DataFrames (``{name}`` in the query).
+
+    The building block of free-form checks, e.g.
+    ``scalar(spark, "SELECT COUNT(*) FROM {t} WHERE fare_amount < 0", t=silver)``.
+    """
+    row = spark.sql(query, **tables).first()
+    return None if row is None else row[0]
+
+
 def violation_count(df: DataFrame, condition: str | Column) -> tuple[int, int]:
     """(rows, rows where condition is TRUE) in one pass."""
     cond = F.expr(condition) if isinstance(condition, str) else condition

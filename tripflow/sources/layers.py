@@ -140,4 +140,9 @@ class Lakehouse:
         return int(obs.get["rows"])
 
     def count(self, table: str) -> int:
+        """Stored row count of a table."""
         return self.read(table).count()
+
+    def columns(self, table: str) -> list[str]:
+        """Column names of a stored table (read from file metadata, no scan)."""
+        return self.read(table).columns
