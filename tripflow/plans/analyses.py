@@ -412,7 +412,7 @@ def _silver_sql(select: str) -> str:
 _FOCUS = "pickup_borough = 'Manhattan'"
 
 DURATION_QUANTILES_SQL = _silver_sql(f"""
-SELECT congestion_era, MAX(n) AS trips,
+SELECT congestion_era, CAST(MAX(n) AS BIGINT) AS trips,
        MIN(trip_duration_min) FILTER (WHERE cum * 2 >= n) AS p50_minutes,
        MIN(trip_duration_min) FILTER (WHERE cum * 10 >= n * 9) AS p90_minutes
 FROM (
