@@ -8,10 +8,25 @@ import pytest
 
 from tripflow import entrypoints as E
 from tripflow.plans import analyses as A
+from tripflow.plans import checks as C
 from tripflow.plans import gold as G
 from tripflow.plans import profiles as P
+from tripflow.plans import reports as R
+from tripflow.plans import silver as SV
+from tripflow.sources import raw as RAW
 
 CASES = {
+    "raw_file_discovery": (E.raw_file_discovery, RAW.DISCOVERY_SQL),
+    "raw_trips_read": (E.raw_trips_read, RAW.RAW_FILE_SQL),
+    "profile_raw_files": (E.profile_raw_files, P.RAW_FILE_ROWS_SQL),
+    "silver_build": (E.silver_build, SV.SILVER_BUILD_SQL),
+    "silver_clean": (E.silver_clean, SV.SILVER_CLEAN_SQL),
+    "silver_time_features": (E.silver_time_features, SV.SILVER_TIME_FEATURES_SQL),
+    "silver_zone_enrich": (E.silver_zone_enrich, SV.SILVER_ZONE_ENRICH_SQL),
+    "violation_count": (E.violation_count, C.VIOLATION_COUNT_SQL),
+    "layer_count_verification": (E.layer_count_verification, C.LAYER_COUNTS_SQL),
+    "report_headline": (E.report_headline, R.HEADLINE_SQL),
+    "report_era_change": (E.report_era_change, R.ERA_CHANGE_SQL),
     "gold_congestion_impact": (E.gold_congestion_impact, G.CONGESTION_IMPACT_SQL),
     "gold_demand_by_hour": (E.gold_demand_by_hour, G.DEMAND_BY_HOUR_SQL),
     "gold_revenue_by_borough": (E.gold_revenue_by_borough, G.REVENUE_BY_BOROUGH_SQL),

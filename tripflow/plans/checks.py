@@ -143,3 +143,28 @@ def violation_report(df: DataFrame, condition: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(cond).alias("violations")).select(
         "rows", "violations", (F.col("violations") == 0).alias("passed")
     )
+
+
+def _bronze_sql(select: str) -> str:
+    from tripflow.plans.bronze import with_bronze
+
+    return with_bronze(select)
+
+
+# Check SQL for the default violation count and the layer counts without expectations.
+VIOLATION_COUNT_SQL = _bronze_sql("""
+SELECT COUNT(*) AS rows, COUNT(*) FILTER (WHERE fare_amount <= 0 OR total_amount <= 0) AS violations,
+       COUNT(*) FILTER (WHERE fare_amount <= 0 OR total_amount <= 0) = 0 AS passed
+FROM bronze""")
+
+
+def _layer_counts_sql() -> str:
+    from tripflow.plans.silver import with_silver
+
+    return with_silver("""
+SELECT 'bronze' AS layer, CAST(NULL AS BIGINT) AS expected_rows, (SELECT COUNT(*) FROM bronze) AS actual_rows, false AS matches
+UNION ALL
+SELECT 'silver', CAST(NULL AS BIGINT), (SELECT COUNT(*) FROM silver), false""")
+
+
+LAYER_COUNTS_SQL = _layer_counts_sql()

@@ -399,3 +399,13 @@ FROM (
 ) u, (SELECT COUNT(*) AS total FROM silver_valid) t
 WHERE location_id NOT IN (SELECT LocationID FROM taxi_zones WHERE LocationID IS NOT NULL)
 ORDER BY 1, 2""")
+
+RAW_FILE_ROWS_SQL = r"""
+SELECT f.file_name, COALESCE(c.rows, 0)::BIGINT AS rows
+FROM (SELECT file_name FROM raw_files WHERE regexp_full_match(file_name, '^yellow_tripdata_[^/]*\.parquet$')) f
+LEFT JOIN (
+    SELECT source_file, COUNT(*) AS rows FROM (
+        SELECT source_file FROM yellow_trips_legacy UNION ALL SELECT source_file FROM yellow_trips
+    ) GROUP BY 1
+) c ON f.file_name = c.source_file
+ORDER BY 1"""

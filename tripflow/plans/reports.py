@@ -59,3 +59,36 @@ def route_labels(top_routes: DataFrame) -> DataFrame:
         F.col("trips").alias("Trips"),
         F.col("avg_fare").alias("Avg fare ($)"),
     )
+
+
+def _impact_sql(select: str) -> str:
+    from tripflow.plans.gold import CONGESTION_IMPACT_SQL
+
+    return f"WITH impact AS ({CONGESTION_IMPACT_SQL.strip()})\n{select}"
+
+
+# Check SQL for the headline listing and the before/after change.
+HEADLINE_SQL = _impact_sql("""
+SELECT congestion_era, measure, value FROM (
+    SELECT congestion_era, 1 AS i, 'trips' AS measure, CAST(trips AS DOUBLE) AS value FROM impact
+    UNION ALL SELECT congestion_era, 2, 'avg_fare', avg_fare FROM impact
+    UNION ALL SELECT congestion_era, 3, 'avg_tip', avg_tip FROM impact
+    UNION ALL SELECT congestion_era, 4, 'avg_distance', avg_distance FROM impact
+    UNION ALL SELECT congestion_era, 5, 'avg_duration_min', avg_duration_min FROM impact
+    UNION ALL SELECT congestion_era, 6, 'avg_congestion_fee', avg_congestion_fee FROM impact
+) ORDER BY congestion_era, i""")
+
+
+def _change_sql() -> str:
+    from tripflow.functions import sqltext as sql
+
+    parts = []
+    for m, digits in CHANGE_MEASURES:
+        b = f"(SELECT CAST({m} AS DOUBLE) FROM impact WHERE congestion_era = 'before')"
+        a = f"(SELECT CAST({m} AS DOUBLE) FROM impact WHERE congestion_era = 'after')"
+        bu, au = sql.units(b, digits), sql.units(a, digits)
+        parts.append(f"SELECT '{m}' AS metric, {b} AS before, {a} AS after, {sql.ratio(f'{au} - {bu}', bu, 1, 2)} AS pct_change")
+    return _impact_sql("\nUNION ALL\n".join(parts))
+
+
+ERA_CHANGE_SQL = _change_sql()

@@ -113,3 +113,18 @@ def with_silver(select: str) -> str:
     from tripflow.plans.bronze import BRONZE_SQL
 
     return f"WITH {BRONZE_SQL},\n{SILVER_SQL}\n{select}"
+
+
+SILVER_BUILD_SQL = with_silver("SELECT * FROM silver")
+
+SILVER_CLEAN_SQL = with_silver("SELECT * FROM silver_valid")
+
+SILVER_TIME_FEATURES_SQL = with_silver("""
+SELECT pickup_datetime, CAST(hour(pickup_datetime) AS BIGINT) AS pickup_hour,
+       dayname(pickup_datetime) AS pickup_day_of_week,
+       CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS pickup_month,
+       CASE WHEN pickup_datetime >= TIMESTAMP '2025-01-01 00:00:00' THEN 'after' ELSE 'before' END AS congestion_era
+FROM silver_valid""")
+
+SILVER_ZONE_ENRICH_SQL = with_silver("""
+SELECT pickup_location_id, dropoff_location_id, pickup_zone, pickup_borough, dropoff_zone, dropoff_borough FROM silver""")

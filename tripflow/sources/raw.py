@@ -94,3 +94,14 @@ def read_raw_files(spark: SparkSession, folder: str, names: list[str], file_colu
 def file_schema(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[tuple[str, str]]:
     """(column name, Spark SQL type name) pairs of a raw frame, in order."""
     return [(f.name, f.dataType.simpleString()) for f in df.schema.fields if f.name not in exclude]
+
+
+# Check SQL: the files a default load takes, numbered in name order.
+DISCOVERY_SQL = r"""
+SELECT file_name, row_number() OVER (ORDER BY file_name) AS load_order, modified_at
+FROM raw_files WHERE regexp_full_match(file_name, '^yellow_tripdata_[^/]*\.parquet$')
+ORDER BY load_order"""
+
+# Check SQL: the default monthly file read as published.
+RAW_FILE_SQL = """
+SELECT * EXCLUDE (source_file) FROM yellow_trips_legacy WHERE source_file = 'yellow_tripdata_2024-12.parquet'"""
