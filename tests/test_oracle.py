@@ -16,6 +16,8 @@ from tripflow.plans import silver as SV
 from tripflow.sources import raw as RAW
 
 CASES = {
+    "gold_build": (E.gold_build, G.GOLD_COUNTS_SQL),
+    "layer_read": (E.layer_read, G.LAYER_VIEWS_SQL),
     "raw_file_discovery": (E.raw_file_discovery, RAW.DISCOVERY_SQL),
     "raw_trips_read": (E.raw_trips_read, RAW.RAW_FILE_SQL),
     "profile_raw_files": (E.profile_raw_files, P.RAW_FILE_ROWS_SQL),

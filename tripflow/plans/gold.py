@@ -237,3 +237,32 @@ SELECT pickup_zone, dropoff_zone, COUNT(*) AS trips, {sql.mean('fare_amount', 2)
 FROM silver WHERE pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL
 GROUP BY pickup_zone, dropoff_zone
 ORDER BY trips DESC, pickup_zone, dropoff_zone LIMIT 20""")
+
+_GOLD_SQL = {
+    "gold_congestion_impact": CONGESTION_IMPACT_SQL,
+    "gold_demand_by_hour": DEMAND_BY_HOUR_SQL,
+    "gold_revenue_by_borough": REVENUE_BY_BOROUGH_SQL,
+    "gold_top_routes": TOP_ROUTES_SQL,
+}
+
+# Check SQL: rows of each Gold table.
+GOLD_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM ({q.strip()})) AS rows" for name, q in _GOLD_SQL.items()
+)
+
+
+def _layer_views_sql() -> str:
+    from tripflow.plans.silver import with_silver
+
+    layers = with_silver(
+        "SELECT 'bronze' AS view_name, (SELECT COUNT(*) FROM bronze) AS row_count "
+        "UNION ALL SELECT 'silver', (SELECT COUNT(*) FROM silver)"
+    )
+    gold = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS view_name, (SELECT COUNT(*) FROM ({q.strip()})) AS row_count" for name, q in _GOLD_SQL.items()
+    )
+    return f"SELECT * FROM ({layers})\nUNION ALL\n{gold}"
+
+
+# Check SQL: rows of every stored layer table.
+LAYER_VIEWS_SQL = _layer_views_sql()
