@@ -72,7 +72,7 @@ def _stored_gold(spark: SparkSession, folder: str, name: str, settings: Settings
     """Compute one Gold table from raw rows, store it, and return the stored table."""
     src = sources(spark, folder)
     lake = Lakehouse.fresh(spark, settings.table_format)
-    G.write_gold(lake, name, G.gold_frames(silver_of(src, settings), settings)[name])
+    G.write_gold(lake, name, G.gold_frame(silver_of(src, settings), name, settings))
     return G.read_gold(lake, name)
 
 

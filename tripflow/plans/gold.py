@@ -94,13 +94,20 @@ def top_routes(silver: DataFrame, k: int = DEFAULT.top_routes) -> DataFrame:
     return top_k(routes, k, gold_order("gold_top_routes"))
 
 
-def gold_frames(silver: DataFrame, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
-    return {
-        "gold_congestion_impact": congestion_impact(silver, settings.focus_borough),
-        "gold_demand_by_hour": demand_by_hour(silver),
-        "gold_revenue_by_borough": revenue_by_borough(silver),
-        "gold_top_routes": top_routes(silver, settings.top_routes),
+def gold_frame(silver: DataFrame, name: str, settings: Settings = DEFAULT) -> DataFrame:
+    """One Gold table over Silver."""
+    builders = {
+        "gold_congestion_impact": lambda: congestion_impact(silver, settings.focus_borough),
+        "gold_demand_by_hour": lambda: demand_by_hour(silver),
+        "gold_revenue_by_borough": lambda: revenue_by_borough(silver),
+        "gold_top_routes": lambda: top_routes(silver, settings.top_routes),
     }
+    return builders[name]()
+
+
+def gold_frames(silver: DataFrame, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
+    """All four Gold tables over Silver."""
+    return {name: gold_frame(silver, name, settings) for name in GOLD_TABLES}
 
 
 def write_gold(lake: Lakehouse, name: str, df: DataFrame) -> int:
