@@ -22,7 +22,7 @@ from tripflow.operators.quality import (
     silver_checks,
 )
 from tripflow.plans.bronze import ingest_bronze
-from tripflow.plans.gold import GOLD_TABLES, build_gold, read_gold
+from tripflow.plans.gold import build_gold, read_gold
 from tripflow.plans.silver import build_silver
 from tripflow.settings import DEFAULT, Settings
 from tripflow.sources.layers import Lakehouse
@@ -32,16 +32,18 @@ def check_bronze(lake: Lakehouse, listing: DataFrame) -> list[CheckResult]:
     return bronze_checks(lake.read("bronze"), listing)
 
 
-def check_silver(lake: Lakehouse, settings: Settings = DEFAULT) -> list[CheckResult]:
-    return silver_checks(
-        lake.read("silver"), lake.count("bronze"), settings.max_removed_share, settings.max_unmatched_share
-    )
+def check_silver(lake: Lakehouse, settings: Settings = DEFAULT, bronze_rows: int | None = None) -> list[CheckResult]:
+    """The Silver checks; `bronze_rows` may pass a count already measured on stored Bronze."""
+    if bronze_rows is None:
+        bronze_rows = lake.count("bronze")
+    return silver_checks(lake.read("silver"), bronze_rows, settings.max_removed_share, settings.max_unmatched_share)
 
 
-def check_gold(lake: Lakehouse) -> list[CheckResult]:
-    return gold_checks(
-        read_gold(lake, "gold_demand_by_hour"), read_gold(lake, "gold_congestion_impact"), lake.count("silver")
-    )
+def check_gold(lake: Lakehouse, silver_rows: int | None = None) -> list[CheckResult]:
+    """The Gold checks; `silver_rows` may pass a count already measured on stored Silver."""
+    if silver_rows is None:
+        silver_rows = lake.count("silver")
+    return gold_checks(read_gold(lake, "gold_demand_by_hour"), read_gold(lake, "gold_congestion_impact"), silver_rows)
 
 
 def quality_report(lake: Lakehouse, listing: DataFrame, settings: Settings = DEFAULT) -> list[CheckResult]:
@@ -104,15 +106,17 @@ def gated_refresh(
 
     ingest_bronze(lake, raw_frames, file_column, ingested_at)
     b = check_bronze(lake, listing)
-    if not record("bronze", b, int(b[0].metrics["rows"])):
+    bronze_rows = int(b[0].metrics["rows"])  # measured on the stored table
+    if not record("bronze", b, bronze_rows):
         return out
     build_silver(lake, zones, settings)
-    s = check_silver(lake, settings)
-    if not record("silver", s, int(s[4].metrics["silver_rows"])):
+    s = check_silver(lake, settings, bronze_rows=bronze_rows)
+    silver_rows = int(s[4].metrics["silver_rows"])  # measured on the stored table
+    if not record("silver", s, silver_rows):
         return out
-    build_gold(lake, settings)
-    out.gold_rows = {name: lake.count(lake.gold_table(name)) for name in GOLD_TABLES}
-    record("gold", check_gold(lake), sum(out.gold_rows.values()))
+    # rows counted while each Gold table was written
+    out.gold_rows = build_gold(lake, settings)
+    record("gold", check_gold(lake, silver_rows=silver_rows), sum(out.gold_rows.values()))
     return out
 
 
