@@ -129,22 +129,38 @@ CUBE_MEASURES = (
     ("cbd_congestion_fee", 2),
     ("total_amount", 2),
 )
-CUBE_KEYS = ("pickup_borough", "pickup_zone", "dropoff_zone", "pickup_hour", "congestion_era")
+CUBE_KEYS = ("pickup_borough", "pickup_hour", "pickup_zone", "dropoff_zone", "congestion_era")
+# The grouping sets the four Gold tables are derived from.
+CUBE_SETS = {
+    "borough": ("pickup_borough", "congestion_era"),
+    "hour": ("pickup_hour", "congestion_era"),
+    "route": ("pickup_zone", "dropoff_zone"),
+}
 
 
-def gold_cube(silver: DataFrame) -> DataFrame:
-    """Silver summed once per (pickup borough, pickup zone, dropoff zone, hour, era).
+def cube_set_id(name: str) -> int:
+    """grouping_id() of a grouping set: one bit per key of CUBE_KEYS, set when the key is absent."""
+    present = CUBE_SETS[name]
+    n = len(CUBE_KEYS)
+    return sum(1 << (n - 1 - i) for i, k in enumerate(CUBE_KEYS) if k not in present)
 
-    Each measure keeps an exact integer sum of units and a count of non-NULL
-    values, so every Gold mean and total can be derived from the cube exactly.
-    Its size is bounded by zones x zones x 24 x 2, whatever the number of
-    trips, and it is combined map-side before the shuffle.
+
+def gold_cube(silver: DataFrame) -> DataFrame:
+    """Silver summed once, per borough and era, per hour and era, and per route.
+
+    One scan and one aggregation with three grouping sets: every task combines
+    its rows map-side into at most a few thousand groups per set, so the
+    shuffle stays small however many trips there are and however skewed the
+    zones are.  Each measure keeps an exact integer sum of units and a count
+    of non-NULL values, so every Gold mean and total is derived exactly.  The
+    result is bounded by boroughs x 2 + 48 + zones x zones rows.
     """
-    aggs = [F.count(F.lit(1)).alias("trips")]
+    aggs = [F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("trips")]
     for col, scale in CUBE_MEASURES:
         units = scaled_units(F.col(col), scale)
         aggs += [F.sum(units).alias(f"{col}__sum"), F.count(units).alias(f"{col}__n")]
-    return silver.groupBy(*CUBE_KEYS).agg(*aggs)
+    sets = [list(keys) for keys in CUBE_SETS.values()]
+    return silver.groupingSets(sets, *CUBE_KEYS).agg(*aggs)
 
 
 def _cube_mean(col: str, digits: int) -> Column:
@@ -155,8 +171,11 @@ def _cube_mean(col: str, digits: int) -> Column:
 def gold_frames_from_cube(cube: DataFrame, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
     """The four Gold tables from the cube; equal to ``gold_frames`` over the same Silver."""
     trips = F.sum("trips").cast("long").alias("trips")
+    by_borough = cube.filter(F.col("_set") == cube_set_id("borough"))
+    by_hour = cube.filter(F.col("_set") == cube_set_id("hour"))
+    by_route = cube.filter(F.col("_set") == cube_set_id("route"))
     impact = (
-        cube.filter(F.col("pickup_borough") == F.lit(settings.focus_borough))
+        by_borough.filter(F.col("pickup_borough") == F.lit(settings.focus_borough))
         .groupBy("congestion_era")
         .agg(
             trips,
@@ -169,12 +188,12 @@ def gold_frames_from_cube(cube: DataFrame, settings: Settings = DEFAULT) -> dict
         .orderBy(*gold_order("gold_congestion_impact"))
     )
     demand = (
-        cube.groupBy("pickup_hour", "congestion_era")
+        by_hour.groupBy("pickup_hour", "congestion_era")
         .agg(trips, _cube_mean("fare_amount", 2).alias("avg_fare"))
         .orderBy(*gold_order("gold_demand_by_hour"))
     )
     revenue = (
-        cube.filter(F.col("pickup_borough").isNotNull())
+        by_borough.filter(F.col("pickup_borough").isNotNull())
         .groupBy("pickup_borough", "congestion_era")
         .agg(
             trips,
@@ -184,7 +203,7 @@ def gold_frames_from_cube(cube: DataFrame, settings: Settings = DEFAULT) -> dict
         .orderBy(*gold_order("gold_revenue_by_borough"))
     )
     routes = (
-        cube.filter(F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull())
+        by_route.filter(F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull())
         .groupBy("pickup_zone", "dropoff_zone")
         .agg(trips, _cube_mean("fare_amount", 2).alias("avg_fare"))
     )
