@@ -36,3 +36,13 @@ def test_gold_aggregates_partially_before_the_shuffle(spark, data_dir):
     plan = G.top_routes(silver)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "partial_count" in plan or "partial_sum" in plan
+
+
+def test_gold_cube_is_one_scan_and_one_aggregation(spark, data_dir):
+    silver = E.silver_of(E.sources(spark, os.path.join(data_dir, "sf0.01")))
+    cube = G.gold_cube(silver)
+    formatted = _formatted(cube)
+    assert formatted.count("yellow_trips_legacy.parquet") == 1 and formatted.count("yellow_trips.parquet") == 1
+    plan = _plan(cube)
+    assert "Expand" in plan and "partial_count" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
