@@ -20,6 +20,7 @@ from tripflow import entrypoints
 
 
 def jobs() -> dict:
+    """Jobs runnable from the command line: functions of (spark, folder) in tripflow.entrypoints."""
     out = {}
     for name, fn in vars(entrypoints).items():
         if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != entrypoints.__name__:
@@ -31,6 +32,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job, and write or show its result."""
     parser = argparse.ArgumentParser(prog="tripflow", description="Run one tripflow job over a folder of source tables.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")

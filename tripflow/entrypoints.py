@@ -39,6 +39,7 @@ from tripflow.sources.tables import SourceTables
 
 
 def sources(spark: SparkSession, folder: str) -> SourceTables:
+    """The source tables held in `folder`."""
     return SourceTables(spark, folder)
 
 

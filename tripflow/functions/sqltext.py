@@ -11,6 +11,7 @@ from __future__ import annotations
 
 
 def units(col: str, scale: int = 2) -> str:
+    """SQL for the value as a BIGINT count of 10**-scale units; NULL when not a number."""
     if scale == 0:
         return f"TRY_CAST({col} AS BIGINT)"
     return f"TRY_CAST(ROUND({col} * {10**scale}) AS BIGINT)"
@@ -32,9 +33,11 @@ def ratio(num: str, den: str, digits: int, shift: int = 0) -> str:
 
 
 def mean(col: str, digits: int, scale: int = 2) -> str:
+    """SQL aggregate: exact mean of non-NULL values, rounded half away from zero to `digits`."""
     u = units(col, scale)
     return ratio(f"SUM({u})", f"COUNT({u})", digits, shift=-scale)
 
 
 def total(col: str, scale: int = 2) -> str:
+    """SQL aggregate: exact sum of non-NULL values as DOUBLE."""
     return f"(CAST(SUM({units(col, scale)}) AS DOUBLE) / {float(10**scale)})"

@@ -34,6 +34,8 @@ REPORT_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class CheckResult:
+    """One check's outcome: layer, name, pass flag, severity, whether it blocks, and named metrics."""
+
     layer: str
     check_name: str
     passed: bool
@@ -51,6 +53,7 @@ class CheckResult:
 
 
 def report(spark: SparkSession, results: list[CheckResult]) -> DataFrame:
+    """Check results as a report DataFrame, one row per check."""
     return spark.createDataFrame([r.row() for r in results], REPORT_SCHEMA)
 
 
@@ -107,6 +110,7 @@ def rule_conditions() -> dict[str, Column]:
 
 # ---------------------------------------------------------------- bronze
 def bronze_checks(bronze: DataFrame, listing: DataFrame, fee_files_pattern: str = "yellow_tripdata_2025-*.parquet") -> list[CheckResult]:
+    """bronze_not_empty and bronze_schema_evolved, from one aggregation over Bronze and the raw listing."""
     m = bronze.agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("_source_file").alias("files")
     ).first()
@@ -176,6 +180,7 @@ def silver_checks(silver: DataFrame, bronze_rows: int, max_removed_share: float
 
 # ---------------------------------------------------------------- gold
 def gold_checks(demand_by_hour: DataFrame, congestion_impact: DataFrame, silver_rows: int) -> list[CheckResult]:
+    """Hourly demand adds up to Silver's rows; the headline table has both eras.  Neither blocks."""
     gold_trips = demand_by_hour.agg(F.coalesce(F.sum("trips"), F.lit(0)).alias("t")).first()["t"]
     eras = congestion_impact.agg(F.count_distinct("congestion_era").alias("e")).first()["e"]
     return [

@@ -35,6 +35,7 @@ def widen(a: T.DataType, b: T.DataType, name: str = "?") -> T.DataType:
 
 
 def mergeable(a: T.DataType, b: T.DataType) -> bool:
+    """True when two types of one column merge without changing values."""
     try:
         widen(a, b)
         return True

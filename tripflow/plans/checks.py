@@ -29,6 +29,7 @@ from tripflow.sources.layers import Lakehouse
 
 
 def check_bronze(lake: Lakehouse, listing: DataFrame) -> list[CheckResult]:
+    """The Bronze checks on stored Bronze and the raw folder's listing."""
     return bronze_checks(lake.read("bronze"), listing)
 
 

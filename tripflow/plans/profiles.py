@@ -125,10 +125,12 @@ def raw_schema_check(spark: SparkSession, schemas: dict[str, list[tuple[str, str
 
 # ---------------------------------------------------------------- bronze
 def rows_per_file(bronze: DataFrame) -> DataFrame:
+    """Bronze rows per source file."""
     return bronze.groupBy("_source_file").agg(F.count(F.lit(1)).alias("n")).orderBy("_source_file")
 
 
 def nulls_per_file(bronze: DataFrame, column: str = "cbd_congestion_fee") -> DataFrame:
+    """Per source file, rows with and without a value in `column` (the fee by default)."""
     c = F.col(column) if column in bronze.columns else F.lit(None)
     return (
         bronze.groupBy("_source_file")
@@ -242,6 +244,7 @@ def duplicate_trip_report(bronze: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- silver
 def trips_by_era(silver: DataFrame) -> DataFrame:
+    """Silver rows per fee era."""
     return silver.groupBy("congestion_era").agg(F.count(F.lit(1)).alias("trips")).orderBy("congestion_era")
 
 
@@ -252,6 +255,7 @@ def top_boroughs(silver: DataFrame, k: int = 5) -> DataFrame:
 
 
 def fee_by_era(silver: DataFrame) -> DataFrame:
+    """Exact mean fee per era, rounded to 3 decimals."""
     return (
         silver.groupBy("congestion_era")
         .agg(exact_mean(F.col("cbd_congestion_fee"), 3).alias("avg_fee"))
@@ -260,6 +264,7 @@ def fee_by_era(silver: DataFrame) -> DataFrame:
 
 
 def overall(silver: DataFrame) -> DataFrame:
+    """Exact mean fare and distance over all of Silver, one row."""
     return silver.agg(
         exact_mean(F.col("fare_amount"), 2).alias("avg_fare"),
         exact_mean(F.col("trip_distance"), 2).alias("avg_distance"),

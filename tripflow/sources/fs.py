@@ -18,14 +18,17 @@ def _jvm_path(spark: SparkSession, path: str):
 
 
 def filesystem(spark: SparkSession, path: str):
+    """The Hadoop FileSystem that holds `path`."""
     return _jvm_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when `path` exists."""
     return bool(filesystem(spark, path).exists(_jvm_path(spark, path)))
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename `src` to `dst`; raises OSError when the file system refuses."""
     fs = filesystem(spark, src)
     if not fs.rename(_jvm_path(spark, src), _jvm_path(spark, dst)):
         raise OSError(f"could not rename {src} to {dst}")
@@ -40,6 +43,7 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:
+    """Create `path` and missing parents."""
     filesystem(spark, path).mkdirs(_jvm_path(spark, path))
 
 
@@ -64,6 +68,7 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
 
 
 def part_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """Data files directly in `folder` with the given suffix, in name order."""
     fs = filesystem(spark, folder)
     return sorted(
         st.getPath().toString()

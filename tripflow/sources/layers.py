@@ -29,6 +29,8 @@ LINEAGE = ("_ingested_at", "_source_file")
 
 
 class Lakehouse:
+    """Stored layer tables under one root folder."""
+
     def __init__(self, spark: SparkSession, root: str, table_format: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -22,6 +22,8 @@ FILE_COLUMN = "source_file"
 
 @dataclass(frozen=True)
 class SourceTables:
+    """The source tables of one folder, read as DataFrames."""
+
     spark: SparkSession
     folder: str
 
