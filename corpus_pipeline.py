@@ -22,7 +22,8 @@ def good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that repeat earlier ones; those that held nothing else go."""
     cleaned = line_dedup.drop_repeated_runs(docs)
-    return cleaned.where((F.col(cleaned.columns[-1]) == 0) | F.col("text").rlike("\\S")).select(*docs.columns)
+    left = cleaned.where((F.col(cleaned.columns[-1]) == 0) | F.col("text").rlike("\\S")).select(*docs.columns)
+    return left.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
