@@ -97,3 +97,11 @@ def test_calendar_features_before_1970(spark):
     df = _ntz(spark, [("1969-12-31 23:59:59.5", "1969-12-28 05:00:00")])
     r = df.select(pickup_hour(F.col("a")), day_name(F.col("a")), pickup_hour(F.col("b")), day_name(F.col("b"))).first()
     assert tuple(r) == (23, "Wednesday", 5, "Sunday")
+
+
+def test_ratios_round_exactly_near_ties(spark):
+    from tripflow.functions.numeric import round_ratio
+
+    cases = [(1_000_000, 2_000_001, 0.0), (1, 2, 1.0), (-1, 2, -1.0), (-1_000_000, 2_000_001, 0.0), (7, 2, 4.0), (5, 0, None), (None, 3, None)]
+    df = spark.createDataFrame([(n, d) for n, d, _ in cases], "n long, d long")
+    assert [r[0] for r in df.select(round_ratio(df.n, df.d, 0)).collect()] == [w for _, _, w in cases]

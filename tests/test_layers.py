@@ -110,3 +110,21 @@ def test_replacing_own_version_leaves_no_backup(spark, scratch):
     second.overwrite("t", spark.range(7))
     assert len([n for n in os.listdir(root) if n.startswith("t.replaced-")]) == 1
     assert second.count("t") == 7
+
+
+def test_failed_publication_keeps_the_old_table(spark, scratch, monkeypatch):
+    from tripflow.sources import fs
+
+    lake = Lakehouse(spark, os.path.join(scratch, "lake"))
+    lake.overwrite("t", spark.range(3))
+    rename = fs.rename
+
+    def failing(spark, src, dst):
+        if ".staging-" in src:
+            raise OSError("refused")
+        rename(spark, src, dst)
+
+    monkeypatch.setattr(fs, "rename", failing)
+    with pytest.raises(OSError):
+        lake.overwrite("t", spark.range(5))
+    assert lake.count("t") == 3 and os.listdir(os.path.join(scratch, "lake")) == ["t"]

@@ -1,9 +1,9 @@
-"""Streaming Bronze and Silver on the ten-trip scenario's files: exactly once per file, restarts included."""
+"""Streaming Bronze and Silver on small made-up files: exactly once per file, restarts included."""
 
 import os
 import shutil
 
-from tests.scenario import write_raw_folder
+from tests.scenario import ROWS, write_raw_folder
 from tripflow.plans.bronze import bronze_frame, raw_folder_frames
 from tripflow.plans.silver import silver_frame
 from tripflow.sources.zones import read_zone_csv
@@ -23,12 +23,14 @@ def test_files_load_once_across_restarts_and_replays(spark, scratch):
     names = sorted(n for n in os.listdir(raw) if n.endswith(".parquet"))
     for name in names:  # files arrive one at a time; the stream restarts after each
         shutil.copy(os.path.join(raw, name), os.path.join(landing, name))
+        if name == names[-1]:  # the last to arrive has an old modification time
+            os.utime(os.path.join(landing, name), (1_600_000_000, 1_600_000_000))
         B.start_bronze_stream(spark, landing, bronze_dir, os.path.join(scratch, "ck")).awaitTermination()
     # a replay from a lost checkpoint sees every file again and must not load any twice
     B.start_bronze_stream(spark, landing, bronze_dir, os.path.join(scratch, "ck-lost")).awaitTermination()
     streamed = B.read_stream_bronze(spark, bronze_dir)
     batch = bronze_frame(raw_folder_frames(spark, raw, "yellow_tripdata_*.parquet"))
-    assert streamed.count() == 10
+    assert streamed.count() == ROWS
     cols = [c for c in batch.columns if c != "_ingested_at"]
     assert _same(streamed.select(*cols), batch.select(*cols))
     # columns the declared schema has but these files lack read NULL
@@ -67,3 +69,28 @@ def test_hourly_windows_close_after_the_allowance_and_drop_later_rows(spark, scr
     got = {(r.window_start.hour, r.trips) for r in spark.read.parquet(out).collect()}
     assert (10, 2) in got and (11, 2) in got and (12, 1) in got
     assert all(h != 7 for h, _ in got)
+
+
+def test_future_stamped_pickups_do_not_close_windows(spark, scratch):
+    from datetime import datetime
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyspark.sql import types as T
+
+    src = os.path.join(scratch, "stamped")
+    os.makedirs(src)
+    # made-up pickups: the first file's clock error of 2026 must not make the second file late
+    files = {"2025-01": [datetime(2025, 1, 6, 10), datetime(2026, 6, 2, 9)], "2025-02": [datetime(2025, 2, 3, 8), datetime(2025, 2, 3, 20)], "2025-03": [datetime(2025, 3, 1, 1)]}
+    for i, (month, pickups) in enumerate(files.items()):
+        path = os.path.join(src, f"{month}.parquet")
+        names = [f"yellow_tripdata_{month}.parquet"] * len(pickups)
+        pq.write_table(pa.table({"pickup_datetime": pa.array(pickups, pa.timestamp("us")), "_source_file": names}), path)
+        os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+    schema = T.StructType([T.StructField("pickup_datetime", T.TimestampNTZType()), T.StructField("_source_file", T.StringType())])
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    out = os.path.join(scratch, "windows")
+    S.start_pickups_per_hour(rows, out, os.path.join(scratch, "ck")).awaitTermination()
+    got = {(r.window_start, r.trips) for r in spark.read.parquet(out).collect()}
+    assert got == {(datetime(2025, 1, 6, 10), 1), (datetime(2025, 2, 3, 8), 1), (datetime(2025, 2, 3, 20), 1)}
+    assert [tuple(r) for r in S.future_pickups(spark.read.schema(schema).parquet(src)).collect()] == [("yellow_tripdata_2025-01.parquet", 1)]

@@ -5,7 +5,8 @@
 
 JOB is a job of ``tripflow.entrypoints`` (see ``--list``), FOLDER the folder
 of source tables.  With ``--out`` the result is written as Parquet there
-(replacing it); otherwise the first N rows are shown.  The session comes from
+(replacing it); otherwise the first N rows are shown.  A gated refresh that a
+check stopped exits with an error.  The session comes from
 the environment (``spark-submit`` settings or ``SparkSession.builder``).
 """
 
@@ -38,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", nargs="?")
     parser.add_argument("--out", help="write the result as Parquet to this path")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    parser.add_argument("--root", help="use the stored lakehouse at this path instead of building a fresh one")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -50,11 +52,16 @@ def main(argv: list[str] | None = None) -> None:
     if not args.folder:
         parser.error("FOLDER is required")
     spark = SparkSession.builder.appName(f"tripflow-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.folder)
+    job = available[args.job]
+    if args.root and "root" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} takes no --root")
+    result = job(spark, args.folder, **({"root": args.root} if args.root else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if args.job.startswith("gated_refresh") and not result.where("blocking AND NOT passed").isEmpty():
+        raise SystemExit(f"{args.job}: a blocking check failed; the run stopped there")
 
 
 if __name__ == "__main__":

@@ -44,8 +44,9 @@ def sources(spark: SparkSession, folder: str) -> SourceTables:
 
 
 def raw_frames_of(src: SourceTables, settings: Settings = DEFAULT) -> list[DataFrame]:
-    """Trip rows of the files a load discovers in the listing."""
-    return src.raw_frames(discovered_names(src.listing(), settings.raw_pattern))
+    """All trip rows; raises when the listing has no file that a load takes."""
+    discovered_names(src.listing(), settings.raw_pattern)
+    return src.raw_frames()
 
 
 def bronze_of(src: SourceTables, settings: Settings = DEFAULT, ingested_at: str | None = None) -> DataFrame:
@@ -69,6 +70,11 @@ def built_lakehouse(spark: SparkSession, folder: str, settings: Settings = DEFAU
     return lake
 
 
+def lakehouse_of(spark: SparkSession, folder: str, root: str | None, gold: bool = True) -> Lakehouse:
+    """The stored lakehouse at `root`, or a fresh one built from the source tables when none is given."""
+    return Lakehouse(spark, root) if root else built_lakehouse(spark, folder, gold=gold)
+
+
 def _stored_gold(spark: SparkSession, folder: str, name: str, settings: Settings = DEFAULT) -> DataFrame:
     """Compute one Gold table from raw rows, store it, and return the stored table."""
     src = sources(spark, folder)
@@ -372,23 +378,23 @@ def profile_overall(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 
-def checks_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """The two Bronze checks on a freshly stored Bronze."""
+def checks_bronze(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The two Bronze checks on the lakehouse at `root`, or on a freshly stored Bronze."""
     src = sources(spark, folder)
-    lake = Lakehouse.fresh(spark)
-    ingest_bronze(lake, raw_frames_of(src))
+    lake = Lakehouse(spark, root) if root else Lakehouse.fresh(spark)
+    if not root:
+        ingest_bronze(lake, raw_frames_of(src))
     return report(spark, C.check_bronze(lake, src.listing()))
 
 
-def checks_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """The six Silver checks on freshly stored Silver and Bronze."""
-    lake = built_lakehouse(spark, folder, gold=False)
-    return report(spark, C.check_silver(lake))
+def checks_silver(spark: SparkSession, folder: str, root: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """The six Silver checks on the lakehouse at `root`, or on freshly stored Silver and Bronze."""
+    return report(spark, C.check_silver(lakehouse_of(spark, folder, root, gold=False), settings))
 
 
-def checks_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """The two Gold checks on freshly stored Gold and Silver."""
-    return report(spark, C.check_gold(built_lakehouse(spark, folder)))
+def checks_gold(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The two Gold checks on the lakehouse at `root`, or on freshly stored Gold and Silver."""
+    return report(spark, C.check_gold(lakehouse_of(spark, folder, root)))
 
 
 def checks_silver_dirty(spark: SparkSession, folder: str) -> DataFrame:
@@ -396,17 +402,20 @@ def checks_silver_dirty(spark: SparkSession, folder: str) -> DataFrame:
     return report(spark, silver_rule_checks(unfiltered_silver_shape(bronze_of(sources(spark, folder)))))
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All ten checks on freshly stored Bronze, Silver and Gold; blocks nothing."""
+def quality_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """All ten checks on the lakehouse at `root`, or on freshly stored layers; blocks nothing."""
     src = sources(spark, folder)
-    lake = built_lakehouse(spark, folder)
+    lake = lakehouse_of(spark, folder, root)
     return report(spark, C.quality_report(lake, src.listing()))
 
 
-def gated_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze, Silver and Gold written in order, each checked, stopping on a blocking failure."""
+def gated_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bronze, Silver and Gold written in order, each checked, stopping on a blocking failure.
+
+    Refreshes the lakehouse at `root`, or a fresh one.
+    """
     src = sources(spark, folder)
-    lake = Lakehouse.fresh(spark)
+    lake = Lakehouse(spark, root) if root else Lakehouse.fresh(spark)
     outcome = C.gated_refresh(lake, raw_frames_of(src), src.zones(), src.listing())
     return outcome.report(spark)
 

@@ -17,9 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Precision used for exact integer quotients: 22 integer digits leave 16
-# fractional digits, enough to tell any quotient of counts below 10**12 from a
-# rounding tie.
+# Whole numbers of any realistic count or sum of units.
 _NUM = "decimal(22,0)"
 _DEN = "decimal(20,0)"
 
@@ -45,8 +43,10 @@ def round_ratio(num: Column, den: Column, digits: int, shift: int = 0) -> Column
         n = n * F.lit(10**exp).cast(_NUM)
     else:
         d = d * F.lit(10 ** (-exp)).cast(_DEN)
-    q = F.when(d != 0, n / d)
-    return F.round(q, 0).cast("double") / F.lit(float(10**digits))
+    rest = n % d  # the quotient of what is left is whole, so nothing is lost to the decimal scale
+    away = F.when(F.abs(rest) * 2 >= F.abs(d), F.signum(n) * F.signum(d)).otherwise(0.0)
+    q = F.when(d != 0, ((n - rest) / d).cast("double") + away)
+    return q / F.lit(float(10**digits))
 
 
 def exact_mean(x: Column, digits: int, scale: int = 2) -> Column:

@@ -352,10 +352,12 @@ def counterfactual_demand_forecast(silver: DataFrame, focus_borough: str = DEFAU
     day is the slot's before-fee trips divided by the number of before-fee days
     of that weekday.  The forecast for the after-fee period multiplies it by the
     number of after-fee days of that weekday, and is compared with the actual
-    after-fee trips.  Days are the calendar dates that have any focus pickup.
+    after-fee trips.  Days are the dates with focus pickups in the
+    month that the trip's file covers, so that a stray clock value adds no day.
     """
     focus = _focus(silver, focus_borough).select(
-        "congestion_era", "pickup_day_of_week", "pickup_hour", F.to_date("pickup_datetime").alias("d")
+        "congestion_era", "pickup_day_of_week", "pickup_hour", F.to_date("pickup_datetime").alias("d"),
+        (F.date_format("pickup_datetime", "yyyy-MM") == F.regexp_extract("_source_file", r"(\d{4}-\d{2})", 1)).alias("in_month"),
     )
     era = F.col("congestion_era")
     slots = focus.groupBy("pickup_day_of_week", "pickup_hour").agg(
@@ -363,7 +365,7 @@ def counterfactual_demand_forecast(silver: DataFrame, focus_borough: str = DEFAU
         F.count_if(era == "after").alias("actual_trips"),
     )
     days = (
-        focus.select("pickup_day_of_week", "congestion_era", "d")
+        focus.where("in_month").select("pickup_day_of_week", "congestion_era", "d")
         .distinct()
         .groupBy("pickup_day_of_week")
         .agg(F.count_if(era == "before").alias("before_days"), F.count_if(era == "after").alias("after_days"))
@@ -394,12 +396,13 @@ def approx_top_routes(silver: DataFrame, report_share: float = 0.0015, error_sha
     the defaults every route above 0.2% of trips appears, none below 0.1% does,
     and each estimate is within 0.05% of trips of the true count.
     """
-    from tripflow.operators.sketches import heavy_hitters
-
-    hits = heavy_hitters(
-        silver, ["pickup_location_id", "dropoff_location_id"], report_share, error_share, est_col="est_trips"
-    )
-    return hits.orderBy(F.col("est_trips").desc(), "pickup_location_id", "dropoff_location_id")
+    route = F.struct("pickup_location_id", "dropoff_location_id")
+    tracked = min(1_000_000, int(8 / error_share))
+    top = F.call_function("approx_top_k", F.to_json(route), F.lit(int(1 / report_share) + 1), F.lit(tracked))
+    found = silver.agg(top.alias("top"), F.count("*").alias("trips"))
+    counts = found.select("trips", F.inline("top")).where(F.col("count") >= F.col("trips") * F.lit(report_share))
+    routes = counts.select(F.from_json("item", "pickup_location_id long, dropoff_location_id long").alias("r"), F.col("count").alias("est_trips"))
+    return routes.select("r.*", "est_trips").orderBy(F.desc("est_trips"), "pickup_location_id", "dropoff_location_id")
 
 
 # ---------------------------------------------------------------- check SQL

@@ -97,7 +97,8 @@ class Lakehouse:
         """Replace a table's data and schema; returns rows written.
 
         The rows are counted while they are written (no second pass).  On a
-        failed write the staging folder is removed and the old table is kept.
+        failed write or publication the staging folder is removed and the old
+        table is kept.
         `single_file` is for bounded results such as Gold tables.
         """
         target = self.path(table)
@@ -122,7 +123,13 @@ class Lakehouse:
             fs.rename(self.spark, target, replaced)
         else:
             fs.mkdirs(self.spark, target.rsplit("/", 1)[0])
-        fs.rename(self.spark, staging, target)
+        try:
+            fs.rename(self.spark, staging, target)
+        except Exception:
+            if had_old:
+                fs.rename(self.spark, replaced, target)
+            fs.delete_own(self.spark, staging)
+            raise
         if had_old and target in self._written_here:
             # the replaced version was written by this run itself (e.g. the
             # previous micro-batch of a stream), so it need not be kept

@@ -52,6 +52,9 @@ BRONZE_SCHEMA = T.StructType(
     + [T.StructField("_ingested_at", T.TimestampNTZType()), T.StructField("_source_file", T.StringType())]
 )
 
+# A file loads however much older it is than the newest one seen; by default a week is too old.
+ANY_AGE = "36500d"
+
 _ARRIVALS = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -69,6 +72,7 @@ def file_arrivals(spark: SparkSession, landing_dir: str, pattern: str, files_per
         .schema(_ARRIVALS)
         .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .load(landing_dir)
         .select("path")
     )
@@ -137,4 +141,4 @@ def read_stream_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def bronze_as_stream(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Stream of the rows of files published to Bronze, whether by a stream or a batch load."""
-    return spark.readStream.schema(BRONZE_SCHEMA).parquet(bronze_dir)
+    return spark.readStream.schema(BRONZE_SCHEMA).option("maxFileAge", ANY_AGE).parquet(bronze_dir)

@@ -9,7 +9,7 @@ micro-batch, so a replayed batch rewrites the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -91,6 +91,21 @@ def start_file_checks_stream(
     return _trigger(writer.option("checkpointLocation", checkpoint_dir), available_now).start()
 
 
+def beyond_file_month() -> Column:
+    """Whether a pickup lies after the month that its file covers, which only a wrong clock can cause.
+
+    The month is the yyyy-mm in `_source_file`; without one, no pickup does.
+    """
+    month = F.regexp_extract("_source_file", r"(\d{4}-\d{2})", 1)
+    after = F.add_months(F.try_to_date(F.concat(month, F.lit("-01"))), 1)
+    return F.coalesce(F.col("pickup_datetime") >= after, F.lit(False))
+
+
+def future_pickups(silver_rows: DataFrame) -> DataFrame:
+    """Trips per file that the hourly windows leave out because they lie beyond the file's month."""
+    return silver_rows.where(beyond_file_month()).groupBy("_source_file").agg(F.count(F.lit(1)).alias("trips"))
+
+
 def start_pickups_per_hour(
     silver_rows: DataFrame,
     out_dir: str,
@@ -105,8 +120,11 @@ def start_pickups_per_hour(
     behind the watermark of the previous micro-batch is dropped.  (Spark
     applies the drop one micro-batch after the watermark moves, so a row only
     slightly behind the newest watermark may still count in a window that is
-    still open.)
+    still open.)  Pickups beyond their file's month would close every window up
+    to their wrong time, so they are left out; future_pickups() counts them.
     """
+    if "_source_file" in silver_rows.columns:
+        silver_rows = silver_rows.where(~beyond_file_month())
     events = silver_rows.select(
         utc_instant(F.col("pickup_datetime")).alias("_event"), hour_start(F.col("pickup_datetime")).alias("window_start")
     )
