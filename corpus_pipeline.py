@@ -42,8 +42,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, with the text that they decode to."""
-    encoded = bpe.encode_documents(docs, jobs.vocabulary_path())
-    return bpe.decode_documents(encoded, jobs.vocabulary_path()).toDF("doc_id", "n_tokens", "token_ids", "text")
+    return bpe.encode_documents(docs, jobs.vocabulary_path(), decoded=True).toDF("doc_id", "n_tokens", "token_ids", "text")
 
 
 STAGES = [

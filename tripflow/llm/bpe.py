@@ -28,7 +28,7 @@ CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Contractions, letters, numbers and symbols within a chunk.
 PIECES = regex.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?\\p{{L}}+| ?\\p{{N}}+| ?[^{SPACE}\\p{{L}}\\p{{N}}]+|[{SPACE}]+")
 #: A worker remembers the ids of so many chunks, and of as many that it met before those.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -115,22 +115,27 @@ def tokenizer(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text", decoded: bool = False
+) -> DataFrame:
     """One row (id, n_tokens, token_ids) per row of docs, for its whole text.
 
     vocabulary is the path of the JSON file on every executor. token_ids holds
-    little-endian unsigned 32-bit integers. A null text counts as empty and has
-    no tokens; repeated rows give repeated results; other columns are ignored.
+    little-endian unsigned 32-bit integers. With `decoded`, a column of that
+    name has the text that these ids decode to. A null text counts as empty and
+    has no tokens; repeated rows give repeated results; other columns are ignored.
     """
 
     def task(batches: Iterator[dict]) -> Iterable[dict]:
         bpe = tokenizer(vocabulary)
         for rows in batches:
             ids = [bpe.encode(t or "") for t in rows["text"]]
-            yield {"id": rows["id"], "n_tokens": [len(x) // 4 for x in ids], "token_ids": ids}
+            back = {"decoded": [bpe.decode(x) for x in ids]} if decoded else {}
+            yield {"id": rows["id"], "n_tokens": [len(x) // 4 for x in ids], "token_ids": ids} | back
 
     kind = docs.select(quoted(id_column)).dtypes[0][1]
-    return map_rows(docs.select(quoted(id_column).alias("id"), quoted(text_column).alias("text")), task, f"id {kind}, n_tokens bigint, token_ids binary")
+    schema = f"id {kind}, n_tokens bigint, token_ids binary" + ", decoded string" * decoded
+    return map_rows(docs.select(quoted(id_column).alias("id"), quoted(text_column).alias("text")), task, schema, rows_per_batch=500)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:

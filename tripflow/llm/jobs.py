@@ -23,8 +23,8 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of the text decoded from them."""
-    encoded = bpe.encode_documents(read_table(spark, folder, "documents"), vocabulary_path())
-    return bpe.decode_documents(encoded, vocabulary_path()).select(
+    encoded = bpe.encode_documents(read_table(spark, folder, "documents"), vocabulary_path(), decoded=True)
+    return encoded.select(
         F.col("id").alias("doc_id"), "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
