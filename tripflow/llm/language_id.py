@@ -98,7 +98,8 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
     """Learn from all rows with a text and a language.
 
     Document frequencies come from every row. Centroids come from about
-    sample_per_language rows of each language, drawn by a hash of the text.
+    sample_per_language rows of each language, drawn by a hash of the text;
+    copies count once.
     """
     rows = labelled.select(quoted(text_column).alias("text"), quoted(language_column).cast("string").alias("lang")).where("text is not null and lang is not null")
 
@@ -116,9 +117,13 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
     counts[spread.iloc[:, 0] + 1] = spread.iloc[:, 1]
     idf = np.log((1 + counts[0]) / (1 + counts[1:])) + 1
 
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("rows_of_language"))
+    # as few rows as the model has languages; the draw then happens where the texts are read
+    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if not sizes:
+        return LanguageModel(idf, [], np.zeros((0, CELLS), np.float32), np.zeros(0))
+    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, sample_per_language / n)))[F.col("lang")]
     draw = F.xxhash64(F.lit("sample"), "text") / 2.0**64 + 0.5
-    sample = rows.join(sizes, "lang").where(draw * F.col("rows_of_language") < sample_per_language).select("lang", "text")
+    sample = rows.where(draw < share).select("lang", "text").distinct()
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         found = [c for t in sorted(group["text"]) if (c := gram_counts(t)) is not None]

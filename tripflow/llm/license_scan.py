@@ -108,7 +108,7 @@ def fit(docs: DataFrame, text_column: str = "text", background: int = 3000, seed
     """
     texts = docs.select(quoted(text_column).alias("text")).where("text is not null")
     draw = F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5
-    drawn = texts.where(draw * texts.count() < background)
+    drawn = texts.where(draw * texts.count() < background).distinct()
 
     def stretch(batches: Iterator[dict]) -> Iterable[dict]:
         for rows in batches:

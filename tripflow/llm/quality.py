@@ -168,7 +168,7 @@ def fit(docs: DataFrame, text_column: str = "text", sample_rows: int = 4000) ->
     """Learn from the texts alone; no label is read.
 
     The labellers vote on every text. The scorer learns from about sample_rows
-    of them, half drawn from texts with a bad vote, by a hash of the text.
+    of them, half drawn from texts with a bad vote, by a hash of the text; copies count once.
     """
     texts = docs.select(quoted(text_column).alias("text")).where("text is not null")
 
@@ -184,7 +184,7 @@ def fit(docs: DataFrame, text_column: str = "text", sample_rows: int = 4000) ->
     bad_votes = sum(n for v, n in counts.items() if BAD in v)
     chance = {bad: sample_rows / 2 / max(1, bad_votes if bad else sum(counts.values()) - bad_votes) for bad in (True, False)}
     draw = F.xxhash64(F.lit("sample"), "text") / 2.0**64 + 0.5
-    drawn = texts.withColumn("draw", draw).where(F.col("draw") < min(1.0, max(chance.values())))
+    drawn = texts.withColumn("draw", draw).where(F.col("draw") < min(1.0, max(chance.values()))).distinct()
 
     def learn_from(batches: Iterator[dict]) -> Iterable[dict]:
         for rows in batches:
