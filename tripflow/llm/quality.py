@@ -184,14 +184,14 @@ def fit(docs: DataFrame, text_column: str = "text", sample_rows: int = 4000) ->
     bad_votes = sum(n for v, n in counts.items() if BAD in v)
     chance = {bad: sample_rows / 2 / max(1, bad_votes if bad else sum(counts.values()) - bad_votes) for bad in (True, False)}
     draw = F.xxhash64(F.lit("sample"), "text") / 2.0**64 + 0.5
-    drawn = texts.withColumn("draw", draw).where(F.col("draw") < min(1.0, max(chance.values()))).distinct()
+    drawn = texts.withColumn("draw", draw).where(F.col("draw") < min(1.0, max(chance.values())))
 
     def learn_from(batches: Iterator[dict]) -> Iterable[dict]:
         for rows in batches:
             cast = [(t, v) for t, d in zip(rows["text"], rows["draw"]) if d < chance[BAD in (v := vote(t))]]
             yield {"x": [features(*look(t)).tobytes() for t, _ in cast], "y": [good[v] for _, v in cast]}
 
-    sample = sorted(map_rows(drawn, learn_from, "x binary, y double").collect())
+    sample = sorted(map_rows(drawn, learn_from, "x binary, y double").distinct().collect())
     x = np.array([np.frombuffer(r.x, np.float32) for r in sample]).reshape(-1, CELLS)
     weights, bias = regress(x, np.array([r.y for r in sample]))
     # the sample holds as many bad texts as good ones; the corpus doesn't
