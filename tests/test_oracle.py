@@ -12,6 +12,7 @@ from tripflow.plans import checks as C
 from tripflow.plans import gold as G
 from tripflow.plans import profiles as P
 from tripflow.plans import reports as R
+from tripflow.plans import revisions as V
 from tripflow.plans import silver as SV
 from tripflow.sources import raw as RAW
 
@@ -36,6 +37,7 @@ CASES = {
     "profile_rows_per_file": (E.profile_rows_per_file, P.ROWS_PER_FILE_SQL),
     "profile_nulls_per_file": (E.profile_nulls_per_file, P.NULLS_PER_FILE_SQL),
     "file_reconciliation": (E.file_reconciliation, P.FILE_RECONCILIATION_SQL),
+    "file_count_drift": (E.file_count_drift, V.FILE_COUNT_DRIFT_SQL),
     "late_rows_by_file": (E.late_rows_by_file, P.LATE_ROWS_SQL),
     "duplicate_trip_report": (E.duplicate_trip_report, P.DUPLICATE_TRIPS_SQL),
     "profile_trips_by_era": (E.profile_trips_by_era, P.TRIPS_BY_ERA_SQL),
@@ -66,7 +68,7 @@ CASES = {
 def tables(request, data_dir):
     folder = os.path.join(data_dir, request.param)
     con = duckdb.connect()
-    for t in ("yellow_trips", "yellow_trips_legacy", "taxi_zones", "raw_files"):
+    for t in ("yellow_trips", "yellow_trips_legacy", "taxi_zones", "raw_files", "bronze_previous"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return folder, con
 

@@ -27,7 +27,7 @@ def jobs() -> dict:
         if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != entrypoints.__name__:
             continue
         params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "folder"] and name not in {"sources", "built_lakehouse"}:
+        if params[:2] == ["spark", "folder"] and name not in {"sources", "built_lakehouse", "lakehouse_of", "previous_lakehouse"}:
             out[name] = fn
     return dict(sorted(out.items()))
 
@@ -60,7 +60,8 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    if args.job.startswith("gated_refresh") and not result.where("blocking AND NOT passed").isEmpty():
+    failed = {"gated_refresh": "blocking AND NOT passed", "gated_refresh_blocked": "blocking AND NOT passed", "existing_lakehouse_refresh": "NOT run_succeeded"}
+    if args.job in failed and not result.where(failed[args.job]).isEmpty():
         raise SystemExit(f"{args.job}: a blocking check failed; the run stopped there")
 
 

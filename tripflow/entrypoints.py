@@ -10,6 +10,8 @@ Every job reads the whole tables.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +23,8 @@ from tripflow.plans import checks as C
 from tripflow.plans import gold as G
 from tripflow.plans import profiles as P
 from tripflow.plans import reports as R
-from tripflow.plans.bronze import append_file, bronze_frame, ingest_bronze
+from tripflow.plans import revisions as V
+from tripflow.plans.bronze import append_file, bronze_frame, ingest_bronze, raw_folder_frames
 from tripflow.plans.silver import (
     build_quarantine,
     build_silver,
@@ -32,7 +35,7 @@ from tripflow.plans.silver import (
 from tripflow.settings import DEFAULT, Settings
 from tripflow.sources import snapshot as S
 from tripflow.sources.layers import Lakehouse
-from tripflow.sources.raw import discover, discovered_names
+from tripflow.sources.raw import discover, discovered_names, folder_listing
 from tripflow.sources.tables import SourceTables
 
 # ---------------------------------------------------------------- building blocks
@@ -446,6 +449,65 @@ def layer_count_verification(spark: SparkSession, folder: str, expected: dict[st
     return C.layer_count_verification(built_lakehouse(spark, folder, gold=False), expected)
 
 
+# ---------------------------------------------------------------- comparison with the previous load
+
+
+def previous_lakehouse(spark: SparkSession, folder: str) -> Lakehouse:
+    """A fresh lakehouse with the previous load's Bronze, and Silver and Gold built from it."""
+    src = sources(spark, folder)
+    lake = Lakehouse.fresh(spark)
+    lake.overwrite("bronze", src.table("bronze_previous"))
+    build_silver(lake, src.zones())
+    G.build_gold(lake)
+    return lake
+
+
+def file_count_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows per source file in the previous load and in this one."""
+    src = sources(spark, folder)
+    return V.file_count_drift(src.table("bronze_previous"), bronze_of(src))
+
+
+def republished_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips added or withdrawn since the previous load, in the files that both loads hold."""
+    src = sources(spark, folder)
+    return V.republished_trips(src.table("bronze_previous"), bronze_of(src))
+
+
+def gold_revisions(spark: SparkSession, folder: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Figures of today's Gold against an earlier exported snapshot, by default that of the previous load."""
+    if snapshot_dir is None:
+        earlier = previous_lakehouse(spark, folder)
+        snapshot_dir = earlier.snapshot_dir
+        for name in G.GOLD_TABLES:
+            S.export_table(spark, G.read_gold(earlier, name), snapshot_dir, name)
+    lake = built_lakehouse(spark, folder)
+    return V.gold_revisions(
+        {name: S.read_snapshot(spark, snapshot_dir, name) for name in G.GOLD_TABLES}, {name: G.read_gold(lake, name) for name in G.GOLD_TABLES}
+    )
+
+
+def existing_lakehouse_refresh(
+    spark: SparkSession, folder: str, root: str | None = None, raw_dir: str | None = None, max_removed_share: float = DEFAULT.max_removed_share
+) -> DataFrame:
+    """Bring the lakehouse at `root` up to date and report what happened to each stored table.
+
+    Without a root, that of the previous load is refreshed. Monthly files come
+    from raw_dir if it is given, else from the trip tables in `folder`.
+    """
+    src, settings = sources(spark, folder), Settings(max_removed_share=max_removed_share)
+    lake = Lakehouse(spark, root) if root else previous_lakehouse(spark, folder)
+    frames = raw_folder_frames(spark, raw_dir, settings.raw_pattern) if raw_dir else raw_frames_of(src, settings)
+    return C.refresh_report(lake, frames, src.zones(), folder_listing(spark, raw_dir) if raw_dir else src.listing(), settings)
+
+
+def stored_scalar_checks(
+    spark: SparkSession, folder: str, root: str | None = None, checks: Iterable[tuple[str, str, float | None]] = C.SCALAR_CHECKS
+) -> DataFrame:
+    """One-value queries over the stored tables at `root`, or over fresh ones, against expected values."""
+    return C.scalar_checks(lakehouse_of(spark, folder, root), checks)
+
+
 # ---------------------------------------------------------------- analyses
 
 
@@ -484,3 +546,9 @@ def airport_pickups_by_era(spark: SparkSession, folder: str) -> DataFrame:
     """Valid trips from airport zones per zone id and era."""
     src = sources(spark, folder)
     return A.airport_pickups_by_era(silver_of(src), src.zones())
+
+
+def calendar_adjusted_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Focus-borough trips per day before and after the fee start, weekday by weekday."""
+    src = sources(spark, folder)
+    return A.calendar_adjusted_change(silver_of(src), bronze_of(src))

@@ -388,6 +388,34 @@ def counterfactual_demand_forecast(silver: DataFrame, focus_borough: str = DEFAU
     ).orderBy("pickup_day_of_week", "pickup_hour")
 
 
+def calendar_adjusted_change(
+    silver: DataFrame, bronze: DataFrame, focus_borough: str = DEFAULT.focus_borough, fee_start: str = DEFAULT.fee_start
+) -> DataFrame:
+    """Focus-borough trips per day before and after the fee start, by weekday and over all weekdays.
+
+    The calendar is every date of the months that Bronze's files cover, with or
+    without trips; trips on other dates are left out. The daily value of 'All'
+    is the mean of the weekdays' values, so that each weekday weighs the same in
+    both periods. It is NULL if a weekday has no date in a period.
+    """
+    first = F.try_to_date(F.concat(F.regexp_extract("_source_file", r"(\d{4}-\d{2})", 1), F.lit("-01")))
+    months = bronze.select("_source_file").distinct().select(first.alias("first")).where("first is not null").distinct()
+    dates = months.select(F.explode(F.sequence("first", F.last_day("first"))).alias("date"))
+    per_date = _focus(silver, focus_borough).groupBy(F.to_date("pickup_datetime").alias("date")).agg(_trips())
+    after = F.col("date") >= F.lit(fee_start[:10]).cast("date")
+    trips = F.coalesce("trips", F.lit(0))
+    week = dates.join(per_date, "date", "left").groupBy(F.date_format("date", "EEEE").alias("day")).agg(
+        F.count_if(~after).alias("days_before"), F.count_if(after).alias("days_after"),
+        F.sum(F.when(after, 0).otherwise(trips)).alias("trips_before"), F.sum(F.when(after, trips).otherwise(0)).alias("trips_after"),
+    )
+    week = week.withColumns({f"daily_{x}": F.try_divide(f"trips_{x}", f"days_{x}") for x in ("before", "after")})
+    totals = [F.sum(c).alias(c) for c in ("days_before", "days_after", "trips_before", "trips_after")]
+    means = [F.when(F.count(c) == F.count("*"), F.avg(c)).alias(c) for c in ("daily_before", "daily_after")]
+    both = week.withColumn("weekday", F.explode(F.array("day", F.lit("All")))).groupBy("weekday").agg(*totals, *means)
+    change = F.try_divide(F.col("daily_after") - F.col("daily_before"), F.col("daily_before")) * 100
+    return both.withColumn("pct_change", change)
+
+
 def approx_top_routes(silver: DataFrame, report_share: float = 0.0015, error_share: float = 0.0005) -> DataFrame:
     """Heavy-hitter routes by location ids in one bounded-memory pass.
 

@@ -8,6 +8,7 @@ earlier run is then left untouched.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,11 @@ from tripflow.operators.quality import (
     CheckResult,
     bronze_checks,
     gold_checks,
+    scalar,
     silver_checks,
 )
 from tripflow.plans.bronze import ingest_bronze
-from tripflow.plans.gold import build_gold, read_gold
+from tripflow.plans.gold import GOLD_TABLES, build_gold, read_gold
 from tripflow.plans.silver import build_silver
 from tripflow.settings import DEFAULT, Settings
 from tripflow.sources.layers import Lakehouse
@@ -121,6 +123,55 @@ def gated_refresh(
     return out
 
 
+#: Stored tables by name, with their place in a lakehouse.
+STORED = {"bronze": "bronze", "silver": "silver", **{name: f"gold/{name}" for name in GOLD_TABLES}}
+
+
+def refresh_report(
+    lake: Lakehouse, raw_frames: list[DataFrame], zones: DataFrame, listing: DataFrame, settings: Settings = DEFAULT
+) -> DataFrame:
+    """Refresh a lakehouse in place, gated by the checks, and report each stored table.
+
+    One row per table: rows before and after (0 where there is none), whether
+    this run replaced it, and whether the run succeeded as a whole.
+    """
+
+    def rows() -> dict[str, int]:
+        return {name: lake.count(table) if lake.exists(table) else 0 for name, table in STORED.items()}
+
+    before = rows()
+    outcome = gated_refresh(lake, raw_frames, zones, listing, settings)
+    after, written = rows(), outcome.layer_rows | outcome.gold_rows
+    return lake.spark.createDataFrame(
+        [(name, before[name], after[name], name in written, outcome.succeeded) for name in STORED],
+        "table_name string, rows_before long, rows_after long, replaced boolean, run_succeeded boolean",
+    )
+
+
+#: Name, query text and expected value of the checks that run when none are given.
+SCALAR_CHECKS = (
+    ("source_files", "SELECT COUNT(DISTINCT _source_file) FROM bronze", None),
+    ("demand_gap", "SELECT (SELECT SUM(trips) FROM gold_demand_by_hour) - (SELECT COUNT(*) FROM silver)", 0),
+    ("eras", "SELECT COUNT(DISTINCT congestion_era) FROM gold_congestion_impact", 2),
+)
+
+
+def scalar_checks(lake: Lakehouse, checks: Iterable[tuple[str, str, float | None]] = SCALAR_CHECKS) -> DataFrame:
+    """The first value of each query over the stored tables, compared with the one expected.
+
+    passed is NULL where nothing is expected, and false for a missing value.
+    The tables become temporary views of the session; nothing is written.
+    """
+    lake.views(**{name: table for name, table in STORED.items() if lake.exists(table)})
+    found = []
+    for name, query, expected in checks:
+        value = scalar(lake.spark, query)
+        value = None if value is None else float(value)
+        expected = None if expected is None else float(expected)
+        found.append((name, value, expected, None if expected is None else value == expected))
+    return lake.spark.createDataFrame(found, "check_name string, value double, expected double, passed boolean")
+
+
 VERIFY_SCHEMA = T.StructType(
     [
         T.StructField("layer", T.StringType(), False),
