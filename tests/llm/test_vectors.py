@@ -48,3 +48,22 @@ def test_near_duplicates_find_the_links(spark, monkeypatch):
     assert all(got[r[0]].n_links == 0 and got[r[0]].kept for r in ODD)
     empty, recall = vector_dedup.near_duplicates(df.limit(0))
     assert empty.count() == 0 and recall == 1.0
+
+
+def test_groups_equal_brute_force_on_chains_and_loose_groups(spark):
+    pick = np.random.default_rng(5)
+    angles = np.radians(np.concatenate(([0, 30, 15], 90 + 12 * pick.permutation(12))))  # two chains, out of order
+    x = np.zeros((315, 64))
+    x[:15, 0], x[:15, 1] = np.cos(angles), np.sin(angles)
+    middle = np.append([0, 0], pick.normal(size=62))
+    x[15:] = middle / np.linalg.norm(middle) + 0.32 / 8 * pick.normal(size=(300, 64))
+    x = x.astype("float32").astype(float)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    group = np.arange(len(x))
+    for _ in x:
+        group = np.where(linked, group, len(x)).min(axis=1)
+    df = spark.createDataFrame([(i, v.tolist(), 1, 0) for i, v in enumerate(x)], SCHEMA)
+    got = {r.id: r for r in vector_dedup.near_duplicates(df)[0].collect()}
+    assert [got[i].component_id for i in range(len(x))] == group.tolist()
+    assert [got[i].kept for i in range(len(x))] == (group == np.arange(len(x))).tolist()

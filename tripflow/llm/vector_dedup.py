@@ -96,6 +96,17 @@ def within_range(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, own: np.
     return np.nonzero(seen >= cosine)
 
 
+def smallest_reached(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of n places, the smallest one that the links a-b lead to, its own included."""
+    root = np.arange(n)
+    while (root[a] != root[b]).any():
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        np.minimum.at(root, high, low)
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def divide(rows: DataFrame) -> DataFrame:
     """rows (label, id, v) with the column `shard`, once for each of the OVERLAP shards a vector joins.
 
@@ -198,10 +209,11 @@ def near_duplicates(
         for i in range(width):
             for j in range(width):
                 before |= (mine[q, i] == theirs[r, j]) & (mine[q, i] < shard)
-        counts = np.bincount(q, weights=np.where(before, 0, base["copies"].to_numpy()[r]), minlength=len(asked)).astype("int64")
-        root = asked.copy()
-        np.minimum.at(root, q, ids[r])
-        return pd.DataFrame({"id": asked, "n": counts, "root": root})
+        # all links count for the groups; one to the smallest member of each group here keeps it together
+        met = np.union1d(asked, ids)
+        a, b = np.searchsorted(met, asked[q]), np.searchsorted(met, ids[r])
+        counts = np.bincount(a, weights=np.where(before, 0, base["copies"].to_numpy()[r]), minlength=len(met)).astype("int64")
+        return pd.DataFrame({"id": met, "n": counts, "root": met[smallest_reached(a, b, len(met))]})
 
     keys = ["shard", "block", "asking"]
     met = asking.select(*keys, "id", "v", "shards").groupBy(*keys).cogroup(renewed(base.select(*keys, "id", "v", "shards", "copies", "near")).groupBy(*keys))
