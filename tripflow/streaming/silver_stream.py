@@ -106,6 +106,15 @@ def future_pickups(silver_rows: DataFrame) -> DataFrame:
     return silver_rows.where(beyond_file_month()).groupBy("_source_file").agg(F.count(F.lit(1)).alias("trips"))
 
 
+def start_future_pickups(
+    silver_rows: DataFrame, lake: Lakehouse, checkpoint_dir: str, table: str = "future_pickups", available_now: bool = True
+) -> StreamingQuery:
+    """Keep a table of future_pickups() current, beside the hourly windows that lack these trips."""
+    state = future_pickups(silver_rows)
+    writer = state.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(lake, table, lambda batch: batch))
+    return _trigger(writer.option("checkpointLocation", checkpoint_dir), available_now).start()
+
+
 def start_pickups_per_hour(
     silver_rows: DataFrame,
     out_dir: str,
@@ -121,7 +130,7 @@ def start_pickups_per_hour(
     applies the drop one micro-batch after the watermark moves, so a row only
     slightly behind the newest watermark may still count in a window that is
     still open.)  Pickups beyond their file's month would close every window up
-    to their wrong time, so they are left out; future_pickups() counts them.
+    to their wrong time, so they are left out; start_future_pickups() counts them.
     """
     if "_source_file" in silver_rows.columns:
         silver_rows = silver_rows.where(~beyond_file_month())
