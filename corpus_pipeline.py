@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm import bpe, jobs, line_dedup, mixing, quality, simhash
+from tripflow.llm.frames import cut
 from tripflow.sources.fs import fresh_folder
 
 
@@ -27,9 +28,15 @@ def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    first = simhash.near_duplicates(docs).where("id <=> component_id").select(F.col("id").alias("first_id"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    """The document with the smallest id of each group of near-duplicates.
+
+    Null ids come last, and a digest of the whole row decides between equal ids.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("row"))
+    groups = simhash.near_duplicates(docs.select(place.alias("place"), "text"), id_column="place")
+    first = cut(groups.where("id = component_id").groupBy("id").agg(F.count("*").alias("n")))
+    once = docs.join(first.where("n = 1"), place == F.col("id"), "left_semi")
+    return once.union(docs.join(first.where("n > 1"), place == F.col("id"), "left_semi").dropDuplicates())
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tripflow.llm import bpe, language_id, license_scan, line_dedup, mixing, quality, simhash, token_counts
 
 WORDS = "amber brook cedar delta ember fjord grove heath inlet jetty knoll ledge marsh north ocean prism quarry ridge slope thorn".split()
@@ -84,6 +85,14 @@ def test_simhash_groups_equal_brute_force(spark, monkeypatch, paired):
     assert [got[i].component_id for i in range(len(texts))] == group
 
 
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    a, b, c, d = (prose(60, s) for s in range(4))
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (None, a, "x"), (None, b, "x"), (None, b, "y"), (2, c, "x"), (2, d, "x"), (3, d, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (0, b), (2, c), (2, d)])
+
+
 def plain_dedup(texts, least):
     """By definition: a line goes if a run of enough words around it occurs earlier."""
     lines = [(d, i, x.strip(), len(x.split())) for d, t in enumerate(texts) for i, x in enumerate((t or "").split("\n")) if x.split()]
