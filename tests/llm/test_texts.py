@@ -129,6 +129,8 @@ def test_mix_shares_shortages_with_siblings_first(spark):
     assert got == {"x": 10.0, "y": 90.0, "z": 100.0}  # y takes what x lacks; b isn't touched
     got = {r.level1: r.budget for r in mixing.share_out(leaves, ["level0", "level1"], {"level0": {"a": 9}}, 800).collect()}
     assert got == {"x": 10.0, "y": 500.0, "z": 290.0}
+    got = {r.level1: r.budget for r in mixing.share_out(leaves, ["level0", "level1"], {"level1": {"y": 0}}, 200).collect()}
+    assert got == {"x": 10.0, "y": 0.0, "z": 190.0}  # z takes what y may not give
 
 
 def test_mix_takes_whole_epochs_and_a_prefix(spark):

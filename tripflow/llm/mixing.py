@@ -31,11 +31,15 @@ def share_out(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Ma
     weights has relative weights of values by level; a value that isn't named
     weighs 1 and one of weight 0 gets nothing. No leaf gets more than its supply.
     """
-    out = leaves.withColumn("budget", F.lit(float(budget)))
+    closed = F.lit(False)
+    for level in levels:
+        closed |= F.col(level).isin([value for value, w in weights.get(level, {}).items() if w <= 0])
+    # text below a weight of 0 can't be taken, so no node above it gets budget for it
+    out = leaves.withColumn("budget", F.lit(float(budget))).withColumn("open", F.when(closed, 0.0).otherwise(F.col("supply")))
     for depth, level in enumerate(levels):
         above, node = list(levels[:depth]), list(levels[: depth + 1])
         named = [F.when(F.col(level) == value, F.lit(float(w))) for value, w in weights.get(level, {}).items()]
-        nodes = out.groupBy(*node).agg(F.sum("supply").alias("holds"), F.first("budget").alias("given"))
+        nodes = out.groupBy(*node).agg(F.sum("open").alias("holds"), F.first("budget").alias("given"))
         nodes = nodes.withColumn("weight", F.coalesce(*named, F.lit(1.0))).where("weight > 0 and holds > 0")
         siblings = Window.partitionBy(*above) if above else Window.partitionBy(F.lit(0))
         order = siblings.orderBy(F.col("holds") / F.col("weight"), level)
@@ -46,7 +50,7 @@ def share_out(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Ma
         nodes = nodes.withColumn("rate", rate).withColumn("rate", F.max("rate").over(siblings))
         nodes = nodes.select(*node, F.least(F.col("holds"), F.col("rate") * F.col("weight")).alias("got"))
         out = out.join(nodes, node, "left").withColumn("budget", F.coalesce("got", F.lit(0.0))).drop("got")
-    return out
+    return out.drop("open")
 
 
 def mix(
