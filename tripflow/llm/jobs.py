@@ -7,8 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import bpe, language_id, license_scan, line_dedup, mixing, quality, simhash, token_counts, vector_dedup, vector_topk
+from tripflow.llm import (
+    alignment,
+    ball_tree,
+    bpe,
+    language_id,
+    license_scan,
+    line_dedup,
+    mixing,
+    quality,
+    simhash,
+    token_counts,
+    vector_dedup,
+    vector_topk,
+    warc,
+)
 from tripflow.llm.frames import read_table
+from tripflow.sources.fs import fresh_folder
 
 
 def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
@@ -89,3 +104,25 @@ def tokens_per_line(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every line of the documents; a token across two lines belongs to the first."""
     found = token_counts.count_tokens(read_table(spark, folder, "documents"), vocabulary_path("byte_bpe_50k.tiktoken"), rule="first")
     return found.withColumnRenamed("id", "doc_id")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives and read back: its payload's size and digest, and what it revisits."""
+    archives = fresh_folder(spark, "archives") + "/pages"
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
+    found = warc.read_archives(spark, archives).where("problem is null")
+    return found.select(
+        F.col("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("bigint").alias("refers_to")
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 highest-scoring documents for every benchmark item."""
+    found = ball_tree.rank(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=50)
+    return found.withColumnsRenamed({"query_id": "item_id", "id": "doc_id"})
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece vocabulary meet in every document."""
+    found = alignment.align_documents(read_table(spark, folder, "documents"), vocabulary_path(), vocabulary_path("piece_bpe_32k.model"))
+    return found.withColumnRenamed("id", "doc_id")
