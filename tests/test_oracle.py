@@ -1,4 +1,7 @@
-"""Each job against its check SQL (DuckDB over the same source tables), at sf0.01."""
+"""Each job against its check SQL: DuckDB over the same source tables and, where a query starts from Silver, over stored Silver.
+
+Silver itself is tested on hand-worked trips in test_scenario.py.
+"""
 
 import datetime as dt
 import os
@@ -13,7 +16,7 @@ from tripflow.plans import gold as G
 from tripflow.plans import profiles as P
 from tripflow.plans import reports as R
 from tripflow.plans import revisions as V
-from tripflow.plans import silver as SV
+from tripflow.plans.bronze import BRONZE_SQL
 from tripflow.sources import raw as RAW
 
 CASES = {
@@ -22,10 +25,6 @@ CASES = {
     "raw_file_discovery": (E.raw_file_discovery, RAW.DISCOVERY_SQL),
     "raw_trips_read": (E.raw_trips_read, RAW.RAW_FILE_SQL),
     "profile_raw_files": (E.profile_raw_files, P.RAW_FILE_ROWS_SQL),
-    "silver_build": (E.silver_build, SV.SILVER_BUILD_SQL),
-    "silver_clean": (E.silver_clean, SV.SILVER_CLEAN_SQL),
-    "silver_time_features": (E.silver_time_features, SV.SILVER_TIME_FEATURES_SQL),
-    "silver_zone_enrich": (E.silver_zone_enrich, SV.SILVER_ZONE_ENRICH_SQL),
     "violation_count": (E.violation_count, C.VIOLATION_COUNT_SQL),
     "layer_count_verification": (E.layer_count_verification, C.LAYER_COUNTS_SQL),
     "report_headline": (E.report_headline, R.HEADLINE_SQL),
@@ -65,11 +64,15 @@ CASES = {
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def tables(request, data_dir):
+def tables(request, spark, data_dir, tmp_path_factory):
     folder = os.path.join(data_dir, request.param)
     con = duckdb.connect()
     for t in ("yellow_trips", "yellow_trips_legacy", "taxi_zones", "raw_files", "bronze_previous"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    con.execute(f"CREATE VIEW bronze AS WITH {BRONZE_SQL} SELECT * FROM bronze")
+    silver = str(tmp_path_factory.mktemp("silver") / "silver")
+    E.silver_of(E.sources(spark, folder)).write.parquet(silver)
+    con.execute(f"CREATE VIEW silver AS SELECT * FROM read_parquet('{silver}/*.parquet')")
     return folder, con
 
 

@@ -19,12 +19,17 @@ from pyspark.sql import types as T
 from tripflow.operators.quality import report, silver_rule_checks
 from tripflow.operators.rules import standardise, valid_trips
 from tripflow.plans import analyses as A
+from tripflow.plans import attribution as AT
 from tripflow.plans import checks as C
+from tripflow.plans import effects as EF
 from tripflow.plans import gold as G
 from tripflow.plans import profiles as P
 from tripflow.plans import reports as R
 from tripflow.plans import revisions as V
+from tripflow.plans import summaries as SM
 from tripflow.plans.bronze import append_file, bronze_frame, ingest_bronze, raw_folder_frames
+from tripflow.plans.incremental import refresh_gold
+from tripflow.plans.occupancy import trips_under_way as occupancy
 from tripflow.plans.silver import (
     build_quarantine,
     build_silver,
@@ -37,6 +42,7 @@ from tripflow.sources import snapshot as S
 from tripflow.sources.layers import Lakehouse
 from tripflow.sources.raw import discover, discovered_names, folder_listing
 from tripflow.sources.tables import SourceTables
+from tripflow.sources.zones import read_zone_csv
 
 # ---------------------------------------------------------------- building blocks
 
@@ -78,6 +84,15 @@ def lakehouse_of(spark: SparkSession, folder: str, root: str | None, gold: bool
     return Lakehouse(spark, root) if root else built_lakehouse(spark, folder, gold=gold)
 
 
+def bronze_lakehouse(spark: SparkSession, folder: str, root: str | None) -> Lakehouse:
+    """The stored lakehouse at `root`, or a fresh one with Bronze only."""
+    if root:
+        return Lakehouse(spark, root)
+    lake = Lakehouse.fresh(spark)
+    ingest_bronze(lake, raw_frames_of(sources(spark, folder)))
+    return lake
+
+
 def _stored_gold(spark: SparkSession, folder: str, name: str, settings: Settings = DEFAULT) -> DataFrame:
     """Compute one Gold table from raw rows, store it, and return the stored table."""
     src = sources(spark, folder)
@@ -89,9 +104,9 @@ def _stored_gold(spark: SparkSession, folder: str, name: str, settings: Settings
 # ---------------------------------------------------------------- raw files and Bronze
 
 
-def raw_file_discovery(spark: SparkSession, folder: str) -> DataFrame:
+def raw_file_discovery(spark: SparkSession, folder: str, pattern: str = DEFAULT.raw_pattern) -> DataFrame:
     """Files a load takes from the raw folder's listing, numbered in name order."""
-    return discover(sources(spark, folder).listing(), DEFAULT.raw_pattern)
+    return discover(sources(spark, folder).listing(), pattern)
 
 
 def raw_trips_read(spark: SparkSession, folder: str, file_name: str = "yellow_tripdata_2024-12.parquet") -> DataFrame:
@@ -119,9 +134,9 @@ def bronze_append_month(spark: SparkSession, folder: str, file_name: str = "yell
     return lake.read("bronze")
 
 
-def layer_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored layers exposed as views; returns each view's name and row count."""
-    lake = built_lakehouse(spark, folder)
+def layer_read(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stored layers, of the lakehouse at `root` or a fresh one, exposed as views; each view's name and row count."""
+    lake = lakehouse_of(spark, folder, root)
     tables = {"bronze": "bronze", "silver": "silver"}
     tables.update({name: lake.gold_table(name) for name in G.GOLD_TABLES})
     frames = lake.views(**tables)
@@ -177,9 +192,9 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return P.column_profile(bronze_of(sources(spark, folder)))
 
 
-def file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Per source file, Bronze rows, rows passing every Silver rule, and the removed share."""
-    return P.file_reconciliation(bronze_of(sources(spark, folder)))
+def file_reconciliation(spark: SparkSession, folder: str, max_removed_share: float = DEFAULT.max_removed_share) -> DataFrame:
+    """Per source file, Bronze rows, rows passing every Silver rule, the removed share, and whether it is over the limit."""
+    return P.file_reconciliation(bronze_of(sources(spark, folder)), max_removed_share)
 
 
 def late_rows_by_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,9 +221,16 @@ def unmatched_zone_report(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- Silver
 
 
-def silver_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze stored, Silver built from stored Bronze and stored; returns stored Silver."""
-    return built_lakehouse(spark, folder, gold=False).read("silver")
+def silver_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Silver built from stored Bronze and stored; returns stored Silver.
+
+    Works on the lakehouse at `root`, or on a fresh one whose Bronze it stores first.
+    """
+    if root is None:
+        return built_lakehouse(spark, folder, gold=False).read("silver")
+    lake = Lakehouse(spark, root)
+    build_silver(lake, sources(spark, folder).zones())
+    return lake.read("silver")
 
 
 def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,11 +260,9 @@ def silver_rejects_by_rule(spark: SparkSession, folder: str) -> DataFrame:
     return rejects_by_rule(bronze_of(sources(spark, folder)))
 
 
-def silver_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected Bronze rows with the rules they fail, written beside Silver."""
-    src = sources(spark, folder)
-    lake = Lakehouse.fresh(spark)
-    ingest_bronze(lake, raw_frames_of(src))
+def silver_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rejected rows of stored Bronze with the rules they fail, written beside Silver."""
+    lake = bronze_lakehouse(spark, folder, root)
     build_quarantine(lake)
     return lake.read("silver_quarantine")
 
@@ -273,28 +293,27 @@ def gold_top_routes(spark: SparkSession, folder: str) -> DataFrame:
 _COUNTS = T.StructType([T.StructField("table_name", T.StringType(), False), T.StructField("rows", T.LongType(), False)])
 
 
-def gold_build(spark: SparkSession, folder: str) -> DataFrame:
+def gold_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build the four Gold tables from stored Silver; rows written per table."""
-    lake = built_lakehouse(spark, folder, gold=False)
-    counts = G.build_gold(lake)
+    counts = G.build_gold(lakehouse_of(spark, folder, root, gold=False))
     return spark.createDataFrame(list(counts.items()), _COUNTS)
 
 
-def _exported(spark: SparkSession, folder: str) -> tuple[Lakehouse, dict[str, int]]:
-    lake = built_lakehouse(spark, folder)
+def _exported(spark: SparkSession, folder: str, root: str | None) -> tuple[Lakehouse, dict[str, int]]:
+    lake = lakehouse_of(spark, folder, root)
     counts = {name: S.export_table(spark, lake.read(lake.gold_table(name)), lake.snapshot_dir, name) for name in G.GOLD_TABLES}
     return lake, counts
 
 
-def gold_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
+def gold_snapshot_export(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Export each stored Gold table as one Parquet file; rows written per table."""
-    _, counts = _exported(spark, folder)
+    _, counts = _exported(spark, folder, root)
     return spark.createDataFrame(list(counts.items()), _COUNTS)
 
 
-def gold_snapshot_read(spark: SparkSession, folder: str, table_name: str = "gold_congestion_impact") -> DataFrame:
-    """Read one exported snapshot file by table name."""
-    lake, _ = _exported(spark, folder)
+def gold_snapshot_read(spark: SparkSession, folder: str, table_name: str = "gold_congestion_impact", root: str | None = None) -> DataFrame:
+    """Read one exported snapshot file by table name; nothing is written if the lakehouse at `root` is given."""
+    lake = Lakehouse(spark, root) if root else _exported(spark, folder, None)[0]
     return S.read_snapshot(spark, lake.snapshot_dir, table_name).orderBy(*G.gold_order(table_name))
 
 
@@ -308,9 +327,9 @@ _ROUNDTRIP = T.StructType(
 )
 
 
-def gold_snapshot_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+def gold_snapshot_roundtrip(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Export each stored Gold table and read the file back: rows written, rows read, same multiset."""
-    lake, counts = _exported(spark, folder)
+    lake, counts = _exported(spark, folder, root)
     rows = []
     for name in G.GOLD_TABLES:
         back = S.read_snapshot(spark, lake.snapshot_dir, name)
@@ -329,13 +348,17 @@ _DIFF = T.StructType(
 )
 
 
-def gold_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild Gold from the raw files and compare it with the exported snapshot."""
-    lake, _ = _exported(spark, folder)
-    rebuilt = built_lakehouse(spark, folder)
-    rows = []
-    for name in G.GOLD_TABLES:
-        a, b = S.multiset_difference(rebuilt.read(rebuilt.gold_table(name)), S.read_snapshot(spark, lake.snapshot_dir, name))
+def gold_snapshot_diff(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rebuild Gold from the raw files and compare it with the exported snapshot.
+
+    The snapshot is that of the lakehouse at `root`, or one exported for the
+    comparison. Of the rebuilt layers only the small Gold cube is stored.
+    """
+    lake = Lakehouse(spark, root) if root else _exported(spark, folder, None)[0]
+    rebuilt, rows = Lakehouse.fresh(spark), []
+    rebuilt.overwrite("gold_cube", G.gold_cube(silver_of(sources(spark, folder))))
+    for name, table in G.gold_frames_from_cube(rebuilt.read("gold_cube")).items():
+        a, b = S.multiset_difference(table, S.read_snapshot(spark, lake.snapshot_dir, name))
         rows.append((name, a, b, a == 0 and b == 0))
     return spark.createDataFrame(rows, _DIFF)
 
@@ -412,15 +435,34 @@ def quality_report(spark: SparkSession, folder: str, root: str | None = None) ->
     return report(spark, C.quality_report(lake, src.listing()))
 
 
-def gated_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Bronze, Silver and Gold written in order, each checked, stopping on a blocking failure.
+def refreshed(
+    spark: SparkSession, folder: str, root: str | None, max_removed_share: float, raw_dir: str | None = None, zone_csv: str | None = None
+) -> C.RefreshOutcome:
+    """Refresh the lakehouse at `root`, or a fresh one, from monthly files and a zone CSV where given, else from the source tables."""
+    src, settings = sources(spark, folder), Settings(max_removed_share=max_removed_share)
+    lake = Lakehouse(spark, root) if root else Lakehouse.fresh(spark)
+    frames = raw_folder_frames(spark, raw_dir, settings.raw_pattern) if raw_dir else raw_frames_of(src, settings)
+    zones = read_zone_csv(spark, zone_csv) if zone_csv else src.zones()
+    return C.gated_refresh(lake, frames, zones, folder_listing(spark, raw_dir) if raw_dir else src.listing(), settings)
+
+
+def gated_refresh(
+    spark: SparkSession, folder: str, root: str | None = None, max_removed_share: float = DEFAULT.max_removed_share,
+    raw_dir: str | None = None, zone_csv: str | None = None,
+) -> DataFrame:
+    """Bronze, Silver and Gold written in order, each checked, stopping on a blocking failure; one row per check.
 
     Refreshes the lakehouse at `root`, or a fresh one.
     """
-    src = sources(spark, folder)
-    lake = Lakehouse(spark, root) if root else Lakehouse.fresh(spark)
-    outcome = C.gated_refresh(lake, raw_frames_of(src), src.zones(), src.listing())
-    return outcome.report(spark)
+    return refreshed(spark, folder, root, max_removed_share, raw_dir, zone_csv).report(spark)
+
+
+def gated_refresh_rows(
+    spark: SparkSession, folder: str, root: str | None = None, max_removed_share: float = DEFAULT.max_removed_share,
+    raw_dir: str | None = None, zone_csv: str | None = None,
+) -> DataFrame:
+    """The same refresh, returning the rows of Bronze, Silver and each Gold table that it stored, and their total."""
+    return refreshed(spark, folder, root, max_removed_share, raw_dir, zone_csv).row_counts(spark)
 
 
 def gated_refresh_blocked(spark: SparkSession, folder: str, max_removed_share: float = 0.05) -> DataFrame:
@@ -429,24 +471,26 @@ def gated_refresh_blocked(spark: SparkSession, folder: str, max_removed_share: f
     Shows the gate at work on real data: Bronze and Silver are written and
     checked, the run stops after Silver, and no Gold table is written.
     """
-    src = sources(spark, folder)
-    lake = Lakehouse.fresh(spark)
-    settings = Settings(max_removed_share=max_removed_share)
-    outcome = C.gated_refresh(lake, raw_frames_of(src, settings), src.zones(), src.listing(), settings)
-    return outcome.report(spark)
+    return refreshed(spark, folder, None, max_removed_share).report(spark)
 
 
-def violation_count(spark: SparkSession, folder: str, condition: str = "fare_amount <= 0 OR total_amount <= 0") -> DataFrame:
-    """Rows of stored Bronze, rows where the condition is TRUE, and whether there are none."""
-    src = sources(spark, folder)
-    lake = Lakehouse.fresh(spark)
-    ingest_bronze(lake, raw_frames_of(src))
-    return C.violation_report(lake.read("bronze"), condition)
+def violation_count(
+    spark: SparkSession, folder: str, condition: str = "fare_amount <= 0 OR total_amount <= 0", table: str = "bronze", root: str | None = None
+) -> DataFrame:
+    """Rows of a stored table, rows where the condition is TRUE, and whether there are none.
+
+    `table` is 'bronze', 'silver' or a Gold table's name, in the lakehouse at
+    `root` or in a fresh one with the layers that it needs.
+    """
+    if table not in C.STORED:
+        raise ValueError(f"table must be one of {', '.join(C.STORED)}")
+    lake = bronze_lakehouse(spark, folder, root) if table == "bronze" else lakehouse_of(spark, folder, root, gold=table != "silver")
+    return C.violation_report(lake.read(C.STORED[table]), condition)
 
 
-def layer_count_verification(spark: SparkSession, folder: str, expected: dict[str, int] | None = None) -> DataFrame:
+def layer_count_verification(spark: SparkSession, folder: str, expected: dict[str, int] | None = None, root: str | None = None) -> DataFrame:
     """Stored Bronze and Silver row counts against expected counts."""
-    return C.layer_count_verification(built_lakehouse(spark, folder, gold=False), expected)
+    return C.layer_count_verification(lakehouse_of(spark, folder, root, gold=False), expected)
 
 
 # ---------------------------------------------------------------- comparison with the previous load
@@ -474,6 +518,20 @@ def republished_trips(spark: SparkSession, folder: str) -> DataFrame:
     return V.republished_trips(src.table("bronze_previous"), bronze_of(src))
 
 
+def corrected_trip_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips withdrawn since the previous load, each with the added trip that corrects it and the columns that changed."""
+    return V.corrected_trips(republished_trips(spark, folder))
+
+
+def gold_incremental_refresh(
+    spark: SparkSession, folder: str, root: str, raw_dir: str, zone_csv: str | None = None, settings: Settings = DEFAULT
+) -> DataFrame:
+    """Bring the Gold of the lakehouse at `root` up to date, reading only monthly files in raw_dir that changed; its figures."""
+    lake = Lakehouse(spark, root)
+    refresh_gold(lake, raw_dir, read_zone_csv(spark, zone_csv) if zone_csv else sources(spark, folder).zones(), settings)
+    return V.gold_figures({name: G.read_gold(lake, name) for name in G.GOLD_TABLES})
+
+
 def gold_revisions(spark: SparkSession, folder: str, snapshot_dir: str | None = None) -> DataFrame:
     """Figures of today's Gold against an earlier exported snapshot, by default that of the previous load."""
     if snapshot_dir is None:
@@ -488,17 +546,20 @@ def gold_revisions(spark: SparkSession, folder: str, snapshot_dir: str | None =
 
 
 def existing_lakehouse_refresh(
-    spark: SparkSession, folder: str, root: str | None = None, raw_dir: str | None = None, max_removed_share: float = DEFAULT.max_removed_share
+    spark: SparkSession, folder: str, root: str | None = None, raw_dir: str | None = None,
+    max_removed_share: float = DEFAULT.max_removed_share, zone_csv: str | None = None,
 ) -> DataFrame:
     """Bring the lakehouse at `root` up to date and report what happened to each stored table.
 
     Without a root, that of the previous load is refreshed. Monthly files come
-    from raw_dir if it is given, else from the trip tables in `folder`.
+    from raw_dir and the zone lookup from the published CSV if they are given,
+    else from the tables in `folder`.
     """
     src, settings = sources(spark, folder), Settings(max_removed_share=max_removed_share)
     lake = Lakehouse(spark, root) if root else previous_lakehouse(spark, folder)
     frames = raw_folder_frames(spark, raw_dir, settings.raw_pattern) if raw_dir else raw_frames_of(src, settings)
-    return C.refresh_report(lake, frames, src.zones(), folder_listing(spark, raw_dir) if raw_dir else src.listing(), settings)
+    zones = read_zone_csv(spark, zone_csv) if zone_csv else src.zones()
+    return C.refresh_report(lake, frames, zones, folder_listing(spark, raw_dir) if raw_dir else src.listing(), settings)
 
 
 def stored_scalar_checks(
@@ -512,8 +573,8 @@ def stored_scalar_checks(
 
 
 def _silver_job(fn):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(silver_of(sources(spark, folder)))
+    def job(spark: SparkSession, folder: str, **options) -> DataFrame:
+        return fn(silver_of(sources(spark, folder)), **options)
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -552,3 +613,47 @@ def calendar_adjusted_change(spark: SparkSession, folder: str) -> DataFrame:
     """Focus-borough trips per day before and after the fee start, weekday by weekday."""
     src = sources(spark, folder)
     return A.calendar_adjusted_change(silver_of(src), bronze_of(src))
+
+
+def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips under way at once in each hour: the peak, when it was first reached, and the mean."""
+    return occupancy(standardise(valid_trips(bronze_of(sources(spark, folder))), DEFAULT.fee_start))
+
+
+def sketch_store(spark: SparkSession, folder: str, months: int = 3, root: str | None = None) -> DataFrame:
+    """Trips, distinct routes and fare percentiles of rolling periods, from one stored summary per pickup month.
+
+    Reads the summaries in the lakehouse at `root`, or stores them in a fresh one first.
+    """
+    lake = Lakehouse(spark, root) if root else Lakehouse.fresh(spark)
+    if not root:
+        SM.store_summaries(lake, silver_of(sources(spark, folder)))
+    return SM.rolling_periods(SM.read_summaries(lake), months)
+
+
+def headline_rule_sensitivity(spark: SparkSession, folder: str, focus_borough: str = DEFAULT.focus_borough) -> DataFrame:
+    """The headline before and after the fee start if one cleaning rule were left out, for each rule."""
+    src = sources(spark, folder)
+    return AT.rule_sensitivity(bronze_of(src), src.zones(), Settings(focus_borough=focus_borough))
+
+
+def era_change_decomposition(spark: SparkSession, folder: str, focus_borough: str = DEFAULT.focus_borough) -> DataFrame:
+    """The change of mean fare and duration, split into other routes ridden and changes on the same routes."""
+    return AT.change_by_routes(silver_of(sources(spark, folder)), focus_borough)
+
+
+def synthetic_control_effect(spark: SparkSession, folder: str, focus_borough: str = DEFAULT.focus_borough) -> DataFrame:
+    """Daily focus-borough trips beside those expected from the mix of other zones that matched them before the fee."""
+    src = sources(spark, folder)
+    return EF.synthetic_control(silver_of(src), bronze_of(src), Settings(focus_borough=focus_borough))
+
+
+def fee_change_points(spark: SparkSession, folder: str, focus_borough: str = DEFAULT.focus_borough) -> DataFrame:
+    """Dates between which focus-borough trips, fares and durations kept their level."""
+    src = sources(spark, folder)
+    return EF.change_points(silver_of(src), bronze_of(src), focus_borough)
+
+
+def fee_effect_interval(spark: SparkSession, folder: str, focus_borough: str = DEFAULT.focus_borough, resamples: int = 1000) -> DataFrame:
+    """Change of the focus borough's mean fare and duration with a 95 % interval."""
+    return EF.change_interval(silver_of(sources(spark, folder)), focus_borough, resamples)

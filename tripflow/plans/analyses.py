@@ -353,19 +353,22 @@ def counterfactual_demand_forecast(silver: DataFrame, focus_borough: str = DEFAU
     of that weekday.  The forecast for the after-fee period multiplies it by the
     number of after-fee days of that weekday, and is compared with the actual
     after-fee trips.  Days are the dates with focus pickups in the
-    month that the trip's file covers, so that a stray clock value adds no day.
+    month that the trip's file covers; trips on other dates, such as those with a
+    stray clock value, count neither as days nor as trips.
     """
-    focus = _focus(silver, focus_borough).select(
-        "congestion_era", "pickup_day_of_week", "pickup_hour", F.to_date("pickup_datetime").alias("d"),
-        (F.date_format("pickup_datetime", "yyyy-MM") == F.regexp_extract("_source_file", r"(\d{4}-\d{2})", 1)).alias("in_month"),
+    in_month = F.date_format("pickup_datetime", "yyyy-MM") == F.regexp_extract("_source_file", r"(\d{4}-\d{2})", 1)
+    hours = _focus(silver, focus_borough).groupBy("congestion_era", "pickup_day_of_week", "pickup_hour", F.to_date("pickup_datetime").alias("d")).agg(
+        _trips(), F.max(in_month).alias("in_month")
     )
+    # from here on there are 24 rows a date
+    hours = hours.withColumn("counted", F.max("in_month").over(Window.partitionBy("d"))).where("counted")
     era = F.col("congestion_era")
-    slots = focus.groupBy("pickup_day_of_week", "pickup_hour").agg(
-        F.count_if(era == "before").alias("before_trips"),
-        F.count_if(era == "after").alias("actual_trips"),
+    slots = hours.groupBy("pickup_day_of_week", "pickup_hour").agg(
+        F.sum(F.when(era == "before", F.col("trips")).otherwise(0)).alias("before_trips"),
+        F.sum(F.when(era == "after", F.col("trips")).otherwise(0)).alias("actual_trips"),
     )
     days = (
-        focus.where("in_month").select("pickup_day_of_week", "congestion_era", "d")
+        hours.select("pickup_day_of_week", "congestion_era", "d")
         .distinct()
         .groupBy("pickup_day_of_week")
         .agg(F.count_if(era == "before").alias("before_days"), F.count_if(era == "after").alias("after_days"))
@@ -388,6 +391,13 @@ def counterfactual_demand_forecast(silver: DataFrame, focus_borough: str = DEFAU
     ).orderBy("pickup_day_of_week", "pickup_hour")
 
 
+def covered_dates(bronze: DataFrame) -> DataFrame:
+    """Every date of the months that Bronze's files cover, with or without trips."""
+    first = F.try_to_date(F.concat(F.regexp_extract("_source_file", r"(\d{4}-\d{2})", 1), F.lit("-01")))
+    months = bronze.select("_source_file").distinct().select(first.alias("first")).where("first is not null").distinct()
+    return months.select(F.explode(F.sequence("first", F.last_day("first"))).alias("date"))
+
+
 def calendar_adjusted_change(
     silver: DataFrame, bronze: DataFrame, focus_borough: str = DEFAULT.focus_borough, fee_start: str = DEFAULT.fee_start
 ) -> DataFrame:
@@ -398,9 +408,7 @@ def calendar_adjusted_change(
     is the mean of the weekdays' values, so that each weekday weighs the same in
     both periods. It is NULL if a weekday has no date in a period.
     """
-    first = F.try_to_date(F.concat(F.regexp_extract("_source_file", r"(\d{4}-\d{2})", 1), F.lit("-01")))
-    months = bronze.select("_source_file").distinct().select(first.alias("first")).where("first is not null").distinct()
-    dates = months.select(F.explode(F.sequence("first", F.last_day("first"))).alias("date"))
+    dates = covered_dates(bronze)
     per_date = _focus(silver, focus_borough).groupBy(F.to_date("pickup_datetime").alias("date")).agg(_trips())
     after = F.col("date") >= F.lit(fee_start[:10]).cast("date")
     trips = F.coalesce("trips", F.lit(0))
@@ -433,16 +441,10 @@ def approx_top_routes(silver: DataFrame, report_share: float = 0.0015, error_sha
     return routes.select("r.*", "est_trips").orderBy(F.desc("est_trips"), "pickup_location_id", "dropoff_location_id")
 
 
-# ---------------------------------------------------------------- check SQL
-def _silver_sql(select: str) -> str:
-    from tripflow.plans.silver import with_silver
-
-    return with_silver(select)
-
-
+# ---------------------------------------------------------------- check SQL, over Silver
 _FOCUS = "pickup_borough = 'Manhattan'"
 
-DURATION_QUANTILES_SQL = _silver_sql(f"""
+DURATION_QUANTILES_SQL = f"""
 SELECT congestion_era, CAST(MAX(n) AS BIGINT) AS trips,
        MIN(trip_duration_min) FILTER (WHERE cum * 2 >= n) AS p50_minutes,
        MIN(trip_duration_min) FILTER (WHERE cum * 10 >= n * 9) AS p90_minutes
@@ -452,37 +454,37 @@ FROM (
            SUM(c) OVER (PARTITION BY congestion_era) AS n
     FROM (SELECT congestion_era, trip_duration_min, COUNT(*) AS c FROM silver WHERE {_FOCUS} GROUP BY 1, 2)
 )
-GROUP BY 1 ORDER BY 1""")
+GROUP BY 1 ORDER BY 1"""
 
-DURATION_HISTOGRAM_SQL = _silver_sql(f"""
+DURATION_HISTOGRAM_SQL = f"""
 SELECT congestion_era, bin_start, trips, {sql.ratio('trips', 'SUM(trips) OVER (PARTITION BY congestion_era)', 4)} AS share
 FROM (
     SELECT congestion_era,
            CAST(CASE WHEN trip_duration_min <= 60 THEN (trip_duration_min - 1) // 5 * 5 + 1 ELSE 61 END AS BIGINT) AS bin_start,
            COUNT(*) AS trips
     FROM silver GROUP BY 1, 2
-) ORDER BY 1, 2""")
+) ORDER BY 1, 2"""
 
-BOROUGH_IMPACT_SQL = _silver_sql(f"""
+BOROUGH_IMPACT_SQL = f"""
 SELECT pickup_borough, congestion_era, COUNT(*) AS trips,
        {sql.mean('fare_amount', 2)} AS avg_fare, {sql.mean('trip_distance', 2)} AS avg_distance,
        {sql.mean('trip_duration_min', 1, 0)} AS avg_duration_min, {sql.mean('cbd_congestion_fee', 3)} AS avg_congestion_fee
-FROM silver WHERE pickup_borough IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2""")
+FROM silver WHERE pickup_borough IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
 
-MONTHLY_IMPACT_SQL = _silver_sql(f"""
+MONTHLY_IMPACT_SQL = f"""
 SELECT pickup_month,
        CASE WHEN pickup_month >= TIMESTAMP '2025-01-01' THEN 'after' ELSE 'before' END AS congestion_era,
        COUNT(*) AS trips, {sql.mean('fare_amount', 2)} AS avg_fare,
        {sql.mean('trip_duration_min', 1, 0)} AS avg_duration_min, {sql.mean('cbd_congestion_fee', 3)} AS avg_congestion_fee
-FROM silver WHERE {_FOCUS} GROUP BY 1 ORDER BY 1""")
+FROM silver WHERE {_FOCUS} GROUP BY 1 ORDER BY 1"""
 
-DAILY_FOCUS_SQL = _silver_sql(f"""
+DAILY_FOCUS_SQL = f"""
 SELECT CAST(pickup_datetime AS DATE) AS pickup_date,
        CASE WHEN CAST(pickup_datetime AS DATE) >= DATE '2025-01-01' THEN 'after' ELSE 'before' END AS congestion_era,
        COUNT(*) AS trips, {sql.mean('fare_amount', 2)} AS avg_fare, {sql.mean('cbd_congestion_fee', 3)} AS avg_congestion_fee
-FROM silver WHERE {_FOCUS} GROUP BY 1 ORDER BY 1""")
+FROM silver WHERE {_FOCUS} GROUP BY 1 ORDER BY 1"""
 
-ZONE_DEMAND_SQL = _silver_sql(f"""
+ZONE_DEMAND_SQL = f"""
 SELECT pickup_zone,
        CASE WHEN MIN(pickup_borough) = MAX(pickup_borough) AND COUNT(pickup_borough) = COUNT(*) THEN MIN(pickup_borough) END
            AS pickup_borough,
@@ -490,57 +492,57 @@ SELECT pickup_zone,
        COUNT(*) FILTER (WHERE congestion_era = 'after') AS trips_after,
        {sql.ratio("COUNT(*) FILTER (WHERE congestion_era = 'after') - COUNT(*) FILTER (WHERE congestion_era = 'before')",
                   "COUNT(*) FILTER (WHERE congestion_era = 'before')", 1, 2)} AS pct_change
-FROM silver WHERE pickup_zone IS NOT NULL GROUP BY 1 ORDER BY 1""")
+FROM silver WHERE pickup_zone IS NOT NULL GROUP BY 1 ORDER BY 1"""
 
-SPEED_SQL = _silver_sql(f"""
+SPEED_SQL = f"""
 SELECT pickup_hour, congestion_era, COUNT(*) AS trips, {sql.total('trip_distance')} AS miles,
        SUM(trip_duration_min)::BIGINT AS minutes,
        {sql.ratio(f"SUM({sql.units('trip_distance')}) * 60", 'SUM(trip_duration_min)', 2, -2)} AS avg_speed_mph
-FROM silver WHERE {_FOCUS} GROUP BY 1, 2 ORDER BY 1, 2""")
+FROM silver WHERE {_FOCUS} GROUP BY 1, 2 ORDER BY 1, 2"""
 
-WEEKDAY_HOUR_SQL = _silver_sql(f"""
+WEEKDAY_HOUR_SQL = f"""
 SELECT pickup_day_of_week, pickup_hour, congestion_era, COUNT(*) AS trips, {sql.mean('fare_amount', 2)} AS avg_fare
-FROM silver GROUP BY 1, 2, 3 ORDER BY 1, 2, 3""")
+FROM silver GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""
 
-BOROUGH_FLOWS_SQL = _silver_sql(f"""
+BOROUGH_FLOWS_SQL = f"""
 SELECT pickup_borough, dropoff_borough, congestion_era, COUNT(*) AS trips,
        {sql.mean('trip_duration_min', 1, 0)} AS avg_duration_min
-FROM silver GROUP BY 1, 2, 3""")
+FROM silver GROUP BY 1, 2, 3"""
 
-PAYMENT_MIX_SQL = _silver_sql(f"""
+PAYMENT_MIX_SQL = f"""
 SELECT congestion_era, payment_type, trips,
        {sql.ratio('trips', 'SUM(trips) OVER (PARTITION BY congestion_era)', 4)} AS share, avg_tip
 FROM (SELECT congestion_era, payment_type, COUNT(*) AS trips, {sql.mean('tip_amount', 2)} AS avg_tip
-      FROM silver GROUP BY 1, 2)""")
+      FROM silver GROUP BY 1, 2)"""
 
-TIP_RATE_SQL = _silver_sql(f"""
+TIP_RATE_SQL = f"""
 SELECT pickup_borough, congestion_era, COUNT(*) AS card_trips,
        {sql.ratio(f"SUM({sql.units('tip_amount')})", f"SUM({sql.units('fare_amount')})", 4)} AS tip_rate
-FROM silver WHERE payment_type = 1 AND pickup_borough IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2""")
+FROM silver WHERE payment_type = 1 AND pickup_borough IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
 
-AIRPORT_PICKUPS_SQL = _silver_sql(f"""
+AIRPORT_PICKUPS_SQL = f"""
 SELECT pickup_location_id, congestion_era, MAX(pickup_zone) AS pickup_zone, COUNT(*) AS trips,
        {sql.mean('fare_amount', 2)} AS avg_fare, {sql.mean('trip_duration_min', 1, 0)} AS avg_duration_min
 FROM silver
 WHERE pickup_location_id IN (SELECT LocationID FROM taxi_zones WHERE service_zone = 'Airports')
-GROUP BY 1, 2 ORDER BY 1, 2""")
+GROUP BY 1, 2 ORDER BY 1, 2"""
 
-FEE_COVERAGE_SQL = _silver_sql(f"""
+FEE_COVERAGE_SQL = f"""
 SELECT pickup_location_id, MAX(pickup_zone) AS pickup_zone, COUNT(*) AS trips,
        COUNT(*) FILTER (WHERE cbd_congestion_fee > 0) AS fee_trips,
        {sql.ratio('COUNT(*) FILTER (WHERE cbd_congestion_fee > 0)', 'COUNT(*)', 4)} AS fee_share,
        {sql.total('cbd_congestion_fee')} AS fee_revenue
-FROM silver WHERE congestion_era = 'after' GROUP BY 1 ORDER BY 1""")
+FROM silver WHERE congestion_era = 'after' GROUP BY 1 ORDER BY 1"""
 
-REVENUE_MONTH_BOROUGH_SQL = _silver_sql(f"""
+REVENUE_MONTH_BOROUGH_SQL = f"""
 SELECT pickup_month, pickup_borough, COUNT(*) AS trips,
        {sql.total('total_amount')} AS total_revenue, {sql.total('cbd_congestion_fee')} AS fee_revenue
-FROM silver WHERE pickup_borough IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2""")
+FROM silver WHERE pickup_borough IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
 
-TOP_ROUTES_BY_ERA_SQL = _silver_sql(f"""
+TOP_ROUTES_BY_ERA_SQL = f"""
 SELECT congestion_era, route_rank, pickup_zone, dropoff_zone, trips, avg_fare
 FROM (
     SELECT *, row_number() OVER (PARTITION BY congestion_era ORDER BY trips DESC, pickup_zone, dropoff_zone) AS route_rank
     FROM (SELECT congestion_era, pickup_zone, dropoff_zone, COUNT(*) AS trips, {sql.mean('fare_amount', 2)} AS avg_fare
           FROM silver WHERE pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL GROUP BY 1, 2, 3)
-) WHERE route_rank <= 10 ORDER BY 1, 2""")
+) WHERE route_rank <= 10 ORDER BY 1, 2"""

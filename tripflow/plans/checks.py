@@ -86,6 +86,11 @@ class RefreshOutcome:
         rows = [r.row() + (n,) for r, n in self.results]
         return spark.createDataFrame(rows, GATED_SCHEMA)
 
+    def row_counts(self, spark: SparkSession) -> DataFrame:
+        """Stored rows of each layer table that the run wrote, then their total."""
+        counts = {name: n for name, n in self.layer_rows.items() if name != "gold"} | self.gold_rows
+        return spark.createDataFrame([*counts.items(), ("total", sum(counts.values()))], "table_name string, rows long")
+
 
 def gated_refresh(
     lake: Lakehouse,
@@ -214,13 +219,7 @@ SELECT COUNT(*) AS rows, COUNT(*) FILTER (WHERE fare_amount <= 0 OR total_amount
 FROM bronze""")
 
 
-def _layer_counts_sql() -> str:
-    from tripflow.plans.silver import with_silver
-
-    return with_silver("""
+LAYER_COUNTS_SQL = """
 SELECT 'bronze' AS layer, CAST(NULL AS BIGINT) AS expected_rows, (SELECT COUNT(*) FROM bronze) AS actual_rows, false AS matches
 UNION ALL
-SELECT 'silver', CAST(NULL AS BIGINT), (SELECT COUNT(*) FROM silver), false""")
-
-
-LAYER_COUNTS_SQL = _layer_counts_sql()
+SELECT 'silver', CAST(NULL AS BIGINT), (SELECT COUNT(*) FROM silver), false"""

@@ -229,14 +229,8 @@ def build_gold(lake: Lakehouse, settings: Settings = DEFAULT) -> dict[str, int]:
     return run_together({name: (lambda n=name, df=df: write_gold(lake, n, df)) for name, df in frames.items()})
 
 
-# Check SQL for each Gold table, over the source tables.
-def _silver_with(select: str) -> str:
-    from tripflow.plans.silver import with_silver
-
-    return with_silver(select)
-
-
-CONGESTION_IMPACT_SQL = _silver_with(f"""
+# Check SQL for each Gold table, over Silver.
+CONGESTION_IMPACT_SQL = f"""
 SELECT congestion_era, COUNT(*) AS trips,
        {sql.mean('fare_amount', 2)} AS avg_fare,
        {sql.mean('tip_amount', 2)} AS avg_tip,
@@ -244,25 +238,25 @@ SELECT congestion_era, COUNT(*) AS trips,
        {sql.mean('trip_duration_min', 1, 0)} AS avg_duration_min,
        {sql.mean('cbd_congestion_fee', 3)} AS avg_congestion_fee
 FROM silver WHERE pickup_borough = 'Manhattan'
-GROUP BY congestion_era ORDER BY congestion_era""")
+GROUP BY congestion_era ORDER BY congestion_era"""
 
-DEMAND_BY_HOUR_SQL = _silver_with(f"""
+DEMAND_BY_HOUR_SQL = f"""
 SELECT pickup_hour, congestion_era, COUNT(*) AS trips, {sql.mean('fare_amount', 2)} AS avg_fare
-FROM silver GROUP BY pickup_hour, congestion_era ORDER BY pickup_hour, congestion_era""")
+FROM silver GROUP BY pickup_hour, congestion_era ORDER BY pickup_hour, congestion_era"""
 
-REVENUE_BY_BOROUGH_SQL = _silver_with(f"""
+REVENUE_BY_BOROUGH_SQL = f"""
 SELECT pickup_borough, congestion_era, COUNT(*) AS trips,
        {sql.total('total_amount')} AS total_revenue,
        {sql.mean('total_amount', 2)} AS avg_revenue_per_trip
 FROM silver WHERE pickup_borough IS NOT NULL
 GROUP BY pickup_borough, congestion_era
-ORDER BY total_revenue DESC, pickup_borough, congestion_era""")
+ORDER BY total_revenue DESC, pickup_borough, congestion_era"""
 
-TOP_ROUTES_SQL = _silver_with(f"""
+TOP_ROUTES_SQL = f"""
 SELECT pickup_zone, dropoff_zone, COUNT(*) AS trips, {sql.mean('fare_amount', 2)} AS avg_fare
 FROM silver WHERE pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL
 GROUP BY pickup_zone, dropoff_zone
-ORDER BY trips DESC, pickup_zone, dropoff_zone LIMIT 20""")
+ORDER BY trips DESC, pickup_zone, dropoff_zone LIMIT 20"""
 
 _GOLD_SQL = {
     "gold_congestion_impact": CONGESTION_IMPACT_SQL,
@@ -277,18 +271,8 @@ GOLD_COUNTS_SQL = "\nUNION ALL\n".join(
 )
 
 
-def _layer_views_sql() -> str:
-    from tripflow.plans.silver import with_silver
-
-    layers = with_silver(
-        "SELECT 'bronze' AS view_name, (SELECT COUNT(*) FROM bronze) AS row_count "
-        "UNION ALL SELECT 'silver', (SELECT COUNT(*) FROM silver)"
-    )
-    gold = "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS view_name, (SELECT COUNT(*) FROM ({q.strip()})) AS row_count" for name, q in _GOLD_SQL.items()
-    )
-    return f"SELECT * FROM ({layers})\nUNION ALL\n{gold}"
-
-
 # Check SQL: rows of every stored layer table.
-LAYER_VIEWS_SQL = _layer_views_sql()
+LAYER_VIEWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS view_name, (SELECT COUNT(*) FROM ({q.strip()})) AS row_count"
+    for name, q in {"bronze": "FROM bronze", "silver": "FROM silver", **_GOLD_SQL}.items()
+)

@@ -322,12 +322,6 @@ def _bronze_sql(select: str) -> str:
     return with_bronze(select)
 
 
-def _silver_sql(select: str) -> str:
-    from tripflow.plans.silver import with_silver
-
-    return with_silver(select)
-
-
 _KEPT_SQL = """(fare_amount > 0 AND total_amount > 0 AND trip_distance > 0 AND trip_distance < 100
     AND passenger_count BETWEEN 1 AND 6 AND tpep_dropoff_datetime > tpep_pickup_datetime
     AND date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) BETWEEN 1 AND 1440) IS TRUE"""
@@ -361,17 +355,18 @@ SELECT _source_file, SUM(c)::BIGINT AS rows, COUNT(*) AS distinct_rows, (SUM(c)
 FROM (SELECT *, COUNT(*) AS c FROM bronze GROUP BY ALL)
 GROUP BY 1 ORDER BY 1""")
 
-TRIPS_BY_ERA_SQL = _silver_sql("SELECT congestion_era, COUNT(*) AS trips FROM silver GROUP BY 1 ORDER BY 1")
+# Over Silver.
+TRIPS_BY_ERA_SQL = "SELECT congestion_era, COUNT(*) AS trips FROM silver GROUP BY 1 ORDER BY 1"
 
-TOP_BOROUGHS_SQL = _silver_sql(
+TOP_BOROUGHS_SQL = (
     "SELECT pickup_borough, COUNT(*) AS n FROM silver GROUP BY 1 ORDER BY n DESC, pickup_borough ASC NULLS LAST LIMIT 5"
 )
 
-FEE_BY_ERA_SQL = _silver_sql(
+FEE_BY_ERA_SQL = (
     f"SELECT congestion_era, {sql.mean('cbd_congestion_fee', 3)} AS avg_fee FROM silver GROUP BY 1 ORDER BY 1"
 )
 
-OVERALL_SQL = _silver_sql(
+OVERALL_SQL = (
     f"SELECT {sql.mean('fare_amount', 2)} AS avg_fare, {sql.mean('trip_distance', 2)} AS avg_distance FROM silver"
 )
 
@@ -395,13 +390,13 @@ FROM (
 )
 GROUP BY rule""")
 
-UNMATCHED_ZONES_SQL = _silver_sql(f"""
+UNMATCHED_ZONES_SQL = _bronze_sql(f"""
 SELECT role, location_id, trips, {sql.ratio('trips', 'total', 6)} AS share
 FROM (
-    SELECT 'pickup' AS role, pickup_location_id AS location_id, COUNT(*) AS trips FROM silver_valid GROUP BY 2
+    SELECT 'pickup' AS role, PULocationID AS location_id, COUNT(*) AS trips FROM (FROM bronze WHERE {_KEPT_SQL}) GROUP BY 2
     UNION ALL
-    SELECT 'dropoff', dropoff_location_id, COUNT(*) FROM silver_valid GROUP BY 2
-) u, (SELECT COUNT(*) AS total FROM silver_valid) t
+    SELECT 'dropoff', DOLocationID, COUNT(*) FROM (FROM bronze WHERE {_KEPT_SQL}) GROUP BY 2
+) u, (SELECT COUNT(*) AS total FROM (FROM bronze WHERE {_KEPT_SQL})) t
 WHERE location_id NOT IN (SELECT LocationID FROM taxi_zones WHERE LocationID IS NOT NULL)
 ORDER BY 1, 2""")
 

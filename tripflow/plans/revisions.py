@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Key columns of each Gold table; its other columns are measures.
@@ -48,13 +48,45 @@ def republished_trips(previous: DataFrame, current: DataFrame) -> DataFrame:
     other. A corrected trip appears twice: old values withdrawn, new ones added.
     """
     columns = [c for c in current.columns if c != "_ingested_at"]
-    shared = previous.select("_source_file").distinct().intersect(current.select("_source_file").distinct())
-    rows = _both(previous.select(*columns), current.select(*columns)).join(shared, "_source_file", "left_semi")
+    # as many names as there are files; known names let the scans skip all other files before anything is shuffled
+    shared = [r[0] for r in previous.select("_source_file").distinct().intersect(current.select("_source_file").distinct()).collect()]
+    rows = _both(*(load.select(*columns).where(F.col("_source_file").isin(shared)) for load in (previous, current)))
     copies = rows.groupBy(*columns).agg(F.count_if(~F.col("now")).alias("copies_before"), F.count_if("now").alias("copies_now"))
     change = F.when(F.col("copies_now") > F.col("copies_before"), "added").otherwise("withdrawn")
     return copies.where("copies_now != copies_before").select(change.alias("change"), "copies_before", "copies_now", *columns)
 
 
+#: Columns that a corrected trip shares with the record that it corrects.
+SAME_TRIP = ("_source_file", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID")
+
+
+def corrected_trips(republished: DataFrame) -> DataFrame:
+    """Withdrawn trips paired with the added ones that correct them, from the rows of republished_trips.
+
+    Both are trips of one file with the same vendor, times and places. Among
+    several of these, the withdrawn and the added ones are each ordered by their
+    total, then by their other columns, and pair up in this order; a trip left
+    over on one side has no pair.
+    """
+    columns = [c for c in republished.columns if c not in ("change", "copies_before", "copies_now")]
+    values = [c for c in columns if c not in SAME_TRIP]
+    order = ["total_amount", *(c for c in values if c != "total_amount")]
+    copies = F.sequence(F.lit(1), F.abs(F.col("copies_now") - F.col("copies_before")))
+    trips = republished.select(*SAME_TRIP, "change", F.struct(*values).alias("values"), F.explode(copies).alias("copy"))
+    # dealt by the trip once; both steps below keep that
+    trips = trips.repartition(*SAME_TRIP)
+    place = F.row_number().over(Window.partitionBy(*SAME_TRIP, "change").orderBy(*(F.col(f"values.{c}").asc_nulls_first() for c in order)))
+
+    def side(change: str) -> Column:
+        return F.first(F.when(F.col("change") == change, F.col("values")), ignorenulls=True)
+
+    pairs = trips.withColumn("place", place).groupBy(*SAME_TRIP, "place").agg(side("withdrawn").alias("old"), side("added").alias("new"))
+    changed = F.array_compact(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in values)))
+    return pairs.where("old is not null and new is not null").select(
+        *SAME_TRIP, changed.alias("changed_columns"), F.col("old.total_amount").alias("total_before"), F.col("new.total_amount").alias("total_now")
+    )
+
+
 def _figures(name: str, table: DataFrame) -> DataFrame:
     """A Gold table in long form: table_name, key_1, key_2, measure, value."""
     keys = [F.col(c).cast("string") for c in GOLD_KEYS[name]] + [F.lit(None).cast("string")]
@@ -63,18 +95,20 @@ def _figures(name: str, table: DataFrame) -> DataFrame:
     return table.select(F.lit(name).alias("table_name"), keys[0].alias("key_1"), keys[1].alias("key_2"), F.inline(pairs))
 
 
+def gold_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every figure of the four Gold tables: table_name, key_1, key_2, measure and value."""
+    return reduce(DataFrame.unionByName, (_figures(name, tables[name]) for name in GOLD_KEYS))
+
+
 def gold_revisions(earlier: Mapping[str, DataFrame], current: Mapping[str, DataFrame]) -> DataFrame:
     """Every published figure of two sets of Gold tables, with its change.
 
     A value is NULL where that side lacks the group, and so is the change.
     """
-    def long(tables: Mapping[str, DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, (_figures(name, tables[name]) for name in GOLD_KEYS))
-
     def value(side: Column) -> Column:
         return F.max(F.when(side, F.col("value")))
 
-    figures = _both(long(earlier), long(current)).groupBy("table_name", "key_1", "key_2", "measure")
+    figures = _both(gold_figures(earlier), gold_figures(current)).groupBy("table_name", "key_1", "key_2", "measure")
     compared = figures.agg(value(~F.col("now")).alias("earlier_value"), value(F.col("now")).alias("current_value"))
     return compared.withColumn("change", F.col("current_value") - F.col("earlier_value"))
 

@@ -73,56 +73,3 @@ def rejects_by_rule(bronze: DataFrame) -> DataFrame:
         for name, _ in rules
     ]
     return one_row.select(F.inline(F.array(*entries)))
-
-
-# Check SQL, as steps: whole minutes ridden, the trips that count, calendar values, then place names.
-SILVER_RULES_SQL = """
-    least(fare_amount, total_amount, trip_distance) > 0 AND fare_amount IS NOT NULL AND total_amount IS NOT NULL
-    AND trip_distance IS NOT NULL AND trip_distance < 100 AND passenger_count >= 1 AND passenger_count <= 6
-    AND tpep_pickup_datetime < tpep_dropoff_datetime
-    AND epoch(date_trunc('minute', tpep_dropoff_datetime)) - epoch(date_trunc('minute', tpep_pickup_datetime)) BETWEEN 60 AND 86400"""
-
-SILVER_SQL = f"""
-silver_valid AS (
-    FROM bronze
-    SELECT VendorID vendor_id, tpep_pickup_datetime pickup_datetime, tpep_dropoff_datetime dropoff_datetime,
-           passenger_count, trip_distance, payment_type, PULocationID pickup_location_id, DOLocationID dropoff_location_id,
-           fare_amount, tip_amount, tolls_amount, total_amount, congestion_surcharge,
-           CASE WHEN cbd_congestion_fee IS NULL THEN 0 ELSE cbd_congestion_fee END cbd_congestion_fee, _source_file,
-           ((epoch(date_trunc('minute', dropoff_datetime)) - epoch(date_trunc('minute', pickup_datetime))) / 60)::BIGINT trip_duration_min
-    WHERE {SILVER_RULES_SQL}
-),
-places AS (SELECT LocationID AS id, Zone AS zone_name, Borough AS borough_name FROM taxi_zones),
-silver AS (
-    FROM silver_valid
-    LEFT JOIN places AS origin ON origin.id = pickup_location_id
-    LEFT JOIN places AS target ON target.id = dropoff_location_id
-    SELECT silver_valid.*, extract('hour' FROM pickup_datetime)::BIGINT pickup_hour,
-           strftime(pickup_datetime, '%A') pickup_day_of_week,
-           make_timestamp(year(pickup_datetime), month(pickup_datetime), 1, 0, 0, 0) pickup_month,
-           if(year(pickup_datetime) < 2025, 'before', 'after') congestion_era,
-           origin.zone_name pickup_zone, origin.borough_name pickup_borough,
-           target.zone_name dropoff_zone, target.borough_name dropoff_borough
-)"""
-
-
-def with_silver(select: str) -> str:
-    """Check SQL: `select` over the CTEs `bronze`, `silver_valid` and `silver`."""
-    from tripflow.plans.bronze import BRONZE_SQL
-
-    return f"WITH {BRONZE_SQL},\n{SILVER_SQL}\n{select}"
-
-
-SILVER_BUILD_SQL = with_silver("SELECT * FROM silver")
-
-SILVER_CLEAN_SQL = with_silver("SELECT * FROM silver_valid")
-
-SILVER_TIME_FEATURES_SQL = with_silver("""
-SELECT pickup_datetime, CAST(hour(pickup_datetime) AS BIGINT) AS pickup_hour,
-       dayname(pickup_datetime) AS pickup_day_of_week,
-       CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS pickup_month,
-       CASE WHEN pickup_datetime >= TIMESTAMP '2025-01-01 00:00:00' THEN 'after' ELSE 'before' END AS congestion_era
-FROM silver_valid""")
-
-SILVER_ZONE_ENRICH_SQL = with_silver("""
-SELECT pickup_location_id, dropoff_location_id, pickup_zone, pickup_borough, dropoff_zone, dropoff_borough FROM silver""")

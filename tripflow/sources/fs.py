@@ -67,6 +67,12 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     return sorted(out)
 
 
+def file_marks(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Size and modification time of every file directly in folder, as one text by name."""
+    found = filesystem(spark, folder).listStatus(_jvm_path(spark, folder))
+    return {st.getPath().getName(): f"{st.getLen()} {st.getModificationTime()}" for st in found if st.isFile()}
+
+
 def part_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """Data files directly in `folder` with the given suffix, in name order."""
     fs = filesystem(spark, folder)

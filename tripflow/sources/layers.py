@@ -101,9 +101,40 @@ class Lakehouse:
         table is kept.
         `single_file` is for bounded results such as Gold tables.
         """
-        target = self.path(table)
+        staging, rows = self._stage(table, df, single_file)
+        try:
+            replaced = self._publish(table, staging)
+        except Exception:
+            fs.delete_own(self.spark, staging)
+            raise
+        self._published(table, replaced)
+        return rows
+
+    def overwrite_together(self, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Replace several small tables, or none of them if a write or publication fails; rows written by table."""
+        staged: dict[str, tuple[str, int]] = {}
+        published: dict[str, str | None] = {}
+        try:
+            for table, df in tables.items():
+                staged[table] = self._stage(table, df, single_file=True)
+            for table, (staging, _) in staged.items():
+                published[table] = self._publish(table, staging)
+        except Exception:
+            for table, replaced in published.items():  # back to the old tables
+                fs.rename(self.spark, self.path(table), staged[table][0])
+                if replaced:
+                    fs.rename(self.spark, replaced, self.path(table))
+            for staging, _ in staged.values():
+                fs.delete_own(self.spark, staging)
+            raise
+        for table, replaced in published.items():
+            self._published(table, replaced)
+        return {table: rows for table, (_, rows) in staged.items()}
+
+    def _stage(self, table: str, df: DataFrame, single_file: bool) -> tuple[str, int]:
+        """Write df beside the table; returns the staging folder and rows written."""
         tag = uuid.uuid4().hex[:12]
-        staging = f"{target}.staging-{tag}"
+        staging = f"{self.path(table)}.staging-{tag}"
         obs = Observation(f"rows_{tag}")
         out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if single_file:
@@ -116,26 +147,31 @@ class Lakehouse:
         except Exception:
             fs.delete_own(self.spark, staging)
             raise
-        rows = int(obs.get["rows"])
-        replaced = f"{target}.replaced-{tag}"
-        had_old = fs.exists(self.spark, target)
-        if had_old:
+        return staging, int(obs.get["rows"])
+
+    def _publish(self, table: str, staging: str) -> str | None:
+        """Put a staged table in the old one's place; returns where the old one is now, if there was one."""
+        target = self.path(table)
+        replaced = f"{target}.replaced-{staging.rpartition('-')[2]}" if fs.exists(self.spark, target) else None
+        if replaced:
             fs.rename(self.spark, target, replaced)
         else:
             fs.mkdirs(self.spark, target.rsplit("/", 1)[0])
         try:
             fs.rename(self.spark, staging, target)
         except Exception:
-            if had_old:
+            if replaced:
                 fs.rename(self.spark, replaced, target)
-            fs.delete_own(self.spark, staging)
             raise
-        if had_old and target in self._written_here:
-            # the replaced version was written by this run itself (e.g. the
-            # previous micro-batch of a stream), so it need not be kept
+        return replaced
+
+    def _published(self, table: str, replaced: str | None) -> None:
+        """Note that this run wrote the table, and remove the replaced version if that too was this run's own."""
+        target = self.path(table)
+        if replaced and target in self._written_here:
+            # such as the previous micro-batch of a stream, which need not be kept
             fs.delete_own(self.spark, replaced)
         self._written_here.add(target)
-        return rows
 
     def append(self, table: str, df: DataFrame) -> int:
         """Append rows to a stored table; returns rows written."""

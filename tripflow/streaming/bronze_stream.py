@@ -93,18 +93,20 @@ def partition_folder(column: str, value: str) -> str:
     return column + "=" + "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in value)
 
 
-def publish_file(spark: SparkSession, bronze_dir: str, path: str, ingested_at: str) -> bool:
+def publish_file(spark: SparkSession, bronze_dir: str, path: str, ingested_at: str, distinct: bool = False) -> bool:
     """Load one arrived file into Bronze unless it is already there; True when loaded now.
 
     The file becomes the Bronze partition ``_source_file=<name>``, the same
-    layout a batch load writes.
+    layout a batch load writes. With `distinct`, equal rows of the file are
+    loaded once.
     """
     name = path.rstrip("/").rsplit("/", 1)[-1]
     target = f"{bronze_dir}/{partition_folder('_source_file', name)}"
     if fs.exists(spark, target):
         return False
     staging = f"{bronze_dir}/_staging-{uuid.uuid4().hex[:12]}"
-    conformed_file(spark, path, ingested_at).write.mode("errorifexists").parquet(staging)
+    rows = conformed_file(spark, path, ingested_at)
+    (rows.dropDuplicates() if distinct else rows).write.mode("errorifexists").parquet(staging)
     fs.rename(spark, staging, target)
     return True
 
@@ -117,8 +119,14 @@ def start_bronze_stream(
     pattern: str = "yellow_tripdata_*.parquet",
     files_per_batch: int = 1,
     available_now: bool = True,
+    distinct: bool = False,
 ) -> StreamingQuery:
-    """Start loading arriving raw files into the Bronze folder."""
+    """Start loading arriving raw files into the Bronze folder.
+
+    With `distinct`, each distinct trip is loaded once. Only rows of one file can
+    be copies of each other, since the file is part of a row; so a file is compared
+    with itself when it arrives, and nothing is remembered from one to the next.
+    """
     fs.mkdirs(spark, bronze_dir)
 
     def load(batch: DataFrame, epoch_id: int) -> None:
@@ -126,7 +134,7 @@ def start_bronze_stream(
         paths = sorted(r.path for r in batch.collect())
         stamp = ingested_now()
         for p in paths:
-            publish_file(spark, bronze_dir, p, stamp)
+            publish_file(spark, bronze_dir, p, stamp, distinct)
 
     writer = file_arrivals(spark, landing_dir, pattern, files_per_batch).writeStream.foreachBatch(load)
     writer = writer.option("checkpointLocation", checkpoint_dir)
