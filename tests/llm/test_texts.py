@@ -180,3 +180,38 @@ def test_licences_are_found_within_other_text(spark):
     n = len(texts)
     assert sorted((r.id, r.paragraph, r.family) for r in found) == [(n - 3, 0, "MIT"), (n - 2, 1, "all rights reserved")]
     assert texts[n - 2][found[-1].start : found[-1].end] == "All rights reserved."
+
+
+#: Customary notices as they stand at the top of source files.
+WRAPPED = {
+    "GPL": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.""",
+    "BSD": """Redistribution and use in source and binary forms, with or
+without modification, are permitted provided that the following
+conditions are met:""",
+    "MIT": """Permission is hereby granted, free of charge, to any person
+obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction""",
+}
+
+
+def test_wrapped_notices_are_one_row_each(spark):
+    texts = [prose(30, s) for s in range(60)] + [f"{prose(9, 3)}\n\n{notice}\n\n{prose(9, 4)}" for notice in WRAPPED.values()]
+    texts += ["\n".join(prose(9, s) for s in range(5)) + f"\n{WRAPPED['MIT']}\n" + prose(9, 8)]
+    docs = frame(spark, texts)
+    found = sorted(license_scan.scan(docs, license_scan.fit(docs)).collect(), key=lambda r: r.id)
+    assert [(r.id, r.family, r.confirmed) for r in found] == [(60, "GPL", True), (61, "BSD", True), (62, "MIT", True), (63, "MIT", True)]
+    assert all(texts[r.id][r.start : r.end] in WRAPPED[r.family] for r in found)
+    assert license_scan.scan(docs.limit(0), license_scan.fit(docs)).count() == 0
+
+
+def test_a_language_with_one_text_in_many_copies_is_learned(spark):
+    texts = [("common", prose(20, s)) for s in range(400)] + [("rare", "žluťoučký kůň úpěl ďábelské ódy")] * 300 + [("numbers", "1 2 3")]
+    model = language_id.fit(spark.createDataFrame(texts, "lang string, text string"), sample_per_language=30)
+    assert set(model.languages) == {"common", "rare"}
+    (row,) = language_id.identify(frame(spark, ["kůň úpěl ódy"]), model).collect()
+    assert row.nearest == "rare"
+    empty = language_id.identify(frame(spark, ["x"]).limit(0), model)
+    assert empty.count() == 0

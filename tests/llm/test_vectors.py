@@ -67,3 +67,16 @@ def test_groups_equal_brute_force_on_chains_and_loose_groups(spark):
     got = {r.id: r for r in vector_dedup.near_duplicates(df)[0].collect()}
     assert [got[i].component_id for i in range(len(x))] == group.tolist()
     assert [got[i].kept for i in range(len(x))] == (group == np.arange(len(x))).tolist()
+
+
+def test_links_of_loose_groups_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "TARGET", 150)
+    pick = np.random.default_rng(1)
+    middles = pick.normal(size=(4, 64))
+    x = middles[pick.integers(0, 4, 1200)]
+    x = (x / np.linalg.norm(x, axis=1, keepdims=True) + 0.3 / 8 * pick.normal(size=x.shape)).astype("float32").astype(float)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.93).sum() - len(x)
+    df = spark.createDataFrame([(i, v.tolist(), 1, 0) for i, v in enumerate(x)], SCHEMA)
+    found = vector_dedup.near_duplicates(df)[0].agg(F.sum("n_links")).first()[0]
+    assert 0.995 * true <= found <= true

@@ -132,6 +132,7 @@ def encode_documents(
             ids = [bpe.encode(t or "") for t in rows["text"]]
             back = {"decoded": [bpe.decode(x) for x in ids]} if decoded else {}
             yield {"id": rows["id"], "n_tokens": [len(x) // 4 for x in ids], "token_ids": ids} | back
+        bpe.older = {}  # the worker may do other work next
 
     kind = docs.select(quoted(id_column)).dtypes[0][1]
     schema = f"id {kind}, n_tokens bigint, token_ids binary" + ", decoded string" * decoded

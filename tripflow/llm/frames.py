@@ -90,5 +90,6 @@ def map_rows(df: DataFrame, task: Callable[[Iterator[dict]], Iterable[dict]], sc
 
         for out in task(columns()):
             yield pa.RecordBatch.from_arrays([pa.array(out[f.name], type=f.type) for f in arrow], schema=arrow)
+        pa.default_memory_pool().release_unused()  # workers live on between tasks
 
     return importable(df).mapInArrow(run, target)

@@ -14,10 +14,10 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.frames import importable, map_rows, quoted
+from tripflow.llm.frames import map_rows, quoted
 
 #: Length of a vector: n-grams share so many cells.
 CELLS = 1 << 13
@@ -97,9 +97,10 @@ def cluster(vectors: np.ndarray, clusters: int, rounds: int = 12) -> tuple[np.nd
 def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", clusters: int = 4, sample_per_language: int = 800) -> LanguageModel:
     """Learn from all rows with a text and a language.
 
-    Document frequencies come from every row. Centroids come from about
-    sample_per_language rows of each language, drawn by a hash of the text;
-    copies count once.
+    Document frequencies come from every row. Centroids come from the
+    sample_per_language texts of each language with the lowest hashes, or from
+    all of them if there are fewer; copies count once, so that a language with a
+    single text in many copies is learned too.
     """
     rows = labelled.select(quoted(text_column).alias("text"), quoted(language_column).cast("string").alias("lang")).where("text is not null and lang is not null")
 
@@ -117,22 +118,28 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
     counts[spread.iloc[:, 0] + 1] = spread.iloc[:, 1]
     idf = np.log((1 + counts[0]) / (1 + counts[1:])) + 1
 
-    # as few rows as the model has languages; the draw then happens where the texts are read
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not sizes:
+    # the highest hash drawn of each language: as few rows as there are languages; the draw then happens where the texts are read
+    draw = F.xxhash64(F.lit("sample"), "text")
+    lowest = Window.partitionBy("lang").orderBy("draw")
+    drawn = rows.where(F.col("text").rlike(r"\p{L}")).select("lang", draw.alias("draw")).distinct()
+    drawn = drawn.withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= sample_per_language)
+    limits = {r.lang: r.highest for r in drawn.groupBy("lang").agg(F.max("draw").alias("highest")).collect()}
+    if not limits:
         return LanguageModel(idf, [], np.zeros((0, CELLS), np.float32), np.zeros(0))
-    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, sample_per_language / n)))[F.col("lang")]
-    draw = F.xxhash64(F.lit("sample"), "text") / 2.0**64 + 0.5
-    sample = rows.where(draw < share).select("lang", "text").distinct()
+    limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))[F.col("lang")]
+    sample = rows.where(draw <= limit).select("lang", "text").distinct()
+
+    def vectors(batches: Iterator[dict]) -> Iterable[dict]:
+        for batch in batches:
+            found = [(lang, vector(c, idf)) for lang, text in zip(batch["lang"], batch["text"]) if (c := gram_counts(text)) is not None]
+            yield {"lang": [lang for lang, _ in found], "vector": [v for _, v in found]}
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
-        found = [c for t in sorted(group["text"]) if (c := gram_counts(t)) is not None]
-        if not found:
-            return pd.DataFrame({"lang": [], "centroid": [], "reach": []})
-        middle, reach = cluster(np.array([vector(c, idf) for c in found]), clusters)
+        found = np.stack(group["vector"])
+        middle, reach = cluster(found[np.lexsort(found.T[:64])], clusters)  # in an order of their own
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.tolist() for c in middle], "reach": reach})
 
-    learned = importable(sample).groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>, reach double").collect()
+    learned = map_rows(sample, vectors, "lang string, vector array<float>", rows_per_batch=100).groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>, reach double").collect()
     learned.sort(key=lambda r: (r.lang, r.centroid))
     return LanguageModel(
         idf, [r.lang for r in learned], np.array([r.centroid for r in learned], np.float32).reshape(-1, CELLS), np.array([r.reach for r in learned])

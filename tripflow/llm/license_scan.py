@@ -4,7 +4,9 @@ A multinomial logistic regression on sparse word n-grams tells licence families
 apart from each other and from everything else. It learns from known notices,
 with words missing and other text around them, and from paragraphs of the corpus.
 A held-out part calibrates its probabilities. A family counts as confirmed only
-if the paragraph also holds most of one of that family's notices.
+if the paragraph also holds most of one of that family's notices, and as refuted
+if it holds little of any. Notices are found on a single line and across the
+lines that they are wrapped over.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import random
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,7 +31,7 @@ NOTICES = {
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0": ["To the extent possible under law, the author has waived all copyright and related rights to this work", "Dedicated to the public domain under CC0 1.0"],
-    "GPL": ["This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU General Public License, version 2", "you can redistribute it and/or modify it under the terms of the GNU General Public License", "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "GPL": ["This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU General Public License, version 2", "you can redistribute it and/or modify it under the terms of the GNU General Public License", "under the terms of the GNU General Public License", "SPDX-License-Identifier: GPL-3.0-or-later"],
     "LGPL": ["Licensed under the GNU Lesser General Public License, version 3", "under the terms of the GNU Lesser General Public License"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "SPDX-License-Identifier: MIT"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0", "Licensed under the Mozilla Public License 2.0"],
@@ -38,6 +41,8 @@ NOTICES = {
 MARKS = str.maketrans({c: " " for c in ",;:!?()[]{}<>\"'`*/|"})
 #: Share of a notice's word pairs that a paragraph must hold to confirm it.
 CONFIRMED = 0.6
+#: Share below which the paragraph is no notice of that family after all.
+REFUTED = 0.3
 UNKNOWN = "unknown"
 
 
@@ -85,6 +90,40 @@ class LicenseModel:
         """Lead over unknown that the nearest family has without any words, mostly far below zero."""
         return float((self.bias[1:] - self.bias[0]).max()) + 1e-3
 
+    @cached_property
+    def notices(self) -> list[tuple[str, frozenset[str]]]:
+        """Family and word pairs of every notice."""
+        return [(family, notice) for family, notices in zip(self.families, self.templates) for notice in notices]
+
+    @cached_property
+    def pairs(self) -> frozenset[str]:
+        """Word pairs of all notices."""
+        return frozenset().union(*(notice for _, notice in self.notices))
+
+    def wrapped(self, lines: list[str]) -> list[tuple[int, int, str]]:
+        """First and last line, and family, of each notice that only several of these plain lines together hold most of.
+
+        Notices held most completely come first.
+        """
+        words = [(word, number) for number, line in enumerate(lines) for word in line.split()]
+        text = [word for word, _ in words]
+        held = self.pairs.intersection(map(" ".join, zip(text, text[1:])))
+        found = []
+        for family, notice in self.notices if len(held) > 1 else []:
+            share = len(held & notice) / len(notice)
+            if share < CONFIRMED:
+                continue
+            needed = max(CONFIRMED, 0.9 * share) * len(notice)  # a pair may also stand elsewhere
+            places = [(words[i][1], words[i + 1][1], pair) for i in range(len(text) - 1) if (pair := f"{text[i]} {text[i + 1]}") in notice]
+            for at, (first, *_) in enumerate(places):  # the shortest stretch that holds enough
+                seen: set[str] = set()
+                for _, last, pair in places[at:]:
+                    seen.add(pair)
+                    if len(seen) >= needed:
+                        found.append((-share, last - first, first, last, family))
+                        break
+        return [(first, last, family) for _, size, first, last, family in sorted(found) if size]
+
     def possible(self, paragraph: str) -> bool:
         """False if this plain paragraph's words can't give any family a lead."""
         return self.behind + sum(map(self.leads.__getitem__, self.leads.keys() & paragraph.split())) > 0
@@ -161,14 +200,44 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def scan(docs: DataFrame, model: LicenseModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per paragraph that the model gives to a licence family.
+def notices(model: LicenseModel, text: str) -> list[tuple]:
+    """The rows of scan() for one text, without its id."""
+    lines, words, found, start = text.split("\n"), plain(text).split("\n"), [], 0
+    for filled, run in groupby(range(len(lines)), lambda i: bool(words[i].strip())):
+        run = list(run)
+        places = []
+        for i in run:
+            places.append(start)
+            start += len(lines[i]) + 1
+        if not filled:
+            continue
+        rows = {}
+        for at, i in enumerate(run):
+            if model.possible(words[i]):
+                family, chance, alike = model.classify(lines[i])
+                if family != UNKNOWN and alike >= REFUTED:
+                    rows[at] = (at, at, family, chance, alike)
+        sure = {at: row for at, row in rows.items() if row[4] >= CONFIRMED}
+        for first, last, family in model.wrapped([words[i] for i in run]) if len(run) > 1 else []:
+            if not any(at in sure for at in range(first, last + 1)) and not any(row[2] == family for row in sure.values()):
+                result = model.classify(" ".join(lines[i] for i in run[first : last + 1]))
+                if result[0] == family and result[2] >= CONFIRMED:
+                    sure |= dict.fromkeys(range(first, last + 1), (first, last, *result))
+        for first, last, family, chance, alike in sorted(set((sure or rows).values())):
+            found.append((run[first], places[first], places[last] + len(lines[run[last]]), family, chance, alike, alike >= CONFIRMED))
+    return found
+
 
-    Columns: id, paragraph (line number from 0), start and end (characters of
-    the text), family, probability, similarity (share of the nearest notice that
-    the paragraph holds) and confirmed (similarity is high enough). Every line is
-    a paragraph and has one family at most. Null and empty texts have no rows;
-    repeated rows give repeated results.
+def scan(docs: DataFrame, model: LicenseModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per line or run of lines that the model gives to a licence family.
+
+    Columns: id, paragraph (number of the first line, from 0), start and end
+    (characters of the text), family, probability, similarity (share of the
+    nearest notice that the lines hold) and confirmed (similarity is high
+    enough). A notice may be wrapped over lines with no blank one between them.
+    A line belongs to one row at most, and lines that aren't confirmed are left
+    out beside a confirmed notice. Null and empty texts have no rows; repeated
+    rows give repeated results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = ["id", "paragraph", "start", "end", "family", "probability", "similarity", "confirmed"]
@@ -178,13 +247,7 @@ def scan(docs: DataFrame, model: LicenseModel, id_column: str = "doc_id", text_c
         for rows in batches:
             found = []
             for key, text in zip(rows["id"], rows["text"]):
-                start = 0
-                text = text or ""
-                for number, (line, words) in enumerate(zip(text.split("\n"), plain(text).split("\n"))):
-                    if model.possible(words) and (result := model.classify(line))[0] != UNKNOWN:
-                        family, chance, alike = result
-                        found.append((key, number, start, start + len(line), family, chance, alike, alike >= CONFIRMED))
-                    start += len(line) + 1
+                found += [(key, *notice) for notice in notices(model, text or "")]
             yield {name: [f[i] for f in found] for i, name in enumerate(names)}
 
     kind = docs.select(quoted(id_column)).dtypes[0][1]

@@ -63,6 +63,17 @@ def pruned_graph(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return graph
 
 
+def both_ways(graph: np.ndarray) -> np.ndarray:
+    """The graph with every link in both directions, so that a row is found from all rows that it leads to."""
+    rows, places = np.nonzero(graph >= 0)
+    pairs = np.unique(np.concatenate((rows * len(graph) + graph[rows, places], graph[rows, places] * len(graph) + rows)))
+    start, end = pairs // len(graph), pairs % len(graph)
+    counts = np.bincount(start, minlength=len(graph))
+    out = np.full((len(graph), max(1, counts.max(initial=0))), -1)
+    out[start, np.arange(len(start)) - np.repeat(np.cumsum(counts) - counts, counts)] = end
+    return out
+
+
 def within_range(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, own: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """(query, row) of the rows found within the cosine; own has each query's place in x, or -1.
 
@@ -198,6 +209,7 @@ def near_duplicates(
             at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
             at = at[ids[at] == near]  # the others aren't in this shard
             graph[row, : len(at)] = at
+        graph = both_ways(graph)
         own = np.minimum(np.searchsorted(ids, asked), len(ids) - 1)
         own = np.where(ids[own] == asked, own, -1)
         q, r = within_range(unit(asking["v"]), unit(base["v"]), graph, own, cosine)
