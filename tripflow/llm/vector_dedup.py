@@ -27,6 +27,8 @@ OVERLAP = 4
 PIVOTS = 64
 #: Links of a vector within a shard, candidates for them, and steps of the greedy search.
 DEGREE, POOL, STEPS = 16, 40, 6
+#: Links followed together.
+TOGETHER = 1 << 17
 #: Vectors whose links the audit counts by brute force.
 AUDITED = 1000
 
@@ -63,24 +65,24 @@ def pruned_graph(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return graph
 
 
-def both_ways(graph: np.ndarray) -> np.ndarray:
-    """The graph with every link in both directions, so that a row is found from all rows that it leads to."""
+def both_ways(graph: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every link of the graph in both directions, so that a row is found from all rows that it leads to.
+
+    Row i leads to the second array's values from the first one's place i up to its next.
+    """
     rows, places = np.nonzero(graph >= 0)
-    pairs = np.unique(np.concatenate((rows * len(graph) + graph[rows, places], graph[rows, places] * len(graph) + rows)))
-    start, end = pairs // len(graph), pairs % len(graph)
-    counts = np.bincount(start, minlength=len(graph))
-    out = np.full((len(graph), max(1, counts.max(initial=0))), -1)
-    out[start, np.arange(len(start)) - np.repeat(np.cumsum(counts) - counts, counts)] = end
-    return out
+    ends, n = graph[rows, places], len(graph)
+    pairs = np.unique(np.concatenate((rows * n + ends, ends * n + rows)))
+    return np.searchsorted(pairs, np.arange(n + 1) * n), pairs % n
 
 
-def within_range(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, own: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def within_range(queries: np.ndarray, x: np.ndarray, graph: tuple[np.ndarray, np.ndarray], own: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """(query, row) of the rows found within the cosine; own has each query's place in x, or -1.
 
     Every query takes STEPS greedy steps, each from the nearest row it hasn't
     left yet, and then goes on from all rows in range until it meets no new one.
     """
-    n = len(x)
+    n, (starts, ends) = len(x), graph
     seen = np.full((len(queries), n), -2.0)
     left = np.zeros(seen.shape, bool)
     medoids = np.unique(np.concatenate(([int((x @ x.sum(axis=0)).argmax())], np.linspace(0, n - 1, min(n, 24)).astype(int))))
@@ -90,11 +92,14 @@ def within_range(queries: np.ndarray, x: np.ndarray, graph: np.ndarray, own: np.
 
     def leave(query: np.ndarray, row: np.ndarray) -> None:
         left[query, row] = True
-        for at in range(0, len(query), 1 << 15):
-            ahead = graph[row[at : at + (1 << 15)]]
-            by = np.repeat(query[at : at + (1 << 15)], ahead.shape[1])
-            ahead = ahead.ravel()
-            new = (ahead >= 0) & (seen[by, ahead] == -2)
+        first, size = starts[row], starts[row + 1] - starts[row]
+        total = np.cumsum(size)
+        # some rows have very many links, so the work is cut by links
+        cuts = np.unique(np.concatenate(([0], np.searchsorted(total, np.arange(TOGETHER, total[-1], TOGETHER)), [len(row)])))
+        for a, b in zip(cuts, cuts[1:]):
+            by = np.repeat(query[a:b], size[a:b])
+            ahead = ends[np.arange(len(by)) + np.repeat(first[a:b] - total[a:b] + size[a:b] + (total[a] - size[a]), size[a:b])]
+            new = seen[by, ahead] == -2
             pairs = np.unique(by[new] * n + ahead[new])
             by, ahead = pairs // n, pairs % n
             seen[by, ahead] = np.einsum("pd,pd->p", queries[by], x[ahead])
