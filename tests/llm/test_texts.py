@@ -111,7 +111,10 @@ def plain_dedup(texts, least):
     return [[x[2] for x in lines if x[0] == d and x[:2] not in gone] for d in range(len(texts))]
 
 
-def test_repeated_runs_equal_brute_force(spark):
+@pytest.mark.parametrize("paired", [1, 6, 1000])
+def test_repeated_runs_equal_brute_force(spark, monkeypatch, paired):
+    """Whether positions of a line are joined in pairs or told apart by their windows."""
+    monkeypatch.setattr(line_dedup, "PAIRED", paired)
     pick = random.Random(2)
     pool = [prose(pick.randrange(1, 9), s) for s in range(30)]
     texts = ODD + ["\n".join(pick.choice(pool) for _ in range(pick.randrange(12))) for _ in range(40)]
@@ -123,6 +126,15 @@ def test_repeated_runs_equal_brute_force(spark):
         assert got[i].removed_lines or got[i].text == text
 
 
+def test_repeated_runs_with_null_ids_and_without_rows(spark):
+    passage = "\n".join(prose(6, s) for s in range(4))
+    rows = [(7, passage), (7, passage), (None, passage), (3, f"new\n{passage}"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(line_dedup.drop_repeated_runs(docs, min_words=20).collect(), key=str)
+    assert got == sorted([(7, "", 4), (7, "", 4), (None, passage, 0), (3, "new", 4), (None, None, 0)], key=str)
+    assert line_dedup.drop_repeated_runs(docs.limit(0), min_words=20).collect() == []
+
+
 def test_mix_shares_shortages_with_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10.0), ("a", "y", 500.0), ("b", "z", 500.0)], "level0 string, level1 string, supply double")
     got = {r.level1: r.budget for r in mixing.share_out(leaves, ["level0", "level1"], {}, 200).collect()}
