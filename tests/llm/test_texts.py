@@ -71,7 +71,7 @@ def plain_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-@pytest.mark.parametrize("paired", [32, 1])
+@pytest.mark.parametrize("paired", [32, 4, 1])
 def test_simhash_groups_equal_brute_force(spark, monkeypatch, paired):
     monkeypatch.setattr(simhash, "PAIRED", paired)  # 1: every shared key takes the way for crowded keys
     base = prose(400, 1)

@@ -5,7 +5,9 @@ most `max_bits` bits, some segment starts a chain whose first 1, 2, ... segments
 differ in no more than their proportional share of those bits. With five
 segments and two bits that share is 0.4 a segment, so the first two segments of
 the chain are equal: they are the join key, and the later shares drop most
-candidates before the whole distance is counted.
+candidates before the whole distance is counted. Where a key is crowded, it is
+lengthened by a part of the remaining bits: cut into one part more than bits may
+differ, one part is equal again.
 """
 
 from __future__ import annotations
@@ -80,34 +82,53 @@ def chain_starts_at(i: int, masks: list[int], difference: Column, max_bits: int)
     return held
 
 
+def rest_of(mask: int, parts: int) -> list[int]:
+    """The bits that a mask lacks, dealt in order to so many masks of nearly equal size."""
+    free = [k for k in range(64) if not mask >> k & 1]
+    ends = [len(free) * i // parts for i in range(parts + 1)]
+    return [sum(1 << k for k in free[a:b]) for a, b in zip(ends, ends[1:])]
+
+
+def by_company(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key (i, j, part) 2 to PAIRED rows have, and those whose key more have."""
+    sizes = keyed.groupBy("i", "j", "part").agg(F.count("*").alias("n")).where("n > 1")
+    shared = cut(keyed.join(sizes, ["i", "j", "part"]))
+    return shared.where(F.col("n") <= PAIRED).drop("n"), shared.where(F.col("n") > PAIRED).drop("n")
+
+
+def _key(i: int, j: int, mask: int) -> Column:
+    """The bits under a mask, as the key of chain i and part j of the rest."""
+    return F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col("bits").bitwiseAND(F.lit(_signed(mask)).cast("bigint")).alias("part"))
+
+
 def linked_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links (a, b) between distinct fingerprints `bits` that join all within max_bits of each other.
 
-    Keys with few fingerprints compare them in pairs. Where many share a key,
-    pairs would grow with the square of their number; there each fingerprint
+    Keys with few fingerprints compare them in pairs; others are lengthened.
+    Where many share even a long key, pairs would grow with the square of their
+    number; there each fingerprint
     instead meets the others at the values that lie halfway between them, and
     links to the smallest one it meets: the same components, in linear space.
     """
     if max_bits < 2 or max_bits % 2:
         raise ValueError("max_bits must be an even number from 2")
     masks = segments(max_bits)
-    keys = F.array(*(
-        F.struct(F.lit(i).alias("i"), F.col("bits").bitwiseAND(F.lit(_signed(sum(masks[(i + k) % len(masks)] for k in range(2)))).cast("bigint")).alias("part"))
-        for i in range(len(masks))
-    ))
-    keyed = prints.select("bits", F.explode(keys).alias("key")).select("bits", "key.i", "key.part")
-    sizes = keyed.groupBy("i", "part").agg(F.count("*").alias("n")).where("n > 1")
-    shared = cut(keyed.join(sizes, ["i", "part"]))
-    few = shared.where(F.col("n") <= PAIRED)
+    chains = [sum(masks[(i + k) % len(masks)] for k in range(2)) for i in range(len(masks))]
+    few, crowded = by_company(prints.select("bits", F.inline(F.array(*(_key(i, 0, chain) for i, chain in enumerate(chains))))))
+    longer = F.lit(None)
+    for i, chain in enumerate(chains):
+        longer = F.when(F.col("i") == i, F.array(*(_key(i, j, chain | more) for j, more in enumerate(rest_of(chain, max_bits + 1))))).otherwise(longer)
+    more_few, many = by_company(crowded.select("bits", F.inline(longer)))
+    few = few.union(more_few)
     difference = F.col("a").bitwiseXOR(F.col("b"))
     held = F.lit(False)
     for i in range(len(masks)):
         held |= (F.col("i") == i) & chain_starts_at(i, masks, difference, max_bits)
     pairs = (
-        few.select("i", "part", F.col("bits").alias("a")).join(few.select("i", "part", F.col("bits").alias("b")), ["i", "part"])
+        few.select("i", "j", "part", F.col("bits").alias("a")).join(few.select("i", "j", "part", F.col("bits").alias("b")), ["i", "j", "part"])
         .where("a < b").where(held).where(F.bit_count(difference) <= max_bits).select("a", "b")
     )
-    many = shared.where(F.col("n") > PAIRED).select("bits", F.col("bits").alias("at")).distinct()
+    many = many.select("bits", F.col("bits").alias("at")).distinct()
     near = F.array(F.col("at"), *(F.col("at").bitwiseXOR(F.lit(_signed(1 << k)).cast("bigint")) for k in range(64)))
     for step in range(max_bits // 2):
         many = many.select("bits", F.explode(near).alias("at"))

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tripflow.llm.frames import importable, quoted
 
 #: Candidates and queries that meet in one cell.
-CANDIDATES, QUERIES = 8192, 1024
+CANDIDATES, QUERIES = 16384, 32768
+#: Queries of a cell whose first scores are held at a time.
+HELD = 128
 #: Dimensions added at a time.
 BLOCK = 8
 
@@ -36,20 +38,22 @@ def quantised(vector: Column, scale: int) -> Column:
 def best_in_cell(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int) -> list[tuple]:
     """(query id, candidate id, score) of each query's k best candidates with another id; ties to smaller ids."""
     dims = np.argsort(-(candidates.astype(float) ** 2).sum(axis=0), kind="stable")
-    queries, columns = queries[:, dims], np.ascontiguousarray(candidates[:, dims].T)
+    queries, whole = queries[:, dims].astype(np.int64), np.ascontiguousarray(candidates[:, dims].T)
+    columns = whole.astype(float)
     edges = list(range(0, len(dims), BLOCK))
 
     def remaining(x: np.ndarray) -> np.ndarray:
         """Length of what lies behind each block; x has one dimension per row."""
-        mass = np.add.reduceat(x.astype(float) ** 2, edges, axis=0)
+        mass = np.add.reduceat(x**2, edges, axis=0)
         return np.sqrt(np.maximum(0, mass[::-1].cumsum(axis=0)[::-1] - mass)) * (1 + 1e-9)
 
-    query_rest, rest = remaining(queries.T), remaining(columns)
-    first = queries[:, :BLOCK].astype(float) @ columns[:BLOCK].astype(float)
+    query_rest, rest = remaining(queries.T.astype(float)), remaining(columns)
     found = []
     for q, (query, own) in enumerate(zip(queries, query_ids)):
+        if q % HELD == 0:
+            first = queries[q : q + HELD, :BLOCK].astype(float) @ columns[:BLOCK]
         alive = np.flatnonzero(ids != own)
-        score = first[q, alive]
+        score = first[q % HELD, alive]
         for b, at in enumerate(edges):
             if b:
                 score = score + query[at : at + BLOCK].astype(float) @ columns[at : at + BLOCK, alive]
@@ -58,7 +62,7 @@ def best_in_cell(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndar
                 floor = np.partition(score - slack, len(alive) - k)[len(alive) - k]
                 stay = score + slack >= floor
                 alive, score = alive[stay], score[stay]
-        exact = query @ columns[:, alive]
+        exact = query @ whole[:, alive].astype(np.int64)
         for i in np.lexsort((ids[alive], -exact))[:k]:
             found.append((own, ids[alive[i]], exact[i]))
     return found
@@ -78,7 +82,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
         quoted(id_column).cast("bigint").alias("id"), quantised(vector, scale).alias("v"), F.size(vector).alias("dims"),
         F.coalesce(is_query, F.lit(False)).alias("asks"), F.monotonically_increasing_id().alias("place"),
     ).where("dims > 0")
-    sizes = rows.agg(F.count("*"), F.count_if("asks")).first()
+    largest = F.max(F.array_max(F.transform("v", lambda x: F.greatest(x, -1 - x))))
+    sizes = rows.agg(F.count("*"), F.count_if("asks"), largest).first()
+    kind = next(name for name, bits in [("smallint", 15), ("int", 31), ("bigint", 64)] if (sizes[2] or 0) < 1 << bits)
+    rows = rows.withColumn("v", F.col("v").cast(f"array<{kind}>"))
     across, down = -(-sizes[0] // CANDIDATES) or 1, -(-sizes[1] // QUERIES) or 1
     place = F.xxhash64("place")  # the row's place in the input spreads even equal rows evenly
     candidates = rows.withColumn("c", F.pmod(place, F.lit(across)).cast("int")).withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(down - 1))))
