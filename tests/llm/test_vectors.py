@@ -80,3 +80,25 @@ def test_links_of_loose_groups_are_counted(spark, monkeypatch):
     df = spark.createDataFrame([(i, v.tolist(), 1, 0) for i, v in enumerate(x)], SCHEMA)
     found = vector_dedup.near_duplicates(df)[0].agg(F.sum("n_links")).first()[0]
     assert 0.995 * true <= found <= true
+
+
+def test_links_count_wherever_they_were_found(spark, monkeypatch):
+    """A search that misses pairs in the first shard that they share, and finds them in a later one."""
+    monkeypatch.setattr(vector_dedup, "TARGET", 40)
+    monkeypatch.setattr(vector_dedup, "MOST", 120)
+    pick = np.random.default_rng(8)
+    middles = np.repeat(pick.normal(size=(60, 16)), 5, axis=0)
+    x = (middles + 0.05 * pick.normal(size=middles.shape)).astype("float32").astype(float)
+    searched = vector_dedup.within_range
+
+    def forgetful(queries, x, *rest):
+        q, r = searched(queries, x, *rest)
+        seen = (np.abs(queries[q]).sum(axis=1) * 1e6).astype(int) + len(x)
+        return q[seen % 3 > 0], r[seen % 3 > 0]
+
+    monkeypatch.setattr(vector_dedup, "within_range", forgetful)
+    df = spark.createDataFrame([(i, v.tolist(), 1, 0) for i, v in enumerate(x)], SCHEMA)
+    got = {r.id: r.n_links for r in vector_dedup.near_duplicates(df)[0].collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert [got[i] for i in range(len(x))] == true.tolist()

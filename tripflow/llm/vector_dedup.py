@@ -4,12 +4,15 @@ Vectors of a label go to the shards of their nearest pivots, several each, so
 that shards overlap. Each shard links its vectors to near and far ones, pruned
 so that no link is redundant; a vector's links from all its shards are united.
 A greedy search from medoids, and from the vector itself where it is in the
-shard, then widens over everything within range. Cosines decide each link in
-double precision, and a brute-force audit measures how many links were found.
+shard, then widens over everything within range. The links found make groups;
+within these, cosines in double precision verify and count each link, and a
+brute-force audit measures how many links were found.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -123,6 +126,29 @@ def smallest_reached(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     return root
 
 
+def links_counted(asking: pd.DataFrame, base: pd.DataFrame, cosine: float) -> np.ndarray:
+    """For each asking vector, the others of its group in base that it links with, copies included.
+
+    All rows are of one shard. A pair that shares several shards counts in the
+    first of them, whichever of them it was found in.
+    """
+    shard, width = base["shard"].iloc[0], max(asking["shards"].map(len).max(), base["shards"].map(len).max())
+    mine, theirs = (np.array([[*s, *[shard] * (width - len(s))] for s in x["shards"]]) for x in (asking, base))
+    queries, x, copies = unit(asking["v"]), unit(base["v"]), base["copies"].to_numpy()
+    counts, step = np.zeros(len(asking), np.int64), max(1, TOGETHER // len(base))
+    for at in range(0, len(asking), step):
+        part = slice(at, at + step)
+        linked = queries[part] @ x.T >= cosine
+        linked &= asking["component"].to_numpy()[part, None] == base["component"].to_numpy()
+        linked &= asking["id"].to_numpy()[part, None] != base["id"].to_numpy()
+        for earlier in mine[part].T:
+            if (earlier < shard).any():
+                for other in theirs.T:
+                    linked &= (earlier[:, None] != other) | (earlier[:, None] >= shard)
+        counts[part] = linked @ copies
+    return counts
+
+
 def divide(rows: DataFrame) -> DataFrame:
     """rows (label, id, v) with the column `shard`, once for each of the OVERLAP shards a vector joins.
 
@@ -201,14 +227,19 @@ def near_duplicates(
 
     graph = importable(members).groupBy("shard", "block").applyInPandas(link, "id bigint, near array<bigint>")
     united = graph.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    base = members.join(united, "id").withColumn("asking", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    asking = members.withColumnRenamed("block", "asking").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    def meeting(rows: DataFrame, task: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+        """task over every two blocks of a shard: the asking vectors and those that they may link with."""
+        keys, all_blocks = ["shard", "block", "asking"], F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        asking = rows.withColumnRenamed("block", "asking").withColumn("block", all_blocks)
+        base = renewed(rows.withColumn("asking", all_blocks))
+        return cut(importable(asking).groupBy(*keys).cogroup(base.groupBy(*keys)).applyInPandas(task, schema))
 
     def search(asking: pd.DataFrame, base: pd.DataFrame) -> pd.DataFrame:
         if asking.empty or base.empty:
-            return pd.DataFrame({"id": [], "n": [], "root": []})
+            return pd.DataFrame({"id": [], "root": []})
         asking, base = asking.sort_values("id"), base.sort_values("id")
-        ids, asked, shard = base["id"].to_numpy(), asking["id"].to_numpy(), asking["shard"].iloc[0]
+        ids, asked = base["id"].to_numpy(), asking["id"].to_numpy()
         graph = np.full((len(ids), max(1, base["near"].map(len).max())), -1)
         for row, near in enumerate(base["near"]):
             at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
@@ -218,27 +249,23 @@ def near_duplicates(
         own = np.minimum(np.searchsorted(ids, asked), len(ids) - 1)
         own = np.where(ids[own] == asked, own, -1)
         q, r = within_range(unit(asking["v"]), unit(base["v"]), graph, own, cosine)
-        q, r = q[asked[q] != ids[r]], r[asked[q] != ids[r]]
-        # a pair that shares several shards counts in the first of them
-        width = max(asking["shards"].map(len).max(), base["shards"].map(len).max())
-        mine, theirs = (np.array([[*s, *[pad] * (width - len(s))] for s in x["shards"]]) for x, pad in ((asking, -(2**63)), (base, 2**63 - 1)))
-        before = np.zeros(len(q), bool)
-        for i in range(width):
-            for j in range(width):
-                before |= (mine[q, i] == theirs[r, j]) & (mine[q, i] < shard)
-        # all links count for the groups; one to the smallest member of each group here keeps it together
+        # one link to the smallest member of each group here keeps it together
         met = np.union1d(asked, ids)
         a, b = np.searchsorted(met, asked[q]), np.searchsorted(met, ids[r])
-        counts = np.bincount(a, weights=np.where(before, 0, base["copies"].to_numpy()[r]), minlength=len(met)).astype("int64")
-        return pd.DataFrame({"id": met, "n": counts, "root": met[smallest_reached(a, b, len(met))]})
-
-    keys = ["shard", "block", "asking"]
-    met = asking.select(*keys, "id", "v", "shards").groupBy(*keys).cogroup(renewed(base.select(*keys, "id", "v", "shards", "copies", "near")).groupBy(*keys))
-    found = cut(met.applyInPandas(search, "id bigint, n bigint, root bigint"))
-    links = found.groupBy("id").agg(F.sum("n").alias("n"))
-    groups = connected_components(found.where("root != id").select(F.col("id").alias("a"), F.col("root").alias("b")))
-    known = cut(once.join(links, "id").join(groups, F.col("id") == F.col("node"), "left").select(
-        "label", "v", "copies", F.col("id").alias("first"), (F.col("n") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
+        return pd.DataFrame({"id": met, "root": met[smallest_reached(a, b, len(met))]})
+
+    def count(asking: pd.DataFrame, base: pd.DataFrame) -> pd.DataFrame:
+        if asking.empty or base.empty:
+            return pd.DataFrame({"id": [], "n": []})
+        return pd.DataFrame({"id": asking["id"], "n": links_counted(asking, base, cosine)})
+
+    found = meeting(members.select("shard", "block", "blocks", "id", "v").join(united, "id"), search, "id bigint, root bigint")
+    groups = cut(connected_components(found.where("root != id").select(F.col("id").alias("a"), F.col("root").alias("b"))))
+    grouped = members.join(groups, F.col("id") == F.col("node")).drop("node")
+    links = meeting(grouped, count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    known = cut(once.join(links, "id", "left").join(groups, F.col("id") == F.col("node"), "left").select(
+        "label", "v", "copies", F.col("id").alias("first"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "id").alias("component_id"),
     ))
     recall = audit(known, cosine)
     alone = rows.where(~fit).select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"))
