@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tripflow.plans import analyses
 from tripflow.functions import day_name, exact_mean, fee_era, minute_boundaries, month_start, pickup_hour
 from tripflow.functions.numeric import exact_sum, round_half_away, round_ratio
 
@@ -105,3 +106,10 @@ def test_ratios_round_exactly_near_ties(spark):
     cases = [(1_000_000, 2_000_001, 0.0), (1, 2, 1.0), (-1, 2, -1.0), (-1_000_000, 2_000_001, 0.0), (7, 2, 4.0), (5, 0, None), (None, 3, None)]
     df = spark.createDataFrame([(n, d) for n, d, _ in cases], "n long, d long")
     assert [r[0] for r in df.select(round_ratio(df.n, df.d, 0)).collect()] == [w for _, _, w in cases]
+
+
+def test_duration_quantiles_per_hour_and_era(spark):
+    rows = [(8, "before", m) for m in range(1, 11)] + [(8, "after", 7), (9, "before", 3), (9, "before", 40), (9, "before", 5)]
+    silver = spark.createDataFrame(rows, "pickup_hour int, congestion_era string, trip_duration_min long")
+    got = [tuple(r) for r in analyses.approx_duration_quantiles_by_hour(silver).collect()]
+    assert got == [(8, "after", 1, 7, 7), (8, "before", 10, 5, 9), (9, "before", 3, 5, 40)]
