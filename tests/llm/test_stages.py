@@ -66,7 +66,10 @@ def test_budgets_equal_a_plain_pouring(spark, share):
     assert sum(got.values()) == pytest.approx(budget)
 
 
-def test_mix_stage_fills_each_source_to_its_budget(spark):
+@pytest.mark.parametrize("sent", [0, mixing.SENT])
+def test_mix_stage_fills_each_source_to_its_budget(spark, monkeypatch, sent):
+    monkeypatch.setattr(mixing, "SENT", sent)
+    monkeypatch.setattr(mixing, "PER_BUCKET", 50)
     pick = random.Random(9)
     texts = [prose(pick.randrange(1, 30), s) for s in range(600)] + [prose(900, 1)]
     docs = documents(spark, texts, lambda i: "de" if i % 5 == 0 else "en", lambda i: "hot" if i % 3 else f"s{i % 4}")

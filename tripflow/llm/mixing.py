@@ -18,6 +18,8 @@ from tripflow.llm.frames import cut, free_names, quoted
 
 #: Documents of a leaf whose order is settled in one task.
 PER_BUCKET = 50_000
+#: Bytes up to which the leaves' budgets are sent to every task, so that no source's texts must meet in one.
+SENT = 32 << 20
 
 
 def word_count(text: Column) -> Column:
@@ -80,7 +82,9 @@ def mix(
     draw = F.xxhash64(F.lit(seed), quoted(id_column).cast("string"), text)
     sizes = cut(docs.select(*path, draw.alias("draw"), (word_count(text) if tokens is None else F.coalesce(tokens, F.lit(0))).cast("bigint").alias("tokens")))
     leaves = sizes.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("documents"))
-    total = leaves.agg(F.sum("tokens")).first()[0] or 0
+    space = F.sum(sum((F.octet_length(name) for name in names), F.lit(64)))
+    total, size = (x or 0 for x in leaves.agg(F.sum("tokens"), space).first())
+    sent = F.broadcast if size <= SENT else (lambda df: df)
     supplied = leaves.withColumn("supply", F.col("tokens").cast("double") * max_epochs)
     budgets = share_out(supplied, names, weights, total * budget_share)
     whole = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(F.lit(1))
@@ -94,7 +98,7 @@ def mix(
     # the partial epoch has an order of its own, cut where the leaf's remaining budget ends
     turn = F.xxhash64("draw", "epochs")
     bucket = F.floor((turn / 2.0**64 + 0.5) * F.col("buckets"))
-    drawn = sizes.join(budgets.where("left > 0"), names).withColumn("turn", turn).withColumn("bucket", bucket)
+    drawn = sizes.join(sent(budgets.where("left > 0")), names).withColumn("turn", turn).withColumn("bucket", bucket)
     filled = drawn.groupBy(*names, "bucket").agg(F.sum("tokens").alias("in_bucket"))
     so_far = F.sum("in_bucket").over(Window.partitionBy(*names).orderBy("bucket"))
     filled = filled.withColumn("before", so_far - F.col("in_bucket"))
@@ -109,5 +113,5 @@ def mix(
     draw_name, epochs, left, stop, copies = own[len(names)], own[-5], own[-4], own[-2], own[-1]
     tagged = docs.select("*", *(p.alias(n) for p, n in zip(path, own)), draw.alias(draw_name))
     partial = (F.col(left) > 0) & (F.xxhash64(draw_name, epochs) < F.coalesce(F.col(stop), F.lit(2**63 - 1)))
-    taken = tagged.join(rules, own[: len(names)]).withColumn(copies, F.col(epochs) + F.coalesce(partial, F.lit(False)).cast("int"))
+    taken = tagged.join(sent(rules), own[: len(names)]).withColumn(copies, F.col(epochs) + F.coalesce(partial, F.lit(False)).cast("int"))
     return taken.where(F.col(copies) > 0).select(*(quoted(c) for c in docs.columns), copies)
