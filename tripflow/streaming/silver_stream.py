@@ -42,7 +42,8 @@ def start_silver_stream(
 
 def _replace_each_batch(lake: Lakehouse, table: str, finish):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        lake.overwrite(table, finish(batch), single_file=True)
+        # one small file, but the state's partitions are read side by side, not by the task that writes it
+        lake.overwrite(table, finish(batch).repartition(1))
 
     return write
 
