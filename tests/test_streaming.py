@@ -2,10 +2,16 @@
 
 import os
 import shutil
+from datetime import datetime
+
+from pyspark.sql import functions as F
 
 from tests.scenario import ROWS, write_raw_folder
+from tripflow.operators import aggregates
 from tripflow.plans.bronze import bronze_frame, raw_folder_frames
 from tripflow.plans.silver import silver_frame
+from tripflow.sources import fs
+from tripflow.sources.layers import Lakehouse
 from tripflow.sources.zones import read_zone_csv
 from tripflow.streaming import bronze_stream as B
 from tripflow.streaming import silver_stream as S
@@ -43,8 +49,6 @@ def test_files_load_once_across_restarts_and_replays(spark, scratch):
 
 
 def test_hourly_windows_close_after_the_allowance_and_drop_later_rows(spark, scratch):
-    from datetime import datetime
-
     import pyarrow as pa
     import pyarrow.parquet as pq
     from pyspark.sql import types as T
@@ -72,8 +76,6 @@ def test_hourly_windows_close_after_the_allowance_and_drop_later_rows(spark, scr
 
 
 def test_future_stamped_pickups_do_not_close_windows(spark, scratch):
-    from datetime import datetime
-
     import pyarrow as pa
     import pyarrow.parquet as pq
     from pyspark.sql import types as T
@@ -94,3 +96,31 @@ def test_future_stamped_pickups_do_not_close_windows(spark, scratch):
     got = {(r.window_start, r.trips) for r in spark.read.parquet(out).collect()}
     assert got == {(datetime(2025, 1, 6, 10), 1), (datetime(2025, 2, 3, 8), 1), (datetime(2025, 2, 3, 20), 1)}
     assert [tuple(r) for r in S.future_pickups(spark.read.schema(schema).parquet(src)).collect()] == [("yellow_tripdata_2025-01.parquet", 1)]
+
+
+def test_files_that_arrived_together_load_in_one_batch(spark, scratch):
+    raw = write_raw_folder(scratch)
+    query = B.start_bronze_stream(spark, raw, f"{scratch}/bronze", f"{scratch}/ck")
+    query.awaitTermination()
+    assert B.read_stream_bronze(spark, f"{scratch}/bronze").count() == ROWS
+    assert sum(p.numInputRows > 0 for p in query.recentProgress) == 1
+
+
+def test_stored_results_are_computed_by_as_many_tasks_as_the_state_has_parts(spark, scratch):
+    lake = Lakehouse(spark, scratch)
+    state = spark.range(0, 8, numPartitions=4)
+    S._replace_each_batch(lake, "result", lambda batch: batch.withColumn("task", F.spark_partition_id()))(state, 0)
+    assert sorted(tuple(r) for r in lake.read("result").collect()) == [(i, i // 2) for i in range(8)]
+    assert len(fs.part_files(spark, lake.path("result"), ".parquet")) == 1
+
+
+def test_copies_in_a_long_file_are_found_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(aggregates, "ROWS_PER_TASK", 3)
+    trips = [(1, datetime(2025, 1, 6, hour), datetime(2025, 1, 6, hour, 9), 10, 20) for hour in range(12)] * 2
+    times = "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz"
+    rows = spark.createDataFrame(trips, f"VendorID long, {times}, PULocationID long, DOLocationID long")
+    rows.coalesce(1).write.parquet(f"{scratch}/trips")
+    B.publish_file(spark, f"{scratch}/bronze", f"{scratch}/trips", "2025-02-01 00:00:00", distinct=True)
+    stored = spark.read.parquet(f"{scratch}/bronze/_source_file=trips")
+    assert sorted(r[0].hour for r in stored.select("tpep_pickup_datetime").collect()) == list(range(12))
+    assert len(fs.part_files(spark, f"{scratch}/bronze/_source_file=trips", ".parquet")) > 2

@@ -6,6 +6,7 @@ groups (routes, boroughs, duration values), never raw trips.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,3 +53,16 @@ def exact_lower_quantiles(
         reached = F.col("_cum") * F.lit(frac.denominator) >= F.col("_n") * F.lit(frac.numerator)
         aggs.append(F.min(F.when(reached, F.col(value))).alias(name))
     return hist.groupBy(*group).agg(*aggs)
+
+
+#: Rows that one task takes when whole trip records are compared.
+ROWS_PER_TASK = 500_000
+
+
+def together_by(df: DataFrame, rows: int, columns: Sequence[str]) -> DataFrame:
+    """df, which has about `rows` rows, with equal values of the columns in one of enough equal partitions.
+
+    Grouping it by these and any further columns needs no other shuffle, and the
+    hash table of a task stays the same size however long df is.
+    """
+    return df.repartition(rows // ROWS_PER_TASK + 1, *columns)

@@ -14,14 +14,17 @@ and never loses one.  ``_ingested_at`` is one value per micro-batch.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.time import ntz
+from tripflow.operators.aggregates import together_by
 from tripflow.operators.schema_merge import conform
 from tripflow.plans.bronze import ingested_now
+from tripflow.plans.parallel import run_together
 from tripflow.sources import fs
 
 # The merged schema of the monthly files, declared before any file arrives.
@@ -47,6 +50,8 @@ BRONZE_RAW_FIELDS = [
     T.StructField("airport_fee", T.DoubleType()),
     T.StructField("cbd_congestion_fee", T.DoubleType()),
 ]
+# Columns that every file has and that set most trips apart.
+TRIP_KEYS = ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID")
 BRONZE_SCHEMA = T.StructType(
     BRONZE_RAW_FIELDS
     + [T.StructField("_ingested_at", T.TimestampNTZType()), T.StructField("_source_file", T.StringType())]
@@ -54,6 +59,8 @@ BRONZE_SCHEMA = T.StructType(
 
 # A file loads however much older it is than the newest one seen; by default a week is too old.
 ANY_AGE = "36500d"
+# Arrived files that one micro-batch loads side by side. A file with few row groups keeps only few tasks busy.
+FILES_PER_BATCH = 4
 
 _ARRIVALS = T.StructType(
     [
@@ -65,7 +72,7 @@ _ARRIVALS = T.StructType(
 )
 
 
-def file_arrivals(spark: SparkSession, landing_dir: str, pattern: str, files_per_batch: int = 1) -> DataFrame:
+def file_arrivals(spark: SparkSession, landing_dir: str, pattern: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream of arriving top-level files whose names match the glob (paths only)."""
     return (
         spark.readStream.format("binaryFile")
@@ -106,7 +113,9 @@ def publish_file(spark: SparkSession, bronze_dir: str, path: str, ingested_at: s
         return False
     staging = f"{bronze_dir}/_staging-{uuid.uuid4().hex[:12]}"
     rows = conformed_file(spark, path, ingested_at)
-    (rows.dropDuplicates() if distinct else rows).write.mode("errorifexists").parquet(staging)
+    if distinct:
+        rows = together_by(rows, rows.count(), TRIP_KEYS).dropDuplicates()
+    rows.write.mode("errorifexists").parquet(staging)
     fs.rename(spark, staging, target)
     return True
 
@@ -117,7 +126,7 @@ def start_bronze_stream(
     bronze_dir: str,
     checkpoint_dir: str,
     pattern: str = "yellow_tripdata_*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
     distinct: bool = False,
 ) -> StreamingQuery:
@@ -133,8 +142,7 @@ def start_bronze_stream(
         # at most files_per_batch paths: a bounded list of names
         paths = sorted(r.path for r in batch.collect())
         stamp = ingested_now()
-        for p in paths:
-            publish_file(spark, bronze_dir, p, stamp, distinct)
+        run_together({p: partial(publish_file, spark, bronze_dir, p, stamp, distinct) for p in paths}, FILES_PER_BATCH)
 
     writer = file_arrivals(spark, landing_dir, pattern, files_per_batch).writeStream.foreachBatch(load)
     writer = writer.option("checkpointLocation", checkpoint_dir)
