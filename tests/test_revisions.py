@@ -6,6 +6,7 @@ import pytest
 
 from tests.scenario import ROWS, VALID, ZONES, file_name, write_raw_folder
 from tripflow import entrypoints as E
+from tripflow.operators import aggregates
 from tripflow.plans import revisions as V
 from tripflow.plans.analyses import calendar_adjusted_change
 from tripflow.plans.bronze import raw_folder_frames
@@ -24,6 +25,16 @@ def test_only_trips_with_another_number_of_copies_are_listed(spark):
     assert sorted(map(tuple, found)) == [("added", 0, 1, "a", 6.0, 1.0), ("added", 1, 2, "a", 2.0, 1.0), ("withdrawn", 1, 0, "a", 5.0, 1.0)]
 
 
+def test_more_trips_are_compared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(aggregates, "ROWS_PER_TASK", 2)
+    schema = "_source_file string, VendorID long, fare_amount double"
+    before, now = ([("a", vendor, fare) for vendor in range(10)] for fare in (0.0, -0.0))
+    found = V.republished_trips(spark.createDataFrame(before, schema), spark.createDataFrame([*now, ("a", 3, 1.5)], schema))
+    assert [tuple(r) for r in found.collect()] == [("added", 0, 1, "a", 3, 1.5)]
+    assert found.rdd.getNumPartitions() == 11  # 21 trips
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_listed_trips_explain_the_change_of_each_files_rows(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     drift = {r._source_file: r.row_change for r in E.file_count_drift(spark, folder).where("status = 'changed'").collect()}

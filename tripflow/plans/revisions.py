@@ -2,8 +2,7 @@
 
 Publishers reissue monthly files. These comparisons show which months moved,
 which trips were added or withdrawn, and how far the published numbers shifted.
-Each is one aggregation over both loads together, so equal rows are combined
-before they are shuffled.
+Each is one aggregation over both loads together.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.operators.aggregates import together_by
+
 #: Key columns of each Gold table; its other columns are measures.
 GOLD_KEYS = {
     "gold_congestion_impact": ("congestion_era",),
@@ -22,6 +23,9 @@ GOLD_KEYS = {
     "gold_top_routes": ("pickup_zone", "dropoff_zone"),
 }
 
+#: Columns that a corrected trip shares with the record that it corrects.
+SAME_TRIP = ("_source_file", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID")
+
 
 def _both(previous: DataFrame, current: DataFrame) -> DataFrame:
     """Rows of both loads; `now` is true for those of the current one."""
@@ -48,18 +52,16 @@ def republished_trips(previous: DataFrame, current: DataFrame) -> DataFrame:
     other. A corrected trip appears twice: old values withdrawn, new ones added.
     """
     columns = [c for c in current.columns if c != "_ingested_at"]
-    # as many names as there are files; known names let the scans skip all other files before anything is shuffled
-    shared = [r[0] for r in previous.select("_source_file").distinct().intersect(current.select("_source_file").distinct()).collect()]
-    rows = _both(*(load.select(*columns).where(F.col("_source_file").isin(shared)) for load in (previous, current)))
+    # as many rows as there are files; known names let the scans skip all other files before anything is shuffled
+    shared = file_count_drift(previous, current).where("previous_rows > 0 and current_rows > 0").collect()
+    names = [r._source_file for r in shared]
+    rows = _both(*(load.select(*columns).where(F.col("_source_file").isin(names)) for load in (previous, current)))
+    rows = together_by(rows, sum(r.previous_rows + r.current_rows for r in shared), [c for c in SAME_TRIP if c in columns])
     copies = rows.groupBy(*columns).agg(F.count_if(~F.col("now")).alias("copies_before"), F.count_if("now").alias("copies_now"))
     change = F.when(F.col("copies_now") > F.col("copies_before"), "added").otherwise("withdrawn")
     return copies.where("copies_now != copies_before").select(change.alias("change"), "copies_before", "copies_now", *columns)
 
 
-#: Columns that a corrected trip shares with the record that it corrects.
-SAME_TRIP = ("_source_file", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID")
-
-
 def corrected_trips(republished: DataFrame) -> DataFrame:
     """Withdrawn trips paired with the added ones that correct them, from the rows of republished_trips.
 
