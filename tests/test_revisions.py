@@ -32,7 +32,8 @@ def test_more_trips_are_compared_by_more_tasks(spark, monkeypatch):
     found = V.republished_trips(spark.createDataFrame(before, schema), spark.createDataFrame([*now, ("a", 3, 1.5)], schema))
     assert [tuple(r) for r in found.collect()] == [("added", 0, 1, "a", 3, 1.5)]
     assert found.rdd.getNumPartitions() == 11  # 21 trips
-    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_listed_trips_explain_the_change_of_each_files_rows(spark, data_dir):
