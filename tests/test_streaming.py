@@ -124,3 +124,17 @@ def test_copies_in_a_long_file_are_found_by_many_tasks(spark, scratch, monkeypat
     stored = spark.read.parquet(f"{scratch}/bronze/_source_file=trips")
     assert sorted(r[0].hour for r in stored.select("tpep_pickup_datetime").collect()) == list(range(12))
     assert len(fs.part_files(spark, f"{scratch}/bronze/_source_file=trips", ".parquet")) > 2
+
+
+def test_a_month_written_in_parts_loads_once_as_one_file(spark, scratch):
+    raw = write_raw_folder(scratch)
+    months = bronze_frame(raw_folder_frames(spark, raw, "yellow_tripdata_*.parquet"))
+    landing = f"{scratch}/landing"
+    for name in ("yellow_tripdata_2024-11.parquet", "yellow_tripdata_2025-02.parquet"):
+        spark.read.parquet(f"{raw}/{name}").repartition(3).write.parquet(f"{landing}/{name}")
+    # one part file per micro-batch: the later ones find their month loaded
+    B.start_bronze_stream(spark, landing, f"{scratch}/bronze", f"{scratch}/ck", files_per_batch=1).awaitTermination()
+    cols = [c for c in months.columns if c != "_ingested_at"]
+    assert _same(B.read_stream_bronze(spark, f"{scratch}/bronze").select(*cols), months.select(*cols))
+    # a batch load of the same folder takes the same two files
+    assert _same(bronze_frame(raw_folder_frames(spark, landing, "yellow_tripdata_*.parquet")).select(*cols), months.select(*cols))

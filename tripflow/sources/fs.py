@@ -22,6 +22,11 @@ def filesystem(spark: SparkSession, path: str):
     return _jvm_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme, as the paths of Spark's file listings are written."""
+    return filesystem(spark, path).makeQualified(_jvm_path(spark, path)).toString().rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when `path` exists."""
     return bool(filesystem(spark, path).exists(_jvm_path(spark, path)))
@@ -54,7 +59,7 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     Names starting with '_' or '.' are ignored, as Spark's readers do.
     """
     fs = filesystem(spark, folder)
-    root = fs.makeQualified(_jvm_path(spark, folder)).toString().rstrip("/")
+    root = qualified(spark, folder)
     it = fs.listFiles(_jvm_path(spark, folder), True)
     out = []
     while it.hasNext():
@@ -68,9 +73,16 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
 
 
 def file_marks(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Size and modification time of every file directly in folder, as one text by name."""
-    found = filesystem(spark, folder).listStatus(_jvm_path(spark, folder))
-    return {st.getPath().getName(): f"{st.getLen()} {st.getModificationTime()}" for st in found if st.isFile()}
+    """Size and latest modification time of every file directly in folder, as one text by name.
+
+    A folder in it counts as one file made of the files directly in it.
+    """
+    fs, marks = filesystem(spark, folder), {}
+    for st in fs.listStatus(_jvm_path(spark, folder)):
+        parts = [st] if st.isFile() else [part for part in fs.listStatus(st.getPath()) if part.isFile()]
+        if parts:
+            marks[st.getPath().getName()] = f"{sum(p.getLen() for p in parts)} {max(p.getModificationTime() for p in parts)}"
+    return marks
 
 
 def part_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:

@@ -19,6 +19,8 @@ stores.  Pass a transactional ``table_format`` where that matters.)
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,20 @@ from pyspark.sql import functions as F
 from tripflow.sources import fs
 
 LINEAGE = ("_ingested_at", "_source_file")
+#: Files that a task keeps open while it writes partition folders; rows of any further folders are sorted first.
+OPEN_FILES = 16
+
+
+@contextmanager
+def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
+    """Writes by few partition values keep one file open for each, instead of sorting all rows by them."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 class Lakehouse:
@@ -143,7 +159,8 @@ class Lakehouse:
         if self.PARTITIONED.get(table):
             writer = writer.partitionBy(*self.PARTITIONED[table])
         try:
-            writer.save(staging)
+            with unsorted_partitions(self.spark):
+                writer.save(staging)
         except Exception:
             fs.delete_own(self.spark, staging)
             raise

@@ -1,7 +1,8 @@
 """Bronze as files arrive: each monthly raw file is loaded exactly once.
 
 Arrivals are a stream of file paths (a ``binaryFile`` source that never reads
-file contents).  Each micro-batch reads its arrived files with their own
+file contents).  A monthly file is one Parquet file, or a folder of part files
+as Spark writes a large one, which must be moved in whole.  Each micro-batch reads its arrived files with their own
 Parquet schemas - files differ in columns, types and letter case - conforms
 them to the Bronze schema declared up front, and publishes each file as the
 Bronze partition folder ``<bronze>/_source_file=<file name>/`` - the layout a
@@ -59,8 +60,10 @@ BRONZE_SCHEMA = T.StructType(
 
 # A file loads however much older it is than the newest one seen; by default a week is too old.
 ANY_AGE = "36500d"
-# Arrived files that one micro-batch loads side by side. A file with few row groups keeps only few tasks busy.
-FILES_PER_BATCH = 4
+# Arrived files, or part files of a monthly folder, that one micro-batch takes at most.
+FILES_PER_BATCH = 256
+# Monthly files that are loaded side by side. A file with few row groups keeps only few tasks busy.
+SIDE_BY_SIDE = 4
 
 _ARRIVALS = T.StructType(
     [
@@ -73,14 +76,13 @@ _ARRIVALS = T.StructType(
 
 
 def file_arrivals(spark: SparkSession, landing_dir: str, pattern: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Stream of arriving top-level files whose names match the glob (paths only)."""
+    """Stream of arriving top-level files whose names match the glob, and of the part files in such folders (paths only)."""
     return (
         spark.readStream.format("binaryFile")
         .schema(_ARRIVALS)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("maxFileAge", ANY_AGE)
-        .load(landing_dir)
+        .load(f"{landing_dir.rstrip('/')}/{pattern}")
         .select("path")
     )
 
@@ -137,12 +139,13 @@ def start_bronze_stream(
     with itself when it arrives, and nothing is remembered from one to the next.
     """
     fs.mkdirs(spark, bronze_dir)
+    depth = fs.qualified(spark, landing_dir).count("/") + 2
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        # at most files_per_batch paths: a bounded list of names
-        paths = sorted(r.path for r in batch.collect())
+        # at most files_per_batch paths: a bounded list of names; part files stand for their monthly folder
+        paths = sorted({"/".join(r.path.split("/")[:depth]) for r in batch.collect()})
         stamp = ingested_now()
-        run_together({p: partial(publish_file, spark, bronze_dir, p, stamp, distinct) for p in paths}, FILES_PER_BATCH)
+        run_together({p: partial(publish_file, spark, bronze_dir, p, stamp, distinct) for p in paths}, SIDE_BY_SIDE)
 
     writer = file_arrivals(spark, landing_dir, pattern, files_per_batch).writeStream.foreachBatch(load)
     writer = writer.option("checkpointLocation", checkpoint_dir)
