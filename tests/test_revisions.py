@@ -36,6 +36,15 @@ def test_more_trips_are_compared_by_more_tasks(spark, monkeypatch):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_more_corrected_trips_are_paired_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(aggregates, "ROWS_PER_TASK", 2)
+    schema = "_source_file string, VendorID long, tpep_pickup_datetime string, tpep_dropoff_datetime string, PULocationID long, DOLocationID long, total_amount double"
+    before, now = ([("a", vendor, "8:00", "8:10", 1, 2, total) for vendor in range(10)] for total in (3.0, 4.0))
+    found = V.corrected_trips(V.republished_trips(spark.createDataFrame(before, schema), spark.createDataFrame(now, schema)))
+    assert sorted((r.VendorID, r.changed_columns, r.total_before, r.total_now) for r in found.collect()) == [(v, ["total_amount"], 3.0, 4.0) for v in range(10)]
+    assert found.rdd.getNumPartitions() == 11  # 20 trips
+
+
 def test_listed_trips_explain_the_change_of_each_files_rows(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     drift = {r._source_file: r.row_change for r in E.file_count_drift(spark, folder).where("status = 'changed'").collect()}

@@ -74,9 +74,8 @@ def corrected_trips(republished: DataFrame) -> DataFrame:
     values = [c for c in columns if c not in SAME_TRIP]
     order = ["total_amount", *(c for c in values if c != "total_amount")]
     copies = F.sequence(F.lit(1), F.abs(F.col("copies_now") - F.col("copies_before")))
+    # republished_trips() has dealt the rows by the trip, a fixed number to each task; the steps below keep that
     trips = republished.select(*SAME_TRIP, "change", F.struct(*values).alias("values"), F.explode(copies).alias("copy"))
-    # dealt by the trip once; both steps below keep that
-    trips = trips.repartition(*SAME_TRIP)
     place = F.row_number().over(Window.partitionBy(*SAME_TRIP, "change").orderBy(*(F.col(f"values.{c}").asc_nulls_first() for c in order)))
 
     def side(change: str) -> Column:
