@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.plans import analyses
 from tripflow.functions import day_name, exact_mean, fee_era, minute_boundaries, month_start, pickup_hour
-from tripflow.functions.numeric import exact_sum, round_half_away, round_ratio
+from tripflow.functions.numeric import exact_sum, round_half_away, round_ratio, scaled_units
 
 
 def _ntz(spark, pairs):
@@ -113,3 +113,12 @@ def test_duration_quantiles_per_hour_and_era(spark):
     silver = spark.createDataFrame(rows, "pickup_hour int, congestion_era string, trip_duration_min long")
     got = [tuple(r) for r in analyses.approx_duration_quantiles_by_hour(silver).collect()]
     assert got == [(8, "after", 1, 7, 7), (8, "before", 10, 5, 9), (9, "before", 3, 5, 40)]
+
+
+def test_units_round_like_decimal_numbers_but_without_them(spark):
+    values = [0.285, -0.285, 0.125, -0.125, 0.0049999999999999999, 1.005, 1e13 + 0.125, 9e15, 1e17, -0.0, float("nan"), float("inf"), None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for scale in (0, 2):
+        units = df.select("x", scaled_units(F.col("x"), scale).alias("units"))
+        assert units.where(~F.col("units").eqNullSafe(F.round(F.col("x") * 10**scale).try_cast("long"))).collect() == []
+        assert "round(" not in units._jdf.queryExecution().optimizedPlan().toString()

@@ -137,4 +137,7 @@ def test_a_month_written_in_parts_loads_once_as_one_file(spark, scratch):
     cols = [c for c in months.columns if c != "_ingested_at"]
     assert _same(B.read_stream_bronze(spark, f"{scratch}/bronze").select(*cols), months.select(*cols))
     # a batch load of the same folder takes the same two files
-    assert _same(bronze_frame(raw_folder_frames(spark, landing, "yellow_tripdata_*.parquet")).select(*cols), months.select(*cols))
+    loaded = bronze_frame(raw_folder_frames(spark, landing, "yellow_tripdata_*.parquet")).select(*cols)
+    assert _same(loaded, months.select(*cols))
+    # a month's name is a constant of its scan, not taken from a path for every row
+    assert "substring_index" not in loaded._jdf.queryExecution().optimizedPlan().toString()

@@ -32,6 +32,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(filesystem(spark, path).exists(_jvm_path(spark, path)))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when `path` is a folder, such as a file written in parts."""
+    return bool(filesystem(spark, path).getFileStatus(_jvm_path(spark, path)).isDirectory())
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Rename `src` to `dst`; raises OSError when the file system refuses."""
     fs = filesystem(spark, src)
