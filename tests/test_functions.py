@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.plans import analyses
 from tripflow.functions import day_name, exact_mean, fee_era, minute_boundaries, month_start, pickup_hour
 from tripflow.functions.numeric import exact_sum, round_half_away, round_ratio, scaled_units
+from tripflow.functions.time import hour_start, utc_instant
 
 
 def _ntz(spark, pairs):
@@ -122,3 +123,20 @@ def test_units_round_like_decimal_numbers_but_without_them(spark):
         units = df.select("x", scaled_units(F.col("x"), scale).alias("units"))
         assert units.where(~F.col("units").eqNullSafe(F.round(F.col("x") * 10**scale).try_cast("long"))).collect() == []
         assert "round(" not in units._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_hours_and_instants_of_pickups_are_plain_arithmetic(spark):
+    times = ["2025-03-09 02:30:00.25", "1969-12-31 23:59:59.5", "2024-02-29 23:59:59.999999", "1970-01-01 00:00:00"]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            a = F.col("a")
+            df = _ntz(spark, [(t, t) for t in times]).select(a, hour_start(a).cast("string").alias("hour"), F.unix_micros(utc_instant(a)).alias("micros"))
+            assert [(r.hour[:19], r.micros) for r in df.collect()] == [
+                (f"{t[:13]}:00:00", round((datetime.fromisoformat(t) - datetime(1970, 1, 1)).total_seconds() * 1_000_000)) for t in times
+            ]
+            # calendar fields, which are slow to take, are left to times before 1970
+            assert all("CASE WHEN >=(a" in str(c) for c in (hour_start(a), utc_instant(a)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -11,7 +11,7 @@ from tripflow.operators import aggregates
 from tripflow.plans.bronze import bronze_frame, raw_folder_frames
 from tripflow.plans.silver import silver_frame
 from tripflow.sources import fs
-from tripflow.sources.layers import Lakehouse
+from tripflow.sources.layers import Lakehouse, session_setting
 from tripflow.sources.zones import read_zone_csv
 from tripflow.streaming import bronze_stream as B
 from tripflow.streaming import silver_stream as S
@@ -141,3 +141,15 @@ def test_a_month_written_in_parts_loads_once_as_one_file(spark, scratch):
     assert _same(loaded, months.select(*cols))
     # a month's name is a constant of its scan, not taken from a path for every row
     assert "substring_index" not in loaded._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_small_state_is_kept_by_few_tasks(spark, scratch):
+    raw = write_raw_folder(scratch)
+    B.start_bronze_stream(spark, raw, f"{scratch}/bronze", f"{scratch}/ck").awaitTermination()
+    silver = silver_frame(B.bronze_as_stream(spark, f"{scratch}/bronze"), read_zone_csv(spark, f"{raw}/taxi_zone_lookup.csv"))
+    with session_setting(spark, "spark.sql.shuffle.partitions", 40):
+        S.start_demand_stream(silver, Lakehouse(spark, scratch), f"{scratch}/ck-demand").awaitTermination()
+        S.start_pickups_per_hour(silver, f"{scratch}/hours", f"{scratch}/ck-hours").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    for query in ("demand", "hours"):
+        assert len([p for p in os.listdir(f"{scratch}/ck-{query}/state/0") if p.isdigit()]) == S.STATE_TASKS

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,17 +33,21 @@ OPEN_FILES = 16
 
 
 @contextmanager
-def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
-    """Writes by few partition values keep one file open for each, instead of sorting all rows by them."""
-    setting = "spark.sql.maxConcurrentOutputFileWriters"
+def session_setting(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
+    """Give a setting of the session another value for a while."""
     before = spark.conf.get(setting)
-    spark.conf.set(setting, str(OPEN_FILES))
+    spark.conf.set(setting, str(value))
     try:
         yield
     finally:
         spark.conf.set(setting, before)
 
 
+def unsorted_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Writes by few partition values keep one file open for each, instead of sorting all rows by them."""
+    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)
+
+
 class Lakehouse:
     """Stored layer tables under one root folder."""
 

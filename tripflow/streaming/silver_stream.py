@@ -19,7 +19,10 @@ from tripflow.operators.rules import kept_flag
 from tripflow.plans.profiles import reconciliation_from_counts
 from tripflow.plans.silver import silver_frame
 from tripflow.settings import DEFAULT, Settings
-from tripflow.sources.layers import Lakehouse
+from tripflow.sources.layers import Lakehouse, session_setting
+
+#: Tasks that keep the state of an aggregation. States hold a row per hour or file, however many trips there are.
+STATE_TASKS = 8
 
 
 def _trigger(writer, available_now: bool):
@@ -40,6 +43,13 @@ def start_silver_stream(
     return _trigger(writer, available_now).start(silver_dir)
 
 
+def _start_aggregation(state: DataFrame, writer, checkpoint_dir: str, available_now: bool, *target: str) -> StreamingQuery:
+    """Start a stream that keeps a small state; one that continues from a checkpoint keeps its number of tasks."""
+    spark, setting = state.sparkSession, "spark.sql.shuffle.partitions"
+    with session_setting(spark, setting, min(STATE_TASKS, int(spark.conf.get(setting)))):
+        return _trigger(writer.option("checkpointLocation", checkpoint_dir), available_now).start(*target)
+
+
 def _replace_each_batch(lake: Lakehouse, table: str, finish):
     def write(batch: DataFrame, epoch_id: int) -> None:
         # one small file, but the state's partitions are read side by side, not by the task that writes it
@@ -66,7 +76,7 @@ def start_demand_stream(
         )
 
     writer = state.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(lake, table, finish))
-    return _trigger(writer.option("checkpointLocation", checkpoint_dir), available_now).start()
+    return _start_aggregation(state, writer, checkpoint_dir, available_now)
 
 
 def start_file_checks_stream(
@@ -89,7 +99,7 @@ def start_file_checks_stream(
         return reconciliation_from_counts(batch, max_removed_share)
 
     writer = state.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(lake, table, finish))
-    return _trigger(writer.option("checkpointLocation", checkpoint_dir), available_now).start()
+    return _start_aggregation(state, writer, checkpoint_dir, available_now)
 
 
 def beyond_file_month() -> Column:
@@ -113,7 +123,7 @@ def start_future_pickups(
     """Keep a table of future_pickups() current, beside the hourly windows that lack these trips."""
     state = future_pickups(silver_rows)
     writer = state.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(lake, table, lambda batch: batch))
-    return _trigger(writer.option("checkpointLocation", checkpoint_dir), available_now).start()
+    return _start_aggregation(state, writer, checkpoint_dir, available_now)
 
 
 def start_pickups_per_hour(
@@ -144,5 +154,5 @@ def start_pickups_per_hour(
         .agg(F.count(F.lit(1)).alias("trips"))
         .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "trips")
     )
-    writer = counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
-    return _trigger(writer, available_now).start(out_dir)
+    writer = counts.writeStream.format("parquet").outputMode("append")
+    return _start_aggregation(counts, writer, checkpoint_dir, available_now, out_dir)
