@@ -90,6 +90,12 @@ def file_marks(spark: SparkSession, folder: str) -> dict[str, str]:
     return marks
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly in `folder`, in name order."""
+    found = filesystem(spark, folder).listStatus(_jvm_path(spark, folder))
+    return sorted(st.getPath().getName() for st in found if st.isDirectory())
+
+
 def part_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """Data files directly in `folder` with the given suffix, in name order."""
     fs = filesystem(spark, folder)
