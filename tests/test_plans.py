@@ -46,3 +46,10 @@ def test_gold_cube_is_one_scan_and_one_aggregation(spark, data_dir):
     plan = _plan(cube)
     assert "Expand" in plan and "partial_count" in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_gold_sums_take_amounts_once_per_trip(spark):
+    columns = [f"{c} string" for c in G.CUBE_KEYS] + [f"{c} double" for c, _ in G.CUBE_MEASURES]
+    plan = G.gold_cube(spark.createDataFrame([], ", ".join(columns)))._jdf.queryExecution().analyzed().toString()
+    repeated, per_trip = plan.split("Expand", 1)
+    assert "0.5" not in repeated and "0.5" in per_trip  # a half is what amounts are rounded by

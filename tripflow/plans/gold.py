@@ -155,12 +155,13 @@ def gold_cube(silver: DataFrame) -> DataFrame:
     of non-NULL values, so every Gold mean and total is derived exactly.  The
     result is bounded by boroughs x 2 + 48 + zones x zones rows.
     """
+    # units are taken before the grouping sets repeat every row, so once per trip
+    units = silver.select(*CUBE_KEYS, *[scaled_units(F.col(col), scale).alias(col) for col, scale in CUBE_MEASURES])
     aggs = [F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("trips")]
-    for col, scale in CUBE_MEASURES:
-        units = scaled_units(F.col(col), scale)
-        aggs += [F.sum(units).alias(f"{col}__sum"), F.count(units).alias(f"{col}__n")]
+    for col, _ in CUBE_MEASURES:
+        aggs += [F.sum(col).alias(f"{col}__sum"), F.count(col).alias(f"{col}__n")]
     sets = [list(keys) for keys in CUBE_SETS.values()]
-    return silver.groupingSets(sets, *CUBE_KEYS).agg(*aggs)
+    return units.groupingSets(sets, *CUBE_KEYS).agg(*aggs)
 
 
 def _cube_mean(col: str, digits: int) -> Column:
